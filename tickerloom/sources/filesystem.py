@@ -1,0 +1,67 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on the cluster's shared storage."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of this folder's entries; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def write_text(self, text: str = "") -> None:
+        """Create a small file; fails if it exists."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that does not exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def new_subfolder(self, label: str) -> OwnFolder:
+        """A folder with a fresh name inside this one."""
+        return OwnFolder(self, label)
+
+
+class OwnFolder(Location):
+    """A uniquely named folder of this process: the only kind of path that can be removed."""
+
+    def __init__(self, parent: Location, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

@@ -1,0 +1,74 @@
+"""Intermediate results that several steps read.
+
+Scratch folders lie under ``spark.checkpoint.dir``, which all executors share, so what is written
+there outlives any executor. They are removed when their scope or the process ends.
+"""
+
+import atexit
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
+
+from tickerloom.sources.filesystem import Location, OwnFolder
+
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
+        path = context.getCheckpointDir()
+    return Location(spark, path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new scratch folder."""
+    scope = _scope.get()
+    if scope is None:
+        scope = shared_folder(spark).new_subfolder("tickerloom")
+        atexit.register(_remove_at_exit, scope)
+    return scope.new_subfolder(label).path
+
+
+def _remove_at_exit(folder: OwnFolder) -> None:
+    with suppress(Py4JError, OSError):
+        folder.remove()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as after a stream's batch."""
+    folder = shared_folder(spark).new_subfolder("tickerloom")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to scratch and read it back, which cuts its lineage and measures its size."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors during the block, with its partitioning and its lineage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
