@@ -118,7 +118,7 @@ class Market:
 
         calendars = build_calendar(per_dataset(self.ticker_days()))
         series = per_dataset(self._adjusted()).repartition("dataset", "ticker")
-        return align_to_calendar(series, calendars, schemas.PANEL_FIELDS)
+        return align_to_calendar(series, calendars, schemas.PANEL_FIELDS, ["position"])
 
     def _adjusted(self) -> DataFrame:
         return adjust_prices(self.days(), window=1).select(*TICKER_DAY, *schemas.PANEL_FIELDS)

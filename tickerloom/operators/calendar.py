@@ -45,16 +45,19 @@ def build_calendar(dates: DataFrame) -> DataFrame:
     return F.broadcast(calendar)
 
 
-def align_to_calendar(series: DataFrame, calendar: DataFrame, fill: Sequence[str]) -> DataFrame:
+def align_to_calendar(
+    series: DataFrame, calendar: DataFrame, fill: Sequence[str], constants: Sequence[str] = ()
+) -> DataFrame:
     """Give every series a row for each date of ``calendar``, which must hold all their dates.
 
-    The ``fill`` columns carry their latest non-null value forward, however old. Other columns
-    are null on the added rows. ``day_index`` and ``date_num`` are added.
+    The ``fill`` columns carry their latest non-null value forward, however old, and a series'
+    ``constants`` stand on all its rows. Other columns are null on the added rows. ``day_index``
+    and ``date_num`` are added.
 
     Each row is repeated up to its series' next row. That needs no product of tickers and dates,
     and no shuffle if ``series`` is partitioned by ticker and the calendar is broadcast.
     """
-    scope, keys, order = calendar_keys(series), series_keys(series), by_date(series)
+    scope, keys, order = calendar_keys(series), [*series_keys(series), *constants], by_date(series)
     others = [name for name in series.columns if name not in (*keys, "date", *fill)]
     own, index = F.col("_own"), F.col("day_index")
 

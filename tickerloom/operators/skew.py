@@ -21,6 +21,12 @@ def is_small(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def matching(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``frame`` whose ``keys`` occur in ``other``, however often."""
+    wanted = other.select(*keys)
+    return frame.join(wanted if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
+
+
 def join_spread(
     many: DataFrame,
     few: DataFrame,

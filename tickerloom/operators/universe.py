@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.series import calendar_keys, series_keys
-from tickerloom.operators.skew import join_spread
+from tickerloom.operators.skew import join_spread, matching
 
 BENCHMARK = "SPY"
 ALL_TYPES = "all"
@@ -15,7 +15,7 @@ NO_FORECAST = -1.0
 
 def listed_only(frame: DataFrame, universe: DataFrame) -> DataFrame:
     """The rows whose ticker is listed, compared exactly; repeated listings change nothing."""
-    return frame.join(universe.select("ticker").distinct(), "ticker", "left_semi")
+    return matching(frame, universe, ["ticker"])
 
 
 def selected_series(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.functions.dates import day_number
 from tickerloom.market import Market
-from tickerloom.operators.calendar import align_to_calendar, build_calendar
+from tickerloom.operators.calendar import align_to_calendar, build_calendar, on_calendar
 from tickerloom.operators.feeds import TICKER_DAY
 from tickerloom.operators.skew import running_max, with_running
 from tickerloom.sources.exports import export_parquet
@@ -46,7 +46,8 @@ def add_listings(market: Market, table: StoredTable) -> DataFrame:
     newcomers = market.listing(materialize(missing, "newcomers"))
 
     stored_dates = stored.select("date", F.lit(True).alias("known"))
-    all_dates = stored_dates.union(newcomers.ticker_days().select("date", F.lit(False)))
+    new_dates = newcomers.ticker_days().where(on_calendar(F.col("date")))
+    all_dates = stored_dates.union(new_dates.select("date", F.lit(False)))
     dates = materialize(all_dates.groupBy("date").agg(F.max("known").alias("known")), "dates")
 
     history = newcomers.history(window=1).drop("real")

@@ -12,6 +12,7 @@ from tickerloom.plans.load_requests import RequestedTables
 from tickerloom.queries import EARLIER_RUN
 from tickerloom.reports.feed_quality import reconcile_closes
 from tickerloom.schemas import VENDOR_PRICES
+from tickerloom.sources.csv_files import export_csv
 from tickerloom.sources.inputs import read_table
 from tickerloom.sources.scratch import scratch_folder
 from tickerloom.sources.warehouse import StoredTable
@@ -33,8 +34,9 @@ def csv_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each file's target with its latest good version; return all targets' rows."""
     targets = FileTargets(spark, scratch_folder(spark, "targets"))
-    targets.replace(read_table(spark, data_dir, "csv_files"))
-    return targets.table.read()
+    report = targets.replace(read_table(spark, data_dir, "csv_files"))
+    export_csv(report, scratch_folder(spark, "report"))
+    return targets.rows.read()
 
 
 def csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

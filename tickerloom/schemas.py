@@ -6,6 +6,7 @@ TEXT = T.StringType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 LONG = T.LongType()
+FLAG = T.BooleanType()
 DATE = T.DateType()
 # Times are UTC and stored without a zone, so the session's time zone never shifts them.
 TIME = T.TimestampNTZType()

@@ -16,6 +16,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _SUFFIX = ".csv"
+# Unless null has a spelling of its own, Spark also reads quoted empty text as null.
+_NEVER_IN_TEXT = "\uffff"
 
 # The partition column that gives each dataset a folder of its own, ``file=<tag>.csv``.
 DATASET_FILE = "file"
@@ -40,25 +42,31 @@ def export_csv(frame: DataFrame, path: str, per_dataset: bool = False) -> None:
     publish(frame.sparkSession, path, writer.options(**_DIALECT).csv)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, quoted_newlines: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read by column position, skipping each file's header. A malformed line fails the job.
 
-    Files can only be split between tasks without ``quoted_newlines``.
+    Empty fields are null, quoted or not. Fields cannot hold line breaks, so that a large file can
+    be split between tasks.
     """
-    return _reader(spark, quoted_newlines).schema(schema).csv(path)
+    return _reader(spark).schema(schema).csv(path)
 
 
-def _reader(spark: SparkSession, quoted_newlines: bool) -> DataFrameReader:
-    return spark.read.options(
-        **_DIALECT, mode="FAILFAST", multiLine=quoted_newlines, recursiveFileLookup=True
-    )
+def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read exactly what :func:`export_csv` wrote, including line breaks and empty text.
+
+    Without ``schema``, the header names the columns and all are text.
+    """
+    reader = _reader(spark).options(multiLine=True, nullValue=_NEVER_IN_TEXT)
+    return reader.csv(path, schema=schema)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported history."""
-    return read_csv(spark, path, schemas.HISTORY, quoted_newlines=True)
+    return read_export(spark, path, schemas.HISTORY)
 
 
 def read_universe_csv(spark: SparkSession, path: str, dataset: str = "default") -> DataFrame:
@@ -68,19 +76,19 @@ def read_universe_csv(spark: SparkSession, path: str, dataset: str = "default")
     a plain list is numbered in file order and tagged with ``dataset``.
     """
     finish_interrupted_publish(spark, path)
-    known = {f.name: f.dataType for f in schemas.joined(schemas.UNIVERSE, schemas.FORECAST_RESULTS)}
-    names = _reader(spark, quoted_newlines=True).csv(path).columns
-    if "ticker" not in names:
+    listings = read_export(spark, path)
+    if "ticker" not in listings.columns:
         raise ValueError(f"{path} has no ticker column")
-    schema = schemas.layout(**{name: known.get(name, schemas.TEXT) for name in names})
     defaults = {
         "listing_id": F.monotonically_increasing_id() + 1,
         "dataset": F.lit(dataset),
         "type": F.lit(None).cast("string"),
     }
-    return read_csv(spark, path, schema, quoted_newlines=True).select(
-        "*", *(value.alias(name) for name, value in defaults.items() if name not in names)
-    )
+    columns = {name: value for name, value in defaults.items() if name not in listings.columns}
+    for field in schemas.joined(schemas.UNIVERSE, schemas.FORECAST_RESULTS):
+        if field.name in listings.columns and field.dataType != schemas.TEXT:
+            columns[field.name] = F.nullif(F.col(field.name), F.lit("")).cast(field.dataType)
+    return listings.withColumns(columns)
 
 
 def read_landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

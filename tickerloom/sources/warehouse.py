@@ -20,7 +20,7 @@ from tickerloom.sources.scratch import materialize, scratch_scope
 # Pending merges are folded into the table's base once there are this many.
 MERGES_BEFORE_COMPACTION = 16
 
-_BOOKKEEPING = schemas.layout(_load=schemas.INT, _cleared=T.BooleanType())
+_BOOKKEEPING = schemas.layout(_load=schemas.INT, _cleared=schemas.FLAG)
 
 
 class _Load(NamedTuple):
