@@ -1,0 +1,39 @@
+"""The queries match their definitions on odd rows, using the plans meant for large data."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tests.building import write_data_folder
+from tests.comparing import assert_same_rows, defined_rows
+from tests.odd_tables import odd_tables
+from tickerloom.queries import examples, models
+from tickerloom.queries.catalog import QUERIES
+from tickerloom.queries.definitions import defined_names
+
+# Features need longer series than these; their edge cases are in test_features.py.
+NAMES = [
+    name
+    for name, query in QUERIES.items()
+    if name in defined_names() and query.__module__ not in (examples.__name__, models.__name__)
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="module")
+def odd_results(large_spark, odd_dir):
+    def rows(name):
+        return QUERIES[name](large_spark, odd_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(rows, name) for name in NAMES}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_its_definition_on_odd_rows(name, odd_results, odd_dir):
+    assert_same_rows(odd_results[name].result(), defined_rows(name, odd_dir))

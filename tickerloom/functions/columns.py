@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def evaluated_once(expression: Column) -> Column:
     """The same value, computed once per row however many later filters read it.
 

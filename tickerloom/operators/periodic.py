@@ -29,6 +29,9 @@ def consolidate(
     if how not in ("full", "left"):
         raise ValueError(f"how must be full or left, not {how!r}")
     keys = ["ticker"] if "ticker" in daily.columns and "ticker" in other.columns else []
+    colliding = set(daily.columns) & set(other.columns) - {*keys, "date"}
+    if colliding:
+        raise ValueError(f"both sources have the columns {sorted(colliding)}")
     if interval == "date":
         return daily.join(other, [*keys, "date"], how)
 

@@ -1,6 +1,8 @@
 """Joins and running aggregates that stay balanced when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,29 +48,34 @@ def join_spread(
     if hot is None:
         return many.join(few, keys, how)
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left").drop("_key")
+    def with_salt_count(side: DataFrame, eligible: Column) -> DataFrame:
+        is_hot = (F.struct(*keys) == F.col("_key")) & eligible
+        return side.join(F.broadcast(hot), is_hot, "left").drop("_key")
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates exact copies, and is the same when a task is run again.
     salt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), salts)
-    left = with_salt_count(many).withColumns({"_salt": salt, "_matched": F.lit(True)})
-    right = with_salt_count(few).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    left = with_salt_count(many, F.lit(True)).withColumns({"_salt": salt, "_left": F.lit(True)})
+    # A null key is spread like any other, but matches nothing and needs no copies.
+    can_match = reduce(and_, map(F.isnotnull, keys))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    right = with_salt_count(few, can_match).withColumn("_salt", every_salt)
     joined = left.drop("_salts").join(right, [*keys, "_salt"], how)
-    return joined.where(F.col("_matched") | F.isnull("_salts")).drop("_salt", "_salts", "_matched")
+    return joined.where(F.col("_left") | F.isnull("_salts")).drop("_salt", "_salts", "_left")
 
 
 def _hot_keys(frame: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
-    """The hashes of the keys that exceed a task, and the number of tasks that each needs."""
+    """The keys that exceed a task, and the number of tasks that each needs."""
     largest = (
-        frame.groupBy(F.xxhash64(*keys).alias("_key"))
+        frame.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
         .where(F.col("_salts") > 1)
+        .select(F.struct(*keys).alias("_key"), "_salts")
         .orderBy(F.desc("_salts"))
         .limit(MAX_SPREAD_KEYS)
     )
-    rows = largest.collect()
-    return frame.sparkSession.createDataFrame(rows, largest.schema) if rows else None
+    rows = largest.toArrow()
+    return frame.sparkSession.createDataFrame(rows, largest.schema) if len(rows) else None
 
 
 class Running(NamedTuple):

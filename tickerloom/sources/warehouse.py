@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom import schemas
+from tickerloom.functions.columns import named
 from tickerloom.operators.versions import latest_version
 from tickerloom.sources.filesystem import Location
 from tickerloom.sources.scratch import materialize, scratch_scope
@@ -137,7 +138,7 @@ class StoredTable:
         return [f"{self._root.path}/{name}" for name in unused]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema)
+        return rows.select(*map(named, self.schema.names)).to(self.schema)
 
     def _loads(self) -> list[_Load]:
         return [_Load(*name.split(".", 3)) for name in self._markers.names()]
