@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tickerloom.models.boosting import BinnedFeatures, TreeParams, boost
+from tickerloom.models.boosting import BinnedFeatures, TreeParams, boost, draw_samples
 from tickerloom.models.grid import DEFAULT_GRID, PARAMETER_TYPES, WIDE_GRID
 from tickerloom.models.settings import ForecastSettings
 from tickerloom.operators.folds import WalkForward
@@ -19,7 +19,8 @@ from tickerloom.operators.folds import WalkForward
 def fitted(rows, labels, params, max_bins=None, seed=0):
     """The trees and the final predictions; ``rows`` may run on past the labelled ones."""
     binned = BinnedFeatures(rows[: len(labels)].T, max_bins)
-    steps = list(boost(binned, labels, rows.T, params, np.random.default_rng(seed)))
+    samples = draw_samples(binned, params, np.random.default_rng(seed))
+    steps = list(boost(samples, labels, rows.T, params))
     return [tree for tree, _ in steps], steps[-1][1]
 
 

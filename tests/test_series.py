@@ -27,7 +27,7 @@ from tickerloom.operators.series import (
 )
 def test_dividends_scale_their_own_day_and_all_before(spark, close, dividends, factors):
     bars = series(spark, close=close, dividends=dividends).withColumn("bar_id", F.lit(1))
-    assert columns_by_date(adjust_prices(bars, 1))["factor"] == pytest.approx(factors)
+    assert columns_by_date(adjust_prices(bars))["factor"] == pytest.approx(factors)
 
 
 def test_days_without_a_bar_neither_adjust_nor_count_towards_the_peak(spark):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.functions.dates import time_literal
 from tickerloom.operators import feeds
-from tickerloom.operators.adjust import DEFAULT_WINDOW, adjust_prices
-from tickerloom.operators.calendar import align_to_calendar, build_calendar
+from tickerloom.operators.adjust import DEFAULT_WINDOW, adjust_prices, with_realised_peak
+from tickerloom.operators.calendar import align_to_calendar, build_calendar, dates_by_membership
 from tickerloom.operators.feeds import ACTIONS, BARS, DEFAULT_START, TICKER_DAY, Feed
 from tickerloom.operators.skew import is_small, join_spread
 from tickerloom.operators.universe import listed_only
@@ -88,21 +88,22 @@ class Market:
 
     def history(self, window: int = DEFAULT_WINDOW) -> DataFrame:
         """The long, dividend-adjusted history. Nothing is aligned or filled."""
-        return adjust_prices(self.days(), window).select(*schemas.HISTORY.names)
+        return with_realised_peak(adjust_prices(self.days()), window).select(*schemas.HISTORY.names)
 
-    def ticker_days(self) -> DataFrame:
-        """The tickers and dates of :meth:`days`, from two columns of each feed."""
-        bars, actions = (self._dated[feed].select(*TICKER_DAY) for feed in (BARS, ACTIONS))
-        return self._listed(bars.union(actions).distinct())
+    def dates(self) -> DataFrame:
+        """Every ``date`` of :meth:`days`, once, from just two columns of each feed."""
+        if self._filters_early:
+            return self._ticker_days().select("date").distinct()
+        return dates_by_membership(self._ticker_days(), self._listed)
 
     def calendar(self) -> DataFrame:
         """Every date that a listed ticker has, numbered."""
-        return build_calendar(self.ticker_days())
+        return build_calendar(self.dates())
 
     def panel(self, fill: Sequence[str] = schemas.PANEL_FIELDS) -> DataFrame:
         """The history on the shared calendar, with the ``fill`` columns filled forward."""
-        aligned = align_to_calendar(self._adjusted(), self.calendar(), fill)
-        return aligned.select(*schemas.PANEL.names)
+        series = adjust_prices(self.days()).select(*TICKER_DAY, *schemas.PANEL_FIELDS)
+        return align_to_calendar(series, self.calendar(), fill).select(*schemas.PANEL.names)
 
     def dataset_panels(self) -> DataFrame:
         """One panel per ``dataset``, each on the calendar of its own listings.
@@ -116,12 +117,15 @@ class Market:
         def per_dataset(rows: DataFrame) -> DataFrame:
             return join_spread(members, rows, ["ticker"], rows_per_task=_LISTINGS_PER_TASK)
 
-        calendars = build_calendar(per_dataset(self.ticker_days()))
-        series = per_dataset(self._adjusted()).repartition("dataset", "ticker")
+        calendars = build_calendar(dates_by_membership(self._ticker_days(), per_dataset))
+        series = adjust_prices(per_dataset(self.days())).select(
+            "dataset", "position", *TICKER_DAY, *schemas.PANEL_FIELDS
+        )
         return align_to_calendar(series, calendars, schemas.PANEL_FIELDS, ["position"])
 
-    def _adjusted(self) -> DataFrame:
-        return adjust_prices(self.days(), window=1).select(*TICKER_DAY, *schemas.PANEL_FIELDS)
+    def _ticker_days(self) -> DataFrame:
+        bars, actions = (self._dated[feed].select(*TICKER_DAY) for feed in (BARS, ACTIONS))
+        return bars.union(actions)
 
     # A small universe filters the feeds as they are scanned. A large one would shuffle the raw
     # rows by ticker, hot tickers included, so it is applied after the versions are resolved.

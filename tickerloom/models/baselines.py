@@ -35,7 +35,7 @@ def validate_constants(examples: DataFrame, folds: WalkForward) -> DataFrame:
 
 
 def average_returns(examples: DataFrame, folds: WalkForward) -> DataFrame:
-    """Each series' ``status`` and, if it is trainable, its mean label as ``predict_pct``.
+    """Each series' last row and, if it is trainable, its mean label as ``predict_pct``.
 
     ``mae`` is the walk-forward error of predicting the mean. The folds are equally long, so that
     is one average over all validation rows.
@@ -49,6 +49,8 @@ def average_returns(examples: DataFrame, folds: WalkForward) -> DataFrame:
         examples.withColumn("guess", F.get(F.array(*fitted_means), fold))
         .groupBy(*series_keys(examples), "status")
         .agg(
+            F.max("date").alias("date"),
+            F.max_by("adj_close", "date").alias("adj_close"),
             F.avg(F.abs(scaled - F.col("guess"))).alias("mae"),
             F.avg(F.when(fold.isNotNull(), F.col("label"))).alias("predict_pct"),
         )

@@ -4,8 +4,11 @@ Gains and leaf values follow Chen and Guestrin, "XGBoost: A Scalable Tree Boosti
 (KDD 2016), section 2, with an L2 penalty of 1 and without halving the gain.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +39,11 @@ class TreeParams:
         if self.max_depth < 1 or not all(0 < share <= 1 for share in shares):
             raise ValueError(f"need a depth of 1 or more, and rates above 0 and up to 1: {self}")
 
+    @property
+    def sampling(self) -> tuple[float, float, int]:
+        """Models that agree in these parameters can learn from the same samples."""
+        return self.subsample, self.colsample_bytree, self.min_child_weight
+
     def shrunk(self, total):
         """A residual sum after the L1 penalty."""
         return total - np.clip(total, -self.reg_alpha, self.reg_alpha) if self.reg_alpha else total
@@ -74,7 +82,6 @@ class BinnedFeatures:
                 for number, (cuts, values) in enumerate(zip(self.thresholds, features))
             ]
         )
-        self._all_counts = self._histogram(self.bins)
 
     @staticmethod
     def _thresholds(ordered: np.ndarray, max_bins: int | None) -> np.ndarray:
@@ -84,61 +91,101 @@ class BinnedFeatures:
             gaps = np.unique(gaps[np.minimum(nearest, len(gaps) - 1)])
         return (ordered[gaps] + ordered[gaps + 1]) / 2
 
-    def _histogram(self, bins: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(bins.ravel(), weights, bins.shape[1] * self.width).reshape(-1, self.width)
-
-    def histograms(self, rows: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The residual sum and the number of ``rows`` in each bin of each feature."""
-        whole = len(rows) == len(self.bins)
-        bins = self.bins if whole else self.bins.take(rows, axis=0)
-        sums = self._histogram(bins, residuals.repeat(bins.shape[1]))
-        return sums, self._all_counts if whole else self._histogram(bins)
 
-
-def best_split(
-    sums: np.ndarray, counts: np.ndarray, params: TreeParams
-) -> tuple[int, int, float] | None:
-    """The histogram row, last left bin and gain of the best split, if that exceeds ``gamma``.
-
-    Of tied splits the earliest feature wins, then the lowest threshold.
-    """
-    left_sums, left_counts = sums.cumsum(axis=1), counts.cumsum(axis=1)
-    total, count = left_sums[0, -1], left_counts[0, -1]
-    right_counts = count - left_counts
-    scores = params.score(left_sums, left_counts) + params.score(total - left_sums, right_counts)
-    scores[np.minimum(left_counts, right_counts) < max(params.min_child_weight, 1)] = -np.inf
-    best = scores.max()
-    gain = best - params.score(total, count)
-    if not gain > params.gamma:
-        return None
-    return *divmod(int((scores >= best - TIE).argmax()), sums.shape[1]), gain
-
-
-def grow_tree(
-    binned: BinnedFeatures, residuals: np.ndarray, params: TreeParams, random: np.random.Generator
-) -> list[Node]:
-    """Fit one tree to ``residuals``, on a fresh sample of the rows and features."""
-    n_rows, n_features = binned.bins.shape
-    sample, usable = np.arange(n_rows), np.arange(n_features)
-    if params.subsample < 1:
-        sample = np.flatnonzero(random.random(n_rows) < params.subsample)
-    if params.colsample_bytree < 1:
-        n_usable = max(1, int(params.colsample_bytree * n_features))
-        usable = np.sort(random.permutation(n_features)[:n_usable])
-
-    tree, waiting = [], [(sample, 0)]
-    for rows, depth in waiting:
-        own, split = residuals.take(rows), None
-        if depth < params.max_depth:
-            sums, counts = binned.histograms(rows, own)
-            split = best_split(sums[usable], counts[usable], params)
+class Split(NamedTuple):
+    """A split after the bin ``cut``, and the values that its two sides would have as leaves."""
+
+    feature: int
+    cut: int
+    gain: float
+    values: tuple[float, float]
+
+
+class SplitFinder:
+    """Scores every threshold, given the number of rows in each bin of each feature."""
+
+    def __init__(self, counts: np.ndarray, min_child_weight: int, skipped: Sequence[int] = ()):
+        self.n_left = counts.cumsum(axis=1).astype(float)
+        self.n_rows = self.n_left.item(0, -1)
+        n_right = self.n_rows - self.n_left
+        # A side of n rows scores its squared sum times 1 / (n + 1); forbidden splits score 0.
+        allowed = (np.minimum(self.n_left, n_right) >= max(min_child_weight, 1)).astype(float)
+        for feature in skipped:
+            allowed[feature] = 0
+        self.left_weight, self.right_weight = allowed / (self.n_left + 1), allowed / (n_right + 1)
+
+    def best(self, sums: np.ndarray, params: TreeParams) -> Split | None:
+        """The best split for these residual sums per bin, if its gain exceeds ``gamma``.
+
+        Of tied splits the earliest feature wins, then the lowest threshold.
+        """
+        left = sums.cumsum(axis=1)
+        total = left.item(0, -1)
+        scores = np.square(params.shrunk(left)) * self.left_weight
+        scores += np.square(params.shrunk(total - left)) * self.right_weight
+        best = scores.item(scores.argmax())
+        gain = best - params.score(total, self.n_rows)
+        if not gain > params.gamma:
+            return None
+        at = int((scores >= best - TIE if best > TIE else self.left_weight > 0).argmax())
+        on_left, n_left = left.item(at), self.n_left.item(at)
+        sides = (on_left, n_left), (total - on_left, self.n_rows - n_left)
+        values = params.leaf_value(*sides[0]), params.leaf_value(*sides[1])
+        return Split(*divmod(at, sums.shape[1]), gain, values)
+
+
+class Sample:
+    """The rows and features that a tree, or one node of it, may learn from."""
+
+    def __init__(
+        self, binned: BinnedFeatures, rows: np.ndarray, skipped: Sequence[int], min_child_weight: int
+    ):
+        self.binned, self.rows = binned, rows
+        self._limits = skipped, min_child_weight
+        self._bins = binned.bins.take(rows, axis=0)
+        self._finder = SplitFinder(self._histogram(), min_child_weight, skipped)
+
+    def best_split(self, residuals: np.ndarray, params: TreeParams) -> Split | None:
+        per_value = residuals.take(self.rows).repeat(self._bins.shape[1])
+        return self._finder.best(self._histogram(per_value), params)
+
+    def sides(self, split: Split) -> list[Sample]:
+        left = self._bins[:, split.feature] <= split.feature * self.binned.width + split.cut
+        return [Sample(self.binned, self.rows[side], *self._limits) for side in (left, ~left)]
+
+    def _histogram(self, weights: np.ndarray | None = None) -> np.ndarray:
+        shape = self._bins.shape[1], self.binned.width
+        return np.bincount(self._bins.ravel(), weights, shape[0] * shape[1]).reshape(shape)
+
+
+def draw_samples(
+    binned: BinnedFeatures, params: TreeParams, random: np.random.Generator
+) -> Iterator[Sample]:
+    """A fresh sample for each tree, without end. Only ``params.sampling`` matters."""
+    (n_rows, n_features), sample = binned.bins.shape, None
+    n_usable = max(1, int(params.colsample_bytree * n_features))
+    while True:
+        if sample is None or params.subsample < 1 or n_usable < n_features:
+            rows = (random.random(n_rows, np.float32) < params.subsample).nonzero()[0]
+            skipped = random.permutation(n_features)[n_usable:] if n_usable < n_features else ()
+            sample = Sample(binned, rows, skipped, params.min_child_weight)
+        yield sample
+
+
+def grow_tree(root: Sample, residuals: np.ndarray, params: TreeParams) -> list[Node]:
+    """Fit one tree to ``residuals``, level by level."""
+    tree, waiting = [], [(root, None, 0)]
+    for sample, value, depth in waiting:
+        split = sample.best_split(residuals, params) if sample else None
         if split is None:
-            tree.append(Node(value=params.leaf_value(own.sum(), len(rows))))
+            if depth == 0:
+                value = params.leaf_value(residuals.take(root.rows).sum(), len(root.rows))
+            tree.append(Node(value))
             continue
-        feature, cut, gain = int(usable[split[0]]), split[1], split[2]
-        tree.append(Node(None, feature, binned.thresholds[feature][cut], gain, len(waiting)))
-        goes_left = binned.bins[:, feature].take(rows) <= feature * binned.width + cut
-        waiting += [(rows.compress(goes_left), depth + 1), (rows.compress(~goes_left), depth + 1)]
+        threshold = root.binned.thresholds[split.feature][split.cut]
+        tree.append(Node(None, split.feature, threshold, split.gain, len(waiting)))
+        sides = sample.sides(split) if depth + 1 < params.max_depth else (None, None)
+        waiting += [(side, value, depth + 1) for side, value in zip(sides, split.values)]
     return tree
 
 
@@ -155,18 +202,14 @@ def tree_output(tree: list[Node], features: np.ndarray, at: int = 0) -> np.ndarr
 
 
 def boost(
-    binned: BinnedFeatures,
-    labels: np.ndarray,
-    features: np.ndarray,
-    params: TreeParams,
-    random: np.random.Generator,
+    samples: Iterable[Sample], labels: np.ndarray, features: np.ndarray, params: TreeParams
 ) -> Iterator[tuple[list[Node], np.ndarray]]:
     """Starting from the mean label, yield each new tree and the predictions so far.
 
     ``features`` begins with the labelled fitting rows. Further rows are only predicted.
     """
     predictions = np.full(features.shape[1], labels.mean())
-    for _ in range(params.n_estimators):
-        tree = grow_tree(binned, labels - predictions[: len(labels)], params, random)
+    for sample in islice(samples, params.n_estimators):
+        tree = grow_tree(sample, labels - predictions[: len(labels)], params)
         predictions = predictions + tree_output(tree, features)
         yield tree, predictions

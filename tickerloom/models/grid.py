@@ -12,7 +12,7 @@ from tickerloom.operators.series import series_keys, whole_series
 
 Grid = tuple[TreeParams, ...]
 
-PARAMETER_TYPES = {f.name: "int" if f.type is int else "double" for f in fields(TreeParams)}
+PARAMETER_TYPES = {f.name: "int" if f.type == "int" else "double" for f in fields(TreeParams)}
 
 
 def parameter_grid(**values: Sequence[float]) -> Grid:
@@ -50,9 +50,9 @@ DEFAULT_GRID = parameter_grid(
     reg_alpha=[0],
 )
 
-# A search that varies all eight parameters, starting from the forecast's first candidates.
+# A search that varies all eight parameters, starting from the forecast's own stumps.
 WIDE_GRID = orthogonal_grid(
-    n_estimators=[25, 50, 100],
+    n_estimators=[10, 25, 50],
     max_depth=(1, 3),
     learning_rate=(0.1, 0.03),
     min_child_weight=(1, 120),

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import count_where
 from tickerloom.functions.dates import day_literal
-from tickerloom.models.boosting import TreeParams, best_split
+from tickerloom.models.boosting import SplitFinder, TreeParams
 from tickerloom.operators.series import series_keys
+from tickerloom.sources.scratch import materialize
 
 # The features that compare between tickers and years, each with its neutral value.
 POOLED_FEATURES = {"vrat": 1.0, "drat": 0.0, "splits": 0.0, "adj2": 0.0, "adj5": 0.0, "adj10": 0.0}
@@ -68,15 +69,13 @@ class PooledModel:
         if not counts.any():
             return None
         base = label_sums[0].sum() / counts[0].sum()
-        added = np.zeros(counts.shape)
+        added, finder = np.zeros(counts.shape), SplitFinder(counts, params.min_child_weight)
         for _ in range(params.n_estimators):
             residuals = label_sums - base * counts - (together @ added.ravel()).reshape(-1, BINS)
-            split = best_split(residuals, counts, params)
+            split = finder.best(residuals, params)
             if split is None:
                 break
-            feature, cut, _ = split
-            for side in (np.s_[feature, : cut + 1], np.s_[feature, cut + 1 :]):
-                added[side] += params.leaf_value(residuals[side].sum(), counts[side].sum())
+            added[split.feature] += np.where(np.arange(BINS) <= split.cut, *split.values)
         return cls(float(base), added)
 
     def predicted_return(self) -> Column:
@@ -117,8 +116,10 @@ def _bin_statistics(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def evaluate_pooled(labelled: DataFrame, fit_before: str, holdout_from: str) -> DataFrame:
     """Fit on the early examples, and report each series' later errors and its latest prediction.
 
-    ``baseline_mae`` is the error of the mean fitted label. ``labelled`` should be cached.
+    ``baseline_mae`` is the error of the mean fitted label.
     """
+    needed = [*series_keys(labelled), "date", "adj_close", "label", *POOLED_FEATURES]
+    labelled = materialize(labelled.select(needed), "examples")
     day, label = F.col("date"), F.col("label")
     is_example = (F.col("adj_close") > 0) & label.isNotNull()
     fitting = labelled.where(is_example & (day < day_literal(fit_before)))

@@ -5,25 +5,18 @@ from pyspark.sql import functions as F
 
 from tickerloom.models.boosting import LEFT_MARGIN
 from tickerloom.operators.features import FEATURES, feature_name
-from tickerloom.operators.labels import unscaled
+from tickerloom.operators.labels import with_price_prediction
 from tickerloom.operators.series import series_keys
 
 
-def predict(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    """Score feature rows with the model of their series, and of their fold if models have one.
+def predict(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Score the feature rows of the series that have a model.
 
-    Adds the model's columns, ``prediction`` in scaled units, ``predict_pct`` as an unclipped
-    return, and the price target ``predict``.
+    Adds ``prediction`` in scaled units, the return ``predict_pct`` and the price ``predict``.
     """
-    keys = [*series_keys(models), *(["fold"] if "fold" in models.columns else [])]
     values = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    own = rows.drop(*(name for name in models.columns if name not in keys))
-    return (
-        own.join(models, keys, how)
-        .withColumn("prediction", _model_output(values))
-        .withColumn("predict_pct", unscaled(F.col("prediction")))
-        .withColumn("predict", F.col("adj_close") * (1 + F.col("predict_pct")))
-    )
+    rows = features.join(models, series_keys(models))
+    return with_price_prediction(rows.withColumn("prediction", _model_output(values)))
 
 
 def _model_output(feature_values: Column) -> Column:

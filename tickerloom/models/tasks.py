@@ -1,96 +1,153 @@
-"""What a training task does with one series, whose rows arrive sorted by date."""
+"""What a training task does with one series. Each task returns its results as columns."""
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from itertools import tee, zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tickerloom.models.boosting import BinnedFeatures, TreeParams, boost
+from tickerloom.models.boosting import BinnedFeatures, Node, TreeParams, boost, draw_samples
 
+Columns = dict[str, Sequence]
 
-@dataclass(frozen=True)
-class SeriesTrainer:
-    """Fits models on the ``features``, ``target`` and ``fold`` columns of one series."""
+
+class Recipe(NamedTuple):
+    """The part of a forecast's settings that a task needs."""
 
     features: Sequence[str]
+    target: str
     grid: Sequence[TreeParams]
     gap: int
     max_bins: int | None
     seed: int
 
-    def validate(self, rows: pa.Table, scale_per_fold: bool = False) -> Iterator[dict]:
-        """Each candidate's mean absolute error on each fold.
 
-        Candidates that differ only in their number of trees are stages of a single fit.
-        """
-        features, target = self._arrays(rows)
-        stages: dict[TreeParams, set[int]] = {}
-        for params in self.grid:
-            stages.setdefault(replace(params, n_estimators=0), set()).add(params.n_estimators)
-
-        for fold, n_fit, held_out in self._folds(rows):
-            labels, truth = target[:n_fit], target[held_out]
-            lo, span = (labels.min(), np.ptp(labels) or 1.0) if scale_per_fold else (0.0, 1.0)
-            binned = BinnedFeatures(features[:, :n_fit], self.max_bins)
-            baseline = np.abs(truth - labels.mean()).mean()
-            errors = dict.fromkeys(stages, baseline)
-            for family, sizes in stages.items():
-                longest, random = replace(family, n_estimators=max(sizes)), self._random(rows, fold)
-                fit = boost(binned, (labels - lo) / span, features[:, : held_out.stop], longest, random)
-                for size, (_, predictions) in enumerate(fit, start=1):
-                    if size in sizes:
-                        misses = lo + span * predictions[held_out] - truth
-                        errors[replace(family, n_estimators=size)] = np.abs(misses).mean()
-            valid_start = rows["date"][held_out.start].as_py()
-            for candidate_id, params in enumerate(self.grid):
-                yield {
-                    "fold": fold,
-                    "candidate_id": candidate_id,
-                    "n_fit": n_fit,
-                    "valid_start": valid_start,
-                    "mae": errors[params],
-                    "baseline_mae": baseline,
-                }
-
-    def fit(self, rows: pa.Table, per_fold: bool = False) -> Iterator[dict]:
-        """The model of the series' ``candidate_id``, or of every candidate without that column.
-
-        It is fitted on all rows, or on each fold's fitting rows exactly as in :meth:`validate`.
+class Series:
+    """One series' rows by date: the training rows, which have a ``fold``, then any to score."""
+
+    def __init__(self, rows: pa.Table, recipe: Recipe):
+        self.rows, self.recipe = rows.sort_by("date"), recipe
+        self.features = np.array([self.rows[name].to_numpy() for name in recipe.features], float)
+        folds = self.rows["fold"].drop_null().to_numpy()
+        self.labels = self.rows[recipe.target].to_numpy()[: len(folds)]
+        bounds = np.searchsorted(folds, np.arange(folds.max(initial=-1) + 2)).tolist()
+        self.validation = [slice(*ends) for ends in zip(bounds, bounds[1:])]
+
+    def fold_scores(self, scale_per_fold: bool = False) -> Columns:
+        """Each candidate's mean absolute error on each fold, beside that of the mean label."""
+        scores, size = defaultdict(list), len(self.recipe.grid)
+        for fold, held_out in enumerate(self.validation):
+            truth, n_fit = self.labels[held_out], held_out.start - self.recipe.gap
+            scores["fold"] += [fold] * size
+            scores["candidate_id"] += range(size)
+            scores["n_fit"] += [n_fit] * size
+            scores["valid_start"] += [self.rows["date"][held_out.start].as_py()] * size
+            scores["mae"] += list(np.abs(self._validate(fold, scale_per_fold) - truth).mean(axis=1))
+            scores["baseline_mae"] += [np.abs(self.labels[:n_fit].mean() - truth).mean()] * size
+        return scores
+
+    def out_of_fold(self) -> Columns:
+        """The validation rows, each with the winner's prediction from its fold."""
+        winner, mae, predictions = self._tune()
+        return self._predicted(self.validation[0].start, predictions, winner, mae)
+
+    def forecast(self) -> Columns:
+        """The rows to score, with the refitted winner's predictions; nulls without any folds."""
+        if not self.validation:
+            return self._predicted(0, [None] * len(self.rows), None, None)
+        (winner, mae, _), n_fit = self._tune(), len(self.labels)
+        _, predictions, _ = self._fit(winner)
+        return self._predicted(n_fit, predictions[n_fit:], winner, mae)
+
+    def tuned_model(self) -> Columns:
+        """The winner, refitted on all training rows."""
+        winner, mae, _ = self._tune()
+        return self.models([winner]) | {"mae": [mae]}
+
+    def models(self, candidate_ids: Sequence[int] | None = None) -> Columns:
+        """The given candidates, or all, fitted on all training rows."""
+        candidate_ids = candidate_ids or range(len(self.recipe.grid))
+        trees, _, train_rmse = zip(*map(self._fit, candidate_ids))
+        return {
+            "candidate_id": candidate_ids,
+            "depth": [self.recipe.grid[number].max_depth for number in candidate_ids],
+            "base": [self.labels.mean()] * len(trees),
+            "trees": trees,
+            "train_rmse": train_rmse,
+        }
+
+    def _validate(self, fold: int, scale: bool = False) -> np.ndarray:
+        """Every candidate's predictions for a fold's validation rows.
+
+        Candidates that differ only in their number of trees are stages of one fit, and fits with
+        equal sampling advance together on the same samples.
         """
-        features, target = self._arrays(rows)
-        chosen = "candidate_id" in rows.column_names
-        candidate_ids = [rows["candidate_id"][0].as_py()] if chosen else range(len(self.grid))
-        for fold, n_fit, _ in self._folds(rows) if per_fold else [(None, len(rows), None)]:
-            fitted, labels = features[:, :n_fit], target[:n_fit]
-            binned = BinnedFeatures(fitted, self.max_bins)
-            for candidate_id in candidate_ids:
-                params, random = self.grid[candidate_id], self._random(rows, fold)
-                trees, train_rmse = [], []
-                for tree, predictions in boost(binned, labels, fitted, params, random):
-                    trees.append(tree)
-                    train_rmse.append(np.sqrt(np.square(labels - predictions).sum() / n_fit))
-                yield {
-                    "candidate_id": candidate_id,
-                    "fold": fold,
-                    "depth": params.max_depth,
-                    "base": labels.mean(),
-                    "trees": trees,
-                    "train_rmse": train_rmse,
-                }
-
-    def _arrays(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        features = np.array([rows[name].to_numpy() for name in self.features], dtype=float)
-        return features, rows["target"].to_numpy()
-
-    def _folds(self, rows: pa.Table) -> Iterator[tuple[int, int, slice]]:
-        """Each fold's number, its count of fitting rows and its validation rows."""
-        folds = rows["fold"].to_numpy()
-        for fold in range(folds[-1] + 1):
-            start, stop = np.searchsorted(folds, [fold, fold + 1]).tolist()
-            yield fold, start - self.gap, slice(start, stop)
-
-    def _random(self, rows: pa.Table, fold: int | None) -> np.random.Generator:
-        ticker = zlib.crc32(rows["ticker"][0].as_py().encode())
-        return np.random.default_rng([self.seed, ticker, 0 if fold is None else fold + 1])
+        held_out, grid = self.validation[fold], self.recipe.grid
+        labels = self.labels[: held_out.start - self.recipe.gap]
+        lo, span = (labels.min(), np.ptp(labels) or 1.0) if scale else (0.0, 1.0)
+        target, features = (labels - lo) / span, self.features[:, : held_out.stop]
+        binned = BinnedFeatures(features[:, : len(labels)], self.recipe.max_bins)
+
+        predictions = np.full((len(grid), held_out.stop - held_out.start), labels.mean())
+        for fits in _shared_fits(grid):
+            samples = tee(draw_samples(binned, fits[0].params, self._random(fold + 1)), len(fits))
+            runs = [boost(own, target, features, fit.params) for own, fit in zip(samples, fits)]
+            for size, steps in enumerate(zip_longest(*runs), start=1):
+                for fit, step in zip(fits, steps):
+                    for candidate_id in fit.stages.get(size, ()):
+                        predictions[candidate_id] = lo + span * step[1][held_out]
+        return predictions
+
+    def _tune(self) -> tuple[int, float, np.ndarray]:
+        """The first candidate with the lowest mean error, that error, and its predictions."""
+        predictions = [self._validate(fold) for fold in range(len(self.validation))]
+        misses = [own - self.labels[rows] for own, rows in zip(predictions, self.validation)]
+        errors = np.abs(misses).mean(axis=2).mean(axis=0)
+        winner = int(errors.argmin())
+        return winner, errors[winner], np.concatenate([own[winner] for own in predictions])
+
+    def _fit(self, candidate_id: int) -> tuple[list[list[Node]], np.ndarray, list[float]]:
+        """A model's trees, its predictions for all rows, and its fitting error after each tree."""
+        params, labels = self.recipe.grid[candidate_id], self.labels
+        binned = BinnedFeatures(self.features[:, : len(labels)], self.recipe.max_bins)
+        samples = draw_samples(binned, params, self._random(0))
+        trees, predictions, rmse = [], np.full(len(self.rows), labels.mean()), []
+        for tree, predictions in boost(samples, labels, self.features, params):
+            trees.append(tree)
+            rmse.append((np.square(labels - predictions[: len(labels)]).sum() / len(labels)) ** 0.5)
+        return trees, predictions, rmse
+
+    def _predicted(
+        self, start: int, predictions: Sequence, candidate_id: int | None, mae: float | None
+    ) -> Columns:
+        rows = self.rows.slice(start, len(predictions))
+        return dict(zip(rows.column_names, rows.columns)) | {
+            "candidate_id": [candidate_id] * len(rows),
+            "mae": [mae] * len(rows),
+            "prediction": predictions,
+        }
+
+    def _random(self, stream: int) -> np.random.Generator:
+        ticker = zlib.crc32(self.rows["ticker"][0].as_py().encode())
+        return np.random.default_rng([self.recipe.seed, ticker, stream])
+
+
+class _Fit(NamedTuple):
+    """One run of boosting, and the candidates that are complete after each number of trees."""
+
+    params: TreeParams
+    stages: dict[int, list[int]]
+
+
+def _shared_fits(grid: Sequence[TreeParams]) -> Iterator[list[_Fit]]:
+    """The fewest fits that cover the grid, in groups of equal sampling."""
+    groups = defaultdict(lambda: defaultdict(dict))
+    for candidate_id, params in enumerate(grid):
+        stages = groups[params.sampling][replace(params, n_estimators=0)]
+        stages.setdefault(params.n_estimators, []).append(candidate_id)
+    for group in groups.values():
+        yield [_Fit(replace(p, n_estimators=max(stages)), stages) for p, stages in group.items()]

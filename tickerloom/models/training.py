@@ -1,27 +1,28 @@
 """One boosted model per series, trained for all series in parallel.
 
-Spark derives the examples and folds, groups them by series and picks the winners. A task only
-ever holds one series, which has at most one row per day.
+Spark derives the features, labels and folds and groups them by series, all on one shuffle. Each
+series then crosses into Python once, to be validated, refitted and scored, so the examples are
+never cached or stored. A task only ever holds one series, which has at most one row per day.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerloom import schemas
 from tickerloom.models import boosting, tasks
-from tickerloom.models.grid import rank_candidates
 from tickerloom.models.settings import ForecastSettings
+from tickerloom.models.tasks import Columns, Recipe, Series
 from tickerloom.operators.features import FEATURES, feature_matrix
 from tickerloom.operators.folds import training_rows, training_status, with_folds
-from tickerloom.operators.labels import with_labels, with_roles
+from tickerloom.operators.labels import with_labels, with_price_prediction, with_roles
 from tickerloom.operators.series import series_keys
 from tickerloom.schemas import DATE, DOUBLE, INT, LONG
 
@@ -29,13 +30,13 @@ from tickerloom.schemas import DATE, DOUBLE, INT, LONG
 cloudpickle.register_pickle_by_value(boosting)
 cloudpickle.register_pickle_by_value(tasks)
 
-_NODE = schemas.layout(value=DOUBLE, feature=INT, threshold=DOUBLE, gain=DOUBLE, left=INT)
 _FOLD_SCORE = schemas.layout(
     fold=INT, candidate_id=INT, n_fit=LONG, valid_start=DATE, mae=DOUBLE, baseline_mae=DOUBLE
 )
+_PREDICTION = schemas.layout(candidate_id=INT, mae=DOUBLE, prediction=DOUBLE)
+_NODE = schemas.layout(value=DOUBLE, feature=INT, threshold=DOUBLE, gain=DOUBLE, left=INT)
 MODEL = schemas.layout(
     candidate_id=INT,
-    fold=INT,
     depth=INT,
     base=DOUBLE,
     trees=T.ArrayType(T.ArrayType(_NODE)),
@@ -43,12 +44,12 @@ MODEL = schemas.layout(
 )
 
 
-def build_examples(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
+def build_examples(panel: DataFrame, settings: ForecastSettings, keep_last: bool = False) -> DataFrame:
     """The feature rows of ``panel`` with their label, role, fold and their series' ``status``.
 
-    All of this is a chain of windows over one sort.
+    With ``keep_last``, a series without any feature row is represented by its last panel row.
     """
-    features = feature_matrix(panel, settings.window, settings.volume_direction)
+    features = feature_matrix(panel, settings.window, settings.volume_direction, keep_last)
     rows = with_roles(with_labels(features, settings.window, settings.label_kind), settings.window)
     folded = with_folds(rows, F.col("role") == "train", settings.folds)
     return folded.withColumn("status", training_status())
@@ -56,73 +57,75 @@ def build_examples(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 def cross_validate(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
     """The ``mae``, in scaled units, of every candidate on every fold of every trainable series."""
-    return _per_series(examples, "scaled", _trainer(settings).validate, _FOLD_SCORE)
+    return _per_series(training_rows(examples), settings, Series.fold_scores, _FOLD_SCORE)
 
 
 def leak_free_scores(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Like :func:`cross_validate`, but in plain returns and without any look at the future.
+    """Like :func:`cross_validate`, but in plain returns and from models that see no later row.
 
     The volume ratio is trailing, rows whose label reaches into the validation period are not
     fitted on, and each fold scales the labels by its own fitting rows.
     """
-    honest = replace(settings, folds=replace(settings.folds, gap=_label_reach(settings)))
+    reach = settings.window - 1 if settings.label_kind == "max" else settings.window
+    honest = replace(settings, folds=replace(settings.folds, gap=reach))
     features = feature_matrix(panel, settings.window, "trailing")
     labelled = with_labels(features, settings.window, settings.label_kind)
-    examples = with_folds(labelled, F.isnotnull("label"), honest.folds)
-    validate = partial(_trainer(honest).validate, scale_per_fold=True)
-    return _per_series(examples, "label", validate, _FOLD_SCORE)
+    rows = training_rows(with_folds(labelled, F.isnotnull("label"), honest.folds))
+    task = partial(Series.fold_scores, scale_per_fold=True)
+    return _per_series(rows, honest, task, _FOLD_SCORE, target="label")
 
 
-def fit_models(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """One model per trainable series and candidate, with the series' label range."""
-    return _per_series(examples, "scaled", _trainer(settings).fit, MODEL, ["lo", "hi"]).drop("fold")
+def tune_and_score(examples: DataFrame, settings: ForecastSettings, wanted: Column) -> DataFrame:
+    """Refit each series' winning candidate, and predict the ``wanted`` of its rows to score.
 
+    ``mae`` is the winner's mean validation error. Series that cannot be trained get nulls.
+    """
+    rows = examples.where(F.isnotnull("fold") | ((F.col("role") == "score") & wanted))
+    kept = ["date", "status", "adj_close", "lo", "hi"]
+    return with_price_prediction(_per_series(rows, settings, Series.forecast, _PREDICTION, kept))
 
-def tune_models(
-    examples: DataFrame, settings: ForecastSettings, per_fold: bool = False
-) -> DataFrame:
-    """Each trainable series' winning candidate, refitted, with its mean validation ``mae``.
 
-    With ``per_fold`` there is one model per fold instead of one on all training rows.
-    ``examples`` is read twice and should be cached.
-    """
-    keys = series_keys(examples)
-    ranked = rank_candidates(cross_validate(examples, settings))
-    winners = ranked.where("is_best").select(*keys, "candidate_id", F.col("mean_mae").alias("mae"))
-    fit = partial(_trainer(settings).fit, per_fold=per_fold)
-    models = _per_series(examples.join(winners, keys), "scaled", fit, MODEL, ["lo", "hi", "mae"])
-    return models if per_fold else models.drop("fold")
+def predict_out_of_fold(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """The winning candidate's prediction for every validation row, from that row's fold."""
+    kept = ["date", "fold", "scaled"]
+    return _per_series(training_rows(examples), settings, Series.out_of_fold, _PREDICTION, kept)
 
 
-def _label_reach(settings: ForecastSettings) -> int:
-    """How many later rows a label reads."""
-    return settings.window - 1 if settings.label_kind == "max" else settings.window
+def fit_models(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """One model per trainable series and candidate, with the series' label range."""
+    return _per_series(training_rows(examples), settings, Series.models, MODEL, ["lo", "hi"])
 
 
-def _trainer(settings: ForecastSettings) -> tasks.SeriesTrainer:
-    return tasks.SeriesTrainer(
-        FEATURES, settings.grid, settings.folds.gap, settings.max_bins, settings.seed
-    )
+def tune_models(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Like :func:`fit_models` for each series' winner only, with its validation ``mae``."""
+    layout = schemas.joined(MODEL, schemas.layout(mae=DOUBLE))
+    return _per_series(training_rows(examples), settings, Series.tuned_model, layout, ["lo", "hi"])
 
 
 def _per_series(
-    examples: DataFrame,
-    target: str,
-    task: Callable[[pa.Table], Iterable[dict]],
-    records: T.StructType,
-    constants: Sequence[str] = (),
+    rows: DataFrame,
+    settings: ForecastSettings,
+    task: Callable[[Series], Columns],
+    results: T.StructType,
+    kept: Sequence[str] = (),
+    target: str = "scaled",
 ) -> DataFrame:
-    """Run ``task`` on each series' training rows. Its keys and ``constants`` join the records."""
-    keys = series_keys(examples)
-    kept = [*keys, *constants]
-    schema = schemas.joined(T.StructType([examples.schema[name] for name in kept]), records)
+    """Run ``task`` on each series. Its keys and the ``kept`` columns stand before the results.
+
+    A kept column that the task does not return must be constant within a series.
+    """
+    keys = series_keys(rows)
+    schema = schemas.joined(T.StructType([rows.schema[name] for name in (*keys, *kept)]), results)
     arrow_schema = to_arrow_schema(schema)
+    recipe = Recipe(
+        FEATURES, target, settings.grid, settings.folds.gap, settings.max_bins, settings.seed
+    )
 
-    def run(rows: pa.Table) -> pa.Table:
-        shared = {name: rows[name][0].as_py() for name in kept}
-        results = [shared | record for record in task(rows.sort_by("date"))]
-        return pa.Table.from_pylist(results, arrow_schema)
+    def run(group: pa.Table) -> pa.Table:
+        columns = task(Series(group, recipe))
+        size = len(columns["candidate_id"])
+        constants = {name: pa.repeat(group[name][0], size) for name in (*keys, *kept)}
+        return pa.table({**constants, **columns}, schema=arrow_schema)
 
-    choice = ["candidate_id"] if "candidate_id" in examples.columns else []
-    inputs = [*kept, *choice, "date", "fold", *FEATURES, F.col(target).alias("target")]
-    return training_rows(examples).select(inputs).groupBy(*keys).applyInArrow(run, schema)
+    inputs = dict.fromkeys([*keys, "date", "fold", target, *FEATURES, *kept])
+    return rows.select(*inputs).groupBy(*keys).applyInArrow(run, schema)

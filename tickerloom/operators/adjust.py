@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.operators.series import so_far, with_rolling_maxima
+from tickerloom.operators.series import series_keys, so_far, with_rolling_maxima
 
 # The forecast horizon in rows: about one year of trading days.
 DEFAULT_WINDOW = 250
@@ -26,23 +26,32 @@ def dividend_factor(close: Column, dividends: Column, newest_first: WindowSpec)
     return F.product(dividend_ratio(close, dividends)).over(so_far(newest_first))
 
 
-def adjust_prices(days: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Add ``factor``, ``adj_close`` and ``real`` to the rows of ``feeds.join_days``.
+def bars_newest_first(adjusted: DataFrame) -> WindowSpec:
+    """A series' bars, apart from its days without one."""
+    return Window.partitionBy(*series_keys(adjusted), "has_bar").orderBy(F.desc("date"))
 
-    ``real`` is the highest adjusted close among this bar and the next ``window - 1``, and null
-    unless all of them have one. Days without a bar do not count. Splits are never applied,
-    because the feed's prices already reflect them. The result is partitioned by ticker.
+
+def adjust_prices(days: DataFrame) -> DataFrame:
+    """Add ``has_bar``, ``factor`` and ``adj_close`` to the rows of ``feeds.join_days``.
+
+    A dividend on a day without a bar has no effect. Splits are never applied, because the feed's
+    prices already reflect them. The result is partitioned by series.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
-    bars_newest_first = Window.partitionBy("ticker", "has_bar").orderBy(F.desc("date"))
-    factor = dividend_factor(F.col("close"), F.col("dividends"), bars_newest_first)
-    adjusted = (
-        days.withColumn("has_bar", F.isnotnull("bar_id"))
-        .repartition("ticker")
+    factor = dividend_factor(F.col("close"), F.col("dividends"), bars_newest_first(days))
+    return (
+        days.repartition(*series_keys(days))
+        .withColumn("has_bar", F.isnotnull("bar_id"))
         .withColumn("factor", factor)
         .withColumn("adj_close", F.col("close") * F.col("factor"))
     )
-    return with_rolling_maxima(
-        adjusted, F.col("adj_close"), {"real": window}, bars_newest_first, step=-1
-    )
+
+
+def with_realised_peak(adjusted: DataFrame, window: int) -> DataFrame:
+    """Add ``real``: the highest adjusted close among this bar and the next ``window - 1``.
+
+    It is null unless all of them have one. Days without a bar do not count.
+    """
+    if window < 1:
+        raise ValueError(f"window must be at least 1, not {window}")
+    order = bars_newest_first(adjusted)
+    return with_rolling_maxima(adjusted, F.col("adj_close"), {"real": window}, order, step=-1)

@@ -1,6 +1,6 @@
 """The shared calendar, and putting every series on it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,26 @@ def on_calendar(day: Column) -> Column:
     return day > day_literal(SERIAL_EPOCH)
 
 
+def dates_by_membership(ticker_days: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct dates, per dataset if there is one, of ``join(ticker_days)``.
+
+    ``join`` matches rows to listings by ticker. It is given each ticker's days packed 64 to a
+    row, which makes it and the shuffles around it that much smaller.
+    """
+    packed = ticker_days.groupBy("ticker", F.expr("unix_date(date) >> 6").alias("block")).agg(
+        F.expr("bit_or(1L << (unix_date(date) & 63))").alias("days")
+    )
+    listed = join(packed)
+    keys = calendar_keys(listed)
+    return (
+        listed.groupBy(*keys, "block")
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(days, bit) = 1")
+        .select(*keys, F.expr("date_from_unix_date(block * 64 + bit)").alias("date"))
+    )
+
+
 def build_calendar(dates: DataFrame) -> DataFrame:
     """The distinct dates of ``dates`` numbered from 1, per dataset if it has that column.
 

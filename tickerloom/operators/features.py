@@ -18,20 +18,24 @@ MOMENTUM_DIVISORS = (2, 5, 10)
 VOLUME_DIRECTIONS = {"forward": 1, "trailing": -1}
 
 
-def feature_matrix(panel: DataFrame, window: int, volume_direction: str = "forward") -> DataFrame:
+def feature_matrix(
+    panel: DataFrame, window: int, volume_direction: str = "forward", keep_last: bool = False
+) -> DataFrame:
     """The features of every row of a filled panel that has all eight.
 
     ``vrat`` is the short mean volume over the long one, ``drat`` the dividend yield. A missing
-    feature takes its latest earlier value.
+    feature takes its latest earlier value. With ``keep_last``, each series' last row stays even
+    if it is incomplete.
 
     The ``forward`` volume means start at the row, so they see 27 future rows and the newest rows
     repeat an old ratio. The ``trailing`` means end at the row.
     """
     order, price = by_date(panel), F.col("adj_close")
-    # Only rows before a series' first value are empty, and no feature depends on them.
-    started = panel.dropna(how="all", subset=list(FEATURE_INPUTS))
+    if not keep_last:
+        # Only rows before a series' first value are empty, and no feature depends on them.
+        panel = panel.dropna(how="all", subset=list(FEATURE_INPUTS))
     volumes = with_rolling_sums(
-        started,
+        panel,
         F.col("volume"),
         {"short": SHORT_VOLUME_ROWS, "long": LONG_VOLUME_ROWS},
         order,
@@ -43,8 +47,15 @@ def feature_matrix(panel: DataFrame, window: int, volume_direction: str = "forwa
     }
     for divisor in MOMENTUM_DIVISORS:
         derived[f"adj{divisor}"] = growth(price, F.lag(price, window // divisor).over(order))
-    features = volumes.withColumns(derived).select(*series_keys(panel), "date", *FEATURES)
-    return forward_fill(features, derived).dropna(subset=list(FEATURES))
+    stays = F.lead("date").over(order).isNull() if keep_last else F.lit(False)
+    filled = forward_fill(volumes.withColumns({**derived, "stays": stays}), derived)
+    complete = filled.where(has_all_features() | F.col("stays"))
+    return complete.select(*series_keys(panel), "date", *FEATURES)
+
+
+def has_all_features() -> Column:
+    """Whether none of a row's features is missing."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
 
 def feature_values(rows: DataFrame, *kept: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import count_where
+from tickerloom.operators.features import has_all_features
 from tickerloom.operators.series import by_date, series_keys, so_far, throughout
 
 MIN_FOLDS = 2
@@ -56,9 +57,10 @@ def with_folds(rows: DataFrame, trains: Column, folds: WalkForward) -> DataFrame
 
 
 def training_status() -> Column:
-    """Whether a series with feature rows can be trained (``ok``), or else why not."""
+    """Whether a series can be trained (``ok``), or else why not."""
     return (
-        F.when(F.col("lo") == F.col("hi"), "constant_label")
+        F.when(~has_all_features(), "no_data")
+        .when(F.col("lo") == F.col("hi"), "constant_label")
         .when(F.col("has_folds"), "ok")
         .otherwise("too_short")
     )

@@ -1,6 +1,6 @@
 """Forward-return labels, their scaling, and the split into training and scoring rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import gain_on
@@ -45,6 +45,12 @@ def with_roles(labelled: DataFrame, window: int) -> DataFrame:
     return ranged.withColumns({"scaled": scaled, "role": role})
 
 
-def unscaled(prediction: Column) -> Column:
-    """A prediction in scaled units as a return; it may lie outside ``lo``..``hi``."""
-    return F.col("lo") + (F.col("hi") - F.col("lo")) * prediction
+def with_price_prediction(scored: DataFrame) -> DataFrame:
+    """Turn a scaled ``prediction`` into the return ``predict_pct`` and the price ``predict``.
+
+    The return is not clipped to ``lo``..``hi``.
+    """
+    predict_pct = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("prediction")
+    return scored.withColumns(
+        {"predict_pct": predict_pct, "predict": F.col("adj_close") * (1 + predict_pct)}
+    )

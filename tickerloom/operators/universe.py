@@ -40,22 +40,22 @@ def _packed(universe: DataFrame, keys: list[str]) -> DataFrame:
     return universe.select(*keys, F.struct("*").alias("listing"))
 
 
-def last_closes(panel: DataFrame) -> DataFrame:
-    """Each series' ``close_last``: its adjusted close on ``last_date``, its panel's last day."""
+def last_rows(panel: DataFrame) -> DataFrame:
+    """Each series' last ``date``, and its ``adj_close`` there."""
     return panel.groupBy(*series_keys(panel)).agg(
-        F.max_by("adj_close", "date").alias("close_last"), F.max("date").alias("last_date")
+        F.max("date").alias("date"), F.max_by("adj_close", "date").alias("adj_close")
     )
 
 
 def with_price_targets(universe: DataFrame, results: DataFrame) -> DataFrame:
     """Set the forecast columns of every listing, replacing earlier ones and keeping the rest.
 
-    ``results`` has one row per series of the panel: the columns of :func:`last_closes`, and
+    ``results`` has one row per series of the panel: the columns of :func:`last_rows`, and
     ``status``, ``mae`` and ``predict_pct``, which are null where there is nothing to report.
     """
     keys, scope = series_keys(results), calendar_keys(results)
     listings = universe.drop(*schemas.FORECAST_RESULTS.names)
-    last_dates = results.groupBy(*scope).agg(F.max("last_date").alias("predict_date"))
+    last_dates = results.groupBy(*scope).agg(F.max("date").alias("predict_date"))
 
     rows = join_spread(_packed(listings, keys), results, keys, "left")
     if scope:
@@ -66,8 +66,8 @@ def with_price_targets(universe: DataFrame, results: DataFrame) -> DataFrame:
     return rows.select(
         "listing.*",
         F.coalesce("mae", F.lit(NO_FORECAST)).alias("mae"),
-        (F.col("close_last") * (1 + predict_pct)).alias("predict"),
-        "close_last",
+        (F.col("adj_close") * (1 + predict_pct)).alias("predict"),
+        F.col("adj_close").alias("close_last"),
         "predict_date",
         predict_pct.alias("predict_pct"),
         F.coalesce("status", F.lit("no_data")).alias("status"),

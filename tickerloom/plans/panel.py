@@ -46,7 +46,7 @@ def add_listings(market: Market, table: StoredTable) -> DataFrame:
     newcomers = market.listing(materialize(missing, "newcomers"))
 
     stored_dates = stored.select("date", F.lit(True).alias("known"))
-    new_dates = newcomers.ticker_days().where(on_calendar(F.col("date")))
+    new_dates = newcomers.dates().where(on_calendar(F.col("date")))
     all_dates = stored_dates.union(new_dates.select("date", F.lit(False)))
     dates = materialize(all_dates.groupBy("date").agg(F.max("known").alias("known")), "dates")
 

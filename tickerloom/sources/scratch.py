@@ -69,6 +69,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors during the block, with its partitioning and its lineage."""
     frame.persist()
     try:
+        # Filling the cache first keeps the branches of a later plan from each computing it.
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
