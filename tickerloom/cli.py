@@ -31,6 +31,7 @@ from tickerloom.sources.wide_files import read_wide_csv
 from tickerloom.streaming import bars as bar_streams
 from tickerloom.streaming import history as history_streams
 from tickerloom.streaming import loads as load_streams
+from tickerloom.streaming.arrivals import FeedArrivals, stream_arrivals
 from tickerloom.streaming.batches import StreamOptions
 
 _LAYOUTS = {"history": schemas.HISTORY, "panel": schemas.PANEL, "prices": schemas.VENDOR_PRICES}
@@ -293,8 +294,8 @@ def _stream_momentum(spark: SparkSession, args: Namespace) -> None:
 def _stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Keep the figures of each night's downloads."""
     feed = stream_table(spark, args.bars, "feed_bars")
-    target = bar_streams.FeedArrivals(spark, args.tables)
-    bar_streams.stream_arrivals(feed, target, _stream_options(args)).awaitTermination()
+    target = FeedArrivals(spark, args.tables)
+    stream_arrivals(feed, target, _stream_options(args)).awaitTermination()
 
 
 @_command("stream-history", _MARKET, _WINDOW, _TABLE, _STREAM)

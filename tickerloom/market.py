@@ -20,7 +20,7 @@ from tickerloom.operators.universe import listed_only
 from tickerloom.sources.inputs import read_input, table_path
 
 # Each listing stands for a ticker's whole history.
-_LISTINGS_PER_TASK = 200
+_LISTINGS_PER_TASK = 50
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,21 +70,32 @@ class Market:
         """What was downloaded at ``time`` or later."""
         return self.where(F.col("fetched_at") >= time_literal(time))
 
-    def versions(self, feed: Feed) -> DataFrame:
-        """Every download of a listed ticker's usable day, with its ``date``."""
-        return self._listed(self._dated[feed])
+    def downloads(self, feed: Feed) -> DataFrame:
+        """Every version of every usable day, with its ``date``.
+
+        Unlisted tickers may be among them: reduce the rows first, then apply :meth:`listed`.
+        """
+        return self._dated[feed]
+
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """The listed tickers' part of ``rows``, which are derived from :meth:`downloads`.
+
+        A small universe has already filtered the feeds as they were scanned. A large one would
+        have shuffled the raw rows by ticker, hot tickers included, so it is applied only now.
+        """
+        return rows if self._filters_early else listed_only(rows, self.universe)
 
     def bars(self) -> DataFrame:
         """The latest bar of each listed ticker and exchange-local day."""
-        return self._listed(self._current(BARS))
+        return self.listed(self._current(BARS))
 
     def actions(self) -> DataFrame:
         """The latest dividend and split of each listed ticker and exchange-local day."""
-        return self._listed(self._current(ACTIONS))
+        return self.listed(self._current(ACTIONS))
 
     def days(self) -> DataFrame:
         """Bars and actions side by side: one row per ticker and day of either."""
-        return self._listed(feeds.join_days(self._current(BARS), self._current(ACTIONS)))
+        return self.listed(feeds.join_days(self._current(BARS), self._current(ACTIONS)))
 
     def history(self, window: int = DEFAULT_WINDOW) -> DataFrame:
         """The long, dividend-adjusted history. Nothing is aligned or filled."""
@@ -94,7 +105,7 @@ class Market:
         """Every ``date`` of :meth:`days`, once, from just two columns of each feed."""
         if self._filters_early:
             return self._ticker_days().select("date").distinct()
-        return dates_by_membership(self._ticker_days(), self._listed)
+        return dates_by_membership(self._ticker_days(), self.listed)
 
     def calendar(self) -> DataFrame:
         """Every date that a listed ticker has, numbered."""
@@ -127,9 +138,6 @@ class Market:
         bars, actions = (self._dated[feed].select(*TICKER_DAY) for feed in (BARS, ACTIONS))
         return bars.union(actions)
 
-    # A small universe filters the feeds as they are scanned. A large one would shuffle the raw
-    # rows by ticker, hot tickers included, so it is applied after the versions are resolved.
-
     @cached_property
     def _filters_early(self) -> bool:
         return is_small(self.universe.select("ticker"))
@@ -143,6 +151,3 @@ class Market:
 
     def _current(self, feed: Feed) -> DataFrame:
         return feeds.current_rows(self._dated[feed], feed)
-
-    def _listed(self, rows: DataFrame) -> DataFrame:
-        return rows if self._filters_early else listed_only(rows, self.universe)

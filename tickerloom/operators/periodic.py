@@ -13,7 +13,7 @@ from tickerloom.operators.skew import join_spread
 from tickerloom.operators.versions import latest_version
 
 # An observation is repeated on up to 92 days, so a task takes fewer of them than of plain rows.
-_OBSERVATIONS_PER_TASK = 50_000
+_OBSERVATIONS_PER_TASK = 2_000
 
 
 def consolidate(

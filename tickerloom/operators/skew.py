@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.sources.scratch import materialize
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 # Only the largest keys are spread. Each of the others holds under a thousandth of the rows and
 # is joined in one piece.
 MAX_SPREAD_KEYS = 1_000
 MAX_BROADCAST_ROWS = 3_000_000
+# More salts than this per shuffle partition would not spread a key any further.
+_SALTS_PER_PARTITION = 16
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -23,30 +25,39 @@ def is_small(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def matching(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``frame`` whose ``keys`` occur in ``other``, however often."""
-    wanted = other.select(*keys)
-    return frame.join(wanted if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
+def key_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``n_rows``."""
+    return frame.groupBy(*keys).agg(F.count("*").alias("n_rows"))
 
 
-def join_spread(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+def hot_keys(
+    sizes: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame | None:
+    """The keys whose ``n_rows`` are too many for one task, or ``None`` if there are none."""
+    spark = sizes.sparkSession
+    partitions = spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    salts = F.least(F.ceil(F.col("n_rows") / rows_per_task), F.lit(_SALTS_PER_PARTITION * partitions))
+    largest = (
+        sizes.where(F.col("n_rows") > rows_per_task)
+        .orderBy(F.desc("n_rows"))
+        .limit(MAX_SPREAD_KEYS)
+        .select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
+    )
+    rows = largest.toArrow()
+    return spark.createDataFrame(rows, largest.schema) if len(rows) else None
+
+
+def join_salted(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
-    """``many.join(few, keys, how)`` with the hot keys of ``many`` salted over several tasks.
+    """``many.join(few, keys, how)``, with each of the :func:`hot_keys` salted over several tasks.
 
-    ``few`` must have a bounded number of rows per key; those of a hot key are repeated once per
-    salt. Unless ``many`` is small, its keys are counted first, in a job of their own.
+    ``few`` must have a bounded number of rows per key; those of a hot key are repeated per salt.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
-    keys = list(keys)
-    hot = None if is_small(many) else _hot_keys(many, keys, rows_per_task)
     if hot is None:
-        return many.join(few, keys, how)
+        return many.join(few, list(keys), how)
 
     def with_salt_count(side: DataFrame, eligible: Column) -> DataFrame:
         is_hot = (F.struct(*keys) == F.col("_key")) & eligible
@@ -64,18 +75,16 @@ def join_spread(
     return joined.where(F.col("_left") | F.isnull("_salts")).drop("_salt", "_salts", "_left")
 
 
-def _hot_keys(frame: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
-    """The keys that exceed a task, and the number of tasks that each needs."""
-    largest = (
-        frame.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .select(F.struct(*keys).alias("_key"), "_salts")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SPREAD_KEYS)
-    )
-    rows = largest.toArrow()
-    return frame.sparkSession.createDataFrame(rows, largest.schema) if len(rows) else None
+def join_spread(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """:func:`join_salted`, after counting the keys of ``many`` unless it is small."""
+    hot = None if is_small(many) else hot_keys(key_sizes(many, keys), keys, rows_per_task)
+    return join_salted(many, few, keys, how, hot)
 
 
 class Running(NamedTuple):
@@ -99,20 +108,24 @@ def running_max(name: str, value: Column, include_current: bool = True) -> Runni
 
 
 def with_running(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Running
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *steps: Running,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Add running aggregates over groups of any size. A step may read the steps before it.
 
-    A plain window would sort each group in one task. Unless ``frame`` is small, it is instead
-    cut into evenly sized ranges; each range is scanned on its own and then offset by the totals
-    of the group's earlier ranges. ``keys`` must not be null.
+    A plain window would sort each group in one task. Unless ``frame`` is small or known to
+    have no hot key, it is instead cut into evenly sized ranges; each range is scanned on its own
+    and then offset by the totals of the group's earlier ranges. ``keys`` must not be null.
     """
 
     def rows_through(last_row: int, groups: Sequence[str], by: Sequence[str]) -> WindowSpec:
         ordered = Window.partitionBy(*groups).orderBy(*by)
         return ordered.rowsBetween(Window.unboundedPreceding, last_row)
 
-    if is_small(frame):
+    if not may_be_hot or is_small(frame):
         for step in steps:
             so_far = rows_through(step.last_row, keys, order)
             frame = frame.withColumn(step.name, step.aggregate(step.value).over(so_far))

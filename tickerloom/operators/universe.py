@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.series import calendar_keys, series_keys
-from tickerloom.operators.skew import join_spread, matching
+from tickerloom.operators.skew import is_small, join_spread
 
 BENCHMARK = "SPY"
 ALL_TYPES = "all"
@@ -13,9 +13,17 @@ ALL_TYPES = "all"
 NO_FORECAST = -1.0
 
 
-def listed_only(frame: DataFrame, universe: DataFrame) -> DataFrame:
-    """The rows whose ticker is listed, compared exactly; repeated listings change nothing."""
-    return matching(frame, universe, ["ticker"])
+def listed_only(frame: DataFrame, universe: DataFrame, may_be_hot: bool = False) -> DataFrame:
+    """The rows whose ticker is listed, compared exactly; repeated listings change nothing.
+
+    Set ``may_be_hot`` if a ticker can have any number of rows rather than one per day.
+    """
+    tickers = universe.select("ticker")
+    if is_small(tickers):
+        return frame.join(tickers, "ticker", "left_semi")
+    if may_be_hot:
+        return join_spread(frame, tickers.distinct(), ["ticker"]).select(*frame.columns)
+    return frame.join(tickers.distinct(), "ticker", "left_semi")
 
 
 def selected_series(

@@ -64,9 +64,9 @@ def calendar_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series_join(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
     market = Market.from_folder(spark, data_dir)
-    series = listed_only(read_table(spark, data_dir, "ticker_series"), market.universe)
-    closes = market.bars().select(*TICKER_DAY, "close")
-    return periodic.consolidate(closes, periodic.observations_of(series, period), period)
+    observations = periodic.observations_of(read_table(spark, data_dir, "ticker_series"), period)
+    listed = listed_only(observations, market.universe, may_be_hot=True)
+    return periodic.consolidate(market.bars().select(*TICKER_DAY, "close"), listed, period)
 
 
 def weekly_series_join(spark: SparkSession, data_dir: str) -> DataFrame:

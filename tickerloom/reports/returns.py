@@ -90,7 +90,7 @@ def restatements(market: Market, cutoff: str) -> DataFrame:
         version = F.struct(*feed.version, finite(F.col(field)).alias("value"))
         known = F.col("fetched_at") < time_literal(cutoff)
         return (
-            market.versions(feed)
+            market.downloads(feed)
             .groupBy(*TICKER_DAY)
             .agg(
                 F.max(known).alias(f"in_old_{feed.name}"),
@@ -108,7 +108,7 @@ def restatements(market: Market, cutoff: str) -> DataFrame:
     day, old, new, last_old = F.col("date"), F.col("old"), F.col("new"), F.col("old_last_date")
     in_old = F.greatest("in_old_bars", "in_old_actions")
     days = then_and_now(BARS, "close").join(then_and_now(ACTIONS, "dividends"), TICKER_DAY, "full")
-    compared = days.withColumns(
+    compared = market.listed(days).withColumns(
         {
             "old": adjusted("old"),
             "new": adjusted("new"),

@@ -36,7 +36,7 @@ def dataset_of(file_name: Column) -> Column:
 def export_csv(frame: DataFrame, path: str, per_dataset: bool = False) -> None:
     """Replace the CSV folder at ``path`` with ``frame``, which may itself be read from there."""
     writer = frame.write
-    if per_dataset:
+    if per_dataset and not frame.isEmpty():
         named = frame.withColumn(DATASET_FILE, dataset_file_name(F.col("dataset")))
         writer = named.hint("rebalance", DATASET_FILE).write.partitionBy(DATASET_FILE)
     publish(frame.sparkSession, path, writer.options(**_DIALECT).csv)

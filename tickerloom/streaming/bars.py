@@ -6,17 +6,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom import schemas
-from tickerloom.functions.columns import count_where
 from tickerloom.functions.numbers import growth
 from tickerloom.operators.features import LONG_VOLUME_ROWS, SHORT_VOLUME_ROWS
-from tickerloom.operators.feeds import (
-    BARS,
-    DEFAULT_START,
-    TICKER_DAY,
-    current_rows,
-    dated_rows,
-    with_local_day,
-)
+from tickerloom.operators.feeds import BARS, DEFAULT_START, TICKER_DAY, current_rows, dated_rows
 from tickerloom.operators.universe import listed_only
 from tickerloom.operators.versions import latest_version
 from tickerloom.schemas import DATE, DOUBLE, LONG, TEXT, TIME
@@ -44,10 +36,6 @@ _MOMENTUM = schemas.layout(
     vrat=DOUBLE,
     recent=T.ArrayType(_RECENT_BAR),
 )
-_ARRIVAL = schemas.layout(fetch_day=DATE, bar_id=LONG, ticker=TEXT, date=DATE)
-_ARRIVALS_PER_DAY = schemas.layout(
-    fetch_day=DATE, n_rows=LONG, n_tickers=LONG, n_bad_date=LONG, n_late=LONG, newest_day=DATE
-)
 
 
 def _batch_bars(batch: DataFrame, universe: DataFrame, start: str) -> DataFrame:
@@ -118,47 +106,3 @@ def latest_momentum(bars: DataFrame) -> DataFrame:
     }
     vrat = F.try_divide(mean_volume(SHORT_VOLUME_ROWS), mean_volume(LONG_VOLUME_ROWS))
     return tails.withColumns({"date": last["date"], "close": last["close"], **changes, "vrat": vrat})
-
-
-class FeedArrivals:
-    """A log of the bars that were ``seen``, and the figures ``per_day`` of download."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.seen = StoredTable(spark, f"{path}/seen", _ARRIVAL)
-        self.per_day = StoredTable(spark, f"{path}/per_day", _ARRIVALS_PER_DAY, key=["fetch_day"])
-
-
-def stream_arrivals(feed: DataFrame, target: FeedArrivals, options: StreamOptions) -> StreamingQuery:
-    """Keep the figures of each fetch day current, counting every bar once.
-
-    Copies of a bar share its fetch day, so a batch only recounts the days within its own span,
-    and the log's files of other days are skipped by their statistics.
-    """
-    fetch_day = F.col("fetched_at").cast("date")
-
-    def recount(batch: DataFrame, load_id: str) -> None:
-        target.seen.append(with_local_day(batch).withColumn("fetch_day", fetch_day), load_id)
-        first, last = batch.agg(F.min(fetch_day), F.max(fetch_day)).first()
-        touched = target.seen.read().where(F.col("fetch_day").between(first, last))
-        target.per_day.merge(arrivals_per_day(touched), load_id)
-
-    return start_batches(feed, options, recount)
-
-
-def arrivals_per_day(seen: DataFrame) -> DataFrame:
-    """Rows, tickers, unreadable dates and bars more than a day old, per fetch day."""
-    per_ticker = (
-        seen.distinct()
-        .groupBy("fetch_day", "ticker")
-        .agg(
-            F.count("*").alias("n_rows"),
-            count_where(F.isnull("date")).alias("n_bad_date"),
-            count_where(F.datediff("fetch_day", "date") > 1).alias("n_late"),
-            F.max("date").alias("newest_day"),
-        )
-    )
-    return per_ticker.groupBy("fetch_day").agg(
-        F.count("*").alias("n_tickers"),
-        *(F.sum(name).alias(name) for name in ("n_rows", "n_bad_date", "n_late")),
-        F.max("newest_day").alias("newest_day"),
-    )
