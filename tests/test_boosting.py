@@ -52,7 +52,7 @@ def test_boosting_equals_brute_force(seed, n_rows, params):
     labels = random.normal(size=n_rows)
     expected = brute_force.boost(rows[:n_rows], labels, params)
     _, predictions = fitted(rows, labels, params)
-    assert predictions == pytest.approx(brute_force.predict(labels.mean(), expected, rows), abs=1e-9)
+    assert np.abs(predictions - brute_force.predict(labels.mean(), expected, rows)).max() < 1e-9
 
 
 @pytest.mark.parametrize("max_bins", [None, 32])

@@ -26,7 +26,8 @@ def test_the_forward_volume_ratio_repeats_on_the_last_rows(spark):
 
 def test_the_trailing_volume_ratio_ends_at_the_row(spark):
     features = feature_matrix(panel(spark, range(1, 31), [5] * 30), 2, "trailing")
-    assert columns_by_date(features)["vrat"] == pytest.approx([21.5 / 14.5, 22.5 / 15.5, 23.5 / 16.5])
+    expected = [21.5 / 14.5, 22.5 / 15.5, 23.5 / 16.5]
+    assert columns_by_date(features)["vrat"] == pytest.approx(expected)
 
 
 def test_dividing_by_a_zero_price_takes_the_previous_feature(spark):

@@ -20,7 +20,7 @@ def plan_of(result):
 def lopsided(large_spark):
     """Key 0 holds three quarters of the rows."""
     key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id") % 7)
-    return large_spark.range(2_000).select(key.alias("key"), "id", (F.col("id") * 7 % 31).alias("x"))
+    return large_spark.range(2_000).select(key.alias("key"), "id", F.expr("id * 7 % 31 AS x"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full"])

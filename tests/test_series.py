@@ -98,7 +98,8 @@ def test_a_weekly_figure_reaches_exactly_the_next_week(spark, per_ticker):
     figures = frame(spark, "date date, value int", [(day(0), 1), (day(6), 2), (day(30), 3)])
     if per_ticker:
         figures = figures.withColumn("ticker", F.lit("A"))
-    matched = [(day(6), None), (day(7), 1), (day(7), 2), (day(13), 1), (day(13), 2), (day(14), None)]
+    next_week = [(day(number), value) for number in (7, 13) for value in (1, 2)]
+    matched = [(day(6), None), *next_week, (day(14), None)]
     assert rows_of(consolidate(days, figures, "week", "left"), "date", "value") == matched
     assert rows_of(consolidate(days, figures, "week"), "date", "value") == [(None, 3), *matched]
 

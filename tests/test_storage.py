@@ -74,7 +74,8 @@ def test_a_table_refuses_another_layout(spark, tmp_path):
 
 
 def test_any_text_survives_the_universe_file_and_a_failed_update(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#é,商", "x" * 20_000]
+    texts = [None, "", " ", " a ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#é,商"]
+    texts.append("x" * 20_000)
     universe = table(spark, "universe", [(at, "d", t, t, t, t, t) for at, t in enumerate(texts)])
     path = str(tmp_path / "universe")
     csv_files.export_csv(universe, path)
@@ -137,7 +138,8 @@ def test_a_large_wide_file_continues_in_parts_and_reads_back_exactly(spark, tmp_
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with scratch.scratch_scope(spark):
-        file = Path(scratch.materialize(pairs(spark, a=1), "x").inputFiles()[0].removeprefix("file:"))
+        written = scratch.materialize(pairs(spark, a=1), "pairs")
+        file = Path(written.inputFiles()[0].removeprefix("file:"))
         assert file.exists() and shared in file.parents
     assert not file.exists() and shared.exists()
 

@@ -73,7 +73,7 @@ _SETTINGS = {
     "--grid": {"type": json.loads, "help": 'candidates, such as {"max_depth": [1, 2]}'},
     "--seed": _setting(DEFAULT_SETTINGS.seed, "seed of all sampling"),
 }
-_REQUESTS = {"--requests": _required("load requests"), "--files": _required("table of landed files")}
+_REQUESTS = {"--requests": _required("load requests"), "--files": _required("landed files")}
 _STREAM = {
     "--checkpoint": _required("folder for the stream's progress"),
     "--interval": {"help": "keep running, such as '5 minutes'; else stop when up to date"},
@@ -131,7 +131,7 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     history.run_history(_market(spark, args), args.output, args.window)
 
 
-@_command("merge-history", _MARKET, _WINDOW, _TABLE, {"--merge-id": _required("name of this merge")})
+@_command("merge-history", _MARKET, _WINDOW, _TABLE, {"--merge-id": _required("name of the merge")})
 def _merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge new downloads into a stored history."""
     table = history.maintained_history(spark, args.table)
@@ -181,7 +181,9 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     export_parquet(scores, args.output)
 
 
-@_command("backtest", _MARKET, _SETTINGS, _TABLE, _OUTPUT, {"--cutoffs": _required("days", nargs="+")})
+@_command(
+    "backtest", _MARKET, _SETTINGS, _TABLE, _OUTPUT, {"--cutoffs": _required("days", nargs="+")}
+)
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Forecast as of past days and compare with what followed."""
     table = StoredTable(spark, args.table, forecast.BACKTEST_PREDICTIONS)
@@ -201,9 +203,11 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
 )
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the daily chain."""
-    feeds = read_input(spark, args.bars, "feed_bars"), read_input(spark, args.actions, "feed_actions")
+    bars = read_input(spark, args.bars, "feed_bars")
+    actions = read_input(spark, args.actions, "feed_actions")
     workspace = daily.Workspace(spark, args.workspace)
-    daily.DailyRun(workspace, args.run_id, *feeds, _settings(args), args.start).run(args.until)
+    chain = daily.DailyRun(workspace, args.run_id, bars, actions, _settings(args), args.start)
+    chain.run(args.until)
 
 
 @_command("set-universe", _UNIVERSE, {"--workspace": _required("folder of the daily chain")})
@@ -258,7 +262,7 @@ def _stream_requests(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@_command("stream-files", {"--landing": _required("folder in which CSV files land")}, _TABLES, _STREAM)
+@_command("stream-files", {"--landing": _required("folder of arriving files")}, _TABLES, _STREAM)
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Append each CSV file that lands in a folder exactly once."""
     files = read_landed_files(spark.readStream, args.landing)

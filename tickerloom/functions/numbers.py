@@ -1,4 +1,4 @@
-"""Null-safe arithmetic and strict parsing of numbers. A missing value is always null, never NaN."""
+"""Null-safe arithmetic and strict parsing of numbers. A missing value is null, never NaN."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

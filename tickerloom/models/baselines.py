@@ -64,7 +64,8 @@ def best_single_splits(examples: DataFrame) -> DataFrame:
     """
     keys, stump = series_keys(examples), TreeParams()
     residual = F.col("scaled") - F.avg("scaled").over(whole_series(examples))
-    values = feature_values(training_rows(examples).withColumn("residual", residual), *keys, "residual")
+    rows = training_rows(examples).withColumn("residual", residual)
+    values = feature_values(rows, *keys, "residual")
 
     ascending = Window.partitionBy(*keys, "feature_no").orderBy("value")
     thresholds = values.withColumns(
@@ -80,6 +81,7 @@ def best_single_splits(examples: DataFrame) -> DataFrame:
     whole = F.col("total"), F.col("n_rows")
     left = F.col("left_sum"), F.col("n_left")
     right = whole[0] - left[0], whole[1] - left[1]
+    gain = stump.score(*left) + stump.score(*right) - stump.score(*whole)
     split = F.struct(
         ((F.col("value") + F.col("next_value")) / 2).alias("threshold"),
         "gain",
@@ -88,7 +90,7 @@ def best_single_splits(examples: DataFrame) -> DataFrame:
         stump.leaf_value(*right).alias("right_value"),
     )
     return (
-        thresholds.withColumn("gain", stump.score(*left) + stump.score(*right) - stump.score(*whole))
+        thresholds.withColumn("gain", gain)
         .withColumn("best_gain", F.max("gain").over(throughout(ascending)))
         .where(F.col("gain") >= F.col("best_gain") - TIE)
         .groupBy(*keys, "feature_no")

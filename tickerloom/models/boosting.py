@@ -138,7 +138,11 @@ class Sample:
     """The rows and features that a tree, or one node of it, may learn from."""
 
     def __init__(
-        self, binned: BinnedFeatures, rows: np.ndarray, skipped: Sequence[int], min_child_weight: int
+        self,
+        binned: BinnedFeatures,
+        rows: np.ndarray,
+        skipped: Sequence[int],
+        min_child_weight: int,
     ):
         self.binned, self.rows = binned, rows
         self._limits = skipped, min_child_weight

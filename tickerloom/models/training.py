@@ -44,7 +44,9 @@ MODEL = schemas.layout(
 )
 
 
-def build_examples(panel: DataFrame, settings: ForecastSettings, keep_last: bool = False) -> DataFrame:
+def build_examples(
+    panel: DataFrame, settings: ForecastSettings, keep_last: bool = False
+) -> DataFrame:
     """The feature rows of ``panel`` with their label, role, fold and their series' ``status``.
 
     With ``keep_last``, a series without any feature row is represented by its last panel row.

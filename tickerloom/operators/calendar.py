@@ -16,7 +16,9 @@ def on_calendar(day: Column) -> Column:
     return day > day_literal(SERIAL_EPOCH)
 
 
-def dates_by_membership(ticker_days: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def dates_by_membership(
+    ticker_days: DataFrame, join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The distinct dates, per dataset if there is one, of ``join(ticker_days)``.
 
     ``join`` matches rows to listings by ticker. It is given each ticker's days packed 64 to a

@@ -49,7 +49,8 @@ def dated_rows(raw: DataFrame, start: str | None = None) -> DataFrame:
 def current_rows(dated: DataFrame, feed: Feed) -> DataFrame:
     """The winning version of each ticker and day, with NaN and infinities as null."""
     values = [name if name == "volume" else finite(F.col(name)).alias(name) for name in feed.fields]
-    return latest_version(dated, TICKER_DAY, feed.version).select(*TICKER_DAY, *values, *feed.version)
+    winners = latest_version(dated, TICKER_DAY, feed.version)
+    return winners.select(*TICKER_DAY, *values, *feed.version)
 
 
 def current_volatilities(option_vols: DataFrame) -> DataFrame:

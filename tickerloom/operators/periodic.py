@@ -61,7 +61,7 @@ def period_figures(series: DataFrame) -> DataFrame:
     """
     frequency = F.col("frequency")
     applies = F.coalesce(
-        *(F.when(frequency == period, next_period_start(F.col("date"), period)) for period in PERIODS)
+        *(F.when(frequency == name, next_period_start(F.col("date"), name)) for name in PERIODS)
     )
     keys = [name for name in ("ticker", "frequency") if name in series.columns] + ["applies"]
     usable = series.where(frequency.isin(*PERIODS) & F.isnotnull("date"))

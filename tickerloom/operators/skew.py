@@ -36,7 +36,8 @@ def hot_keys(
     """The keys whose ``n_rows`` are too many for one task, or ``None`` if there are none."""
     spark = sizes.sparkSession
     partitions = spark._jsparkSession.sessionState().conf().numShufflePartitions()
-    salts = F.least(F.ceil(F.col("n_rows") / rows_per_task), F.lit(_SALTS_PER_PARTITION * partitions))
+    most_salts = _SALTS_PER_PARTITION * partitions
+    salts = F.least(F.ceil(F.col("n_rows") / rows_per_task), F.lit(most_salts))
     largest = (
         sizes.where(F.col("n_rows") > rows_per_task)
         .orderBy(F.desc("n_rows"))

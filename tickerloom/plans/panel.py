@@ -66,7 +66,7 @@ def _extend(stored: DataFrame, dates: DataFrame) -> DataFrame:
     """The stored tickers' rows for the ``dates`` that are not ``known`` yet."""
     day, known_day = F.col("date"), F.when(F.col("known"), F.col("date"))
     before = with_running(
-        dates.withColumn("calendar", F.lit(0)), ["calendar"], ["date"], running_max("before", known_day)
+        dates.withColumn("all", F.lit(0)), ["all"], ["date"], running_max("before", known_day)
     )
     # A day before the stored calendar takes the tickers of its first day, without their values.
     source = F.coalesce("before", dates.agg(F.min(known_day)).scalar())

@@ -49,7 +49,8 @@ def horizon_label_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers can be forecast, and why the others cannot."""
     market = Market.from_folder(spark, data_dir)
-    return training_data.readiness(build_examples(market.panel(), DEFAULT_SETTINGS), market.universe)
+    examples = build_examples(market.panel(), DEFAULT_SETTINGS)
+    return training_data.readiness(examples, market.universe)
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:

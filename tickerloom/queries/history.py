@@ -21,7 +21,8 @@ def adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the adjusted history, with the highest price of the next 250 bars, as CSV."""
-    return history.run_history(Market.from_folder(spark, data_dir), scratch_folder(spark, "history"))
+    market = Market.from_folder(spark, data_dir)
+    return history.run_history(market, scratch_folder(spark, "history"))
 
 
 def history_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

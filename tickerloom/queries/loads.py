@@ -52,7 +52,8 @@ def csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, how the closes of the landed files agree with those of the market feed."""
     staged = csv_lines.StagedFiles.stage(read_table(spark, data_dir, "csv_files"), VENDOR_PRICES)
-    return reconcile_closes(latest_lines(staged.good_lines()), Market.from_folder(spark, data_dir).bars())
+    bars = Market.from_folder(spark, data_dir).bars()
+    return reconcile_closes(latest_lines(staged.good_lines()), bars)
 
 
 def load_request_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tickerloom.operators.feeds import TICKER_DAY, current_volatilities
 from tickerloom.operators.universe import listed_only
 from tickerloom.plans import panel
 from tickerloom.reports import panel_quality
+from tickerloom.schemas import ACTION_FIELDS
 from tickerloom.sources import wide_files
 from tickerloom.sources.inputs import read_table
 from tickerloom.sources.scratch import scratch_folder
@@ -94,8 +95,8 @@ def option_vols_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Option volatilities beside prices and actions, keeping every day of every source."""
     market = Market.from_folder(spark, data_dir)
     volatilities = current_volatilities(read_table(spark, data_dir, "option_vols"))
-    prices = market.history().select(*TICKER_DAY, "dividends", "splits", "close", "adj_close", "volume")
-    return periodic.consolidate(prices, listed_only(volatilities, market.universe))
+    history = market.history().select(*TICKER_DAY, *ACTION_FIELDS, "close", "adj_close", "volume")
+    return periodic.consolidate(history, listed_only(volatilities, market.universe))
 
 
 def mixed_frequency_panel(spark: SparkSession, data_dir: str) -> DataFrame:

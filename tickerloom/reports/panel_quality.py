@@ -85,7 +85,12 @@ def fill_runs(market: Market) -> DataFrame:
     )
     open_ended = F.col("end_date") == calendar.agg(F.max("date")).scalar()
     return runs.select(
-        "ticker", "start_date", "end_date", "n_rows", open_ended.alias("open_ended"), "repeated_dividends"
+        "ticker",
+        "start_date",
+        "end_date",
+        "n_rows",
+        open_ended.alias("open_ended"),
+        "repeated_dividends",
     )
 
 

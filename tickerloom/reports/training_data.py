@@ -18,7 +18,8 @@ def readiness(examples: DataFrame, universe: DataFrame) -> DataFrame:
     )
     without_data = {"n_features": 0, "n_train": 0, "n_folds": 0, "status": "no_data"}
     tickers = universe.select("ticker").dropna().distinct()
-    return tickers.join(sizes, "ticker", "left").fillna(without_data).select("ticker", *without_data)
+    filled = tickers.join(sizes, "ticker", "left").fillna(without_data)
+    return filled.select("ticker", *without_data)
 
 
 def screen_features(examples: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def cut_points(features: DataFrame, bins: int) -> DataFrame:
     """Estimates of the values that cut each feature into equally filled bins, over all tickers."""
     quantiles = F.expr(f"array({', '.join(f'{cut / bins}D' for cut in range(1, bins))})")
     sketches = [
-        F.percentile_approx(F.col(name).cast("double"), quantiles, _CUT_ACCURACY) for name in FEATURES
+        F.percentile_approx(F.col(name).cast("double"), quantiles, _CUT_ACCURACY)
+        for name in FEATURES
     ]
     return (
         features.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("per_feature"))

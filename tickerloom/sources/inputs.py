@@ -33,7 +33,7 @@ def stream_table(
 
     With ``batch_bytes``, a backlog is worked off in batches of about that size.
     """
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schemas.INPUT_TABLES[table]).options(recursiveFileLookup=True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(inbox)

@@ -29,7 +29,9 @@ class FeedArrivals:
         self.per_day = StoredTable(spark, f"{path}/per_day", _PER_DAY, key=["fetch_day"])
 
 
-def stream_arrivals(feed: DataFrame, target: FeedArrivals, options: StreamOptions) -> StreamingQuery:
+def stream_arrivals(
+    feed: DataFrame, target: FeedArrivals, options: StreamOptions
+) -> StreamingQuery:
     """Keep the figures of each fetch day current, counting every bar exactly once.
 
     Copies of a bar share its fetch day, so a batch only recounts the days within its own span,

@@ -97,12 +97,12 @@ def latest_momentum(bars: DataFrame) -> DataFrame:
     )
 
     def mean_volume(size: int) -> Column:
-        total = F.aggregate(F.slice("recent", 1, size), F.lit(0.0), lambda sum_, bar: sum_ + bar["volume"])
+        total = F.aggregate(F.slice("recent.volume", 1, size), F.lit(0.0), lambda a, b: a + b)
         return F.when(F.size("recent") >= size, total / size)
 
     last = F.get("recent", 0)
     changes = {
-        f"change{lag}": growth(last["close"], F.get("recent", lag)["close"]) for lag in MOMENTUM_LAGS
+        f"change{lag}": growth(last["close"], F.get("recent.close", lag)) for lag in MOMENTUM_LAGS
     }
     vrat = F.try_divide(mean_volume(SHORT_VOLUME_ROWS), mean_volume(LONG_VOLUME_ROWS))
-    return tails.withColumns({"date": last["date"], "close": last["close"], **changes, "vrat": vrat})
+    return tails.withColumns({"date": last["date"], "close": last["close"], "vrat": vrat} | changes)
