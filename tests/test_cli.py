@@ -5,9 +5,9 @@ import shlex
 
 import pytest
 
-from tests.building import rows_of, small_market, write_data_folder
+from tests.building import day, rows_of, small_market, write_data_folder
 from tickerloom import cli, schemas
-from tickerloom.sources.csv_files import read_universe_csv
+from tickerloom.sources.csv_files import read_history_csv, read_universe_csv
 from tickerloom.sources.warehouse import StoredTable
 
 
@@ -51,6 +51,23 @@ def test_a_stream_works_off_its_inbox_and_stops(run, spark, tmp_path):
     assert StoredTable.open(spark, str(tmp_path / "bars")).count() == len(small_market().bars)
 
 
+def test_files_per_ticker_are_stacked_into_feeds(run, spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    header = "Date,Open,High,Low,Close,Adj Close,Volume,Dividends,Stock Splits\n"
+    for ticker, volume in [("^A.b+c", "1200.0"), ("B", "7")]:
+        text = f"{header}2024-01-02 00:00:00+09:00,1,1,1,10,99,{volume},1.0,0.0\n"
+        (tmp_path / "files" / f"{ticker}.csv").write_text(text)
+    (tmp_path / "list.csv").write_text("ticker\nB\n^A.b+c\n")
+    run("import-files --files @files --data @data")
+    feeds = "--bars @data/feed_bars.parquet --actions @data/feed_actions.parquet"
+    run(f"history {feeds} --universe @list.csv --output @history")
+    history = read_history_csv(spark, str(tmp_path / "history"))
+    assert rows_of(history, "ticker", "date", "adj_close", "volume") == [
+        ("B", day(1), 9, 7),
+        ("^A.b+c", day(1), 9, 1200),
+    ]
+
+
 def test_an_unknown_label_kind_is_rejected(run):
     with pytest.raises(SystemExit):
         run("forecast --panel @panel --universe @universe.csv --output @out --label-kind mean")

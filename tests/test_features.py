@@ -64,9 +64,10 @@ def test_point_labels_leave_one_row_unused(spark):
 )
 def test_folds_need_a_row_to_fit_on(spark, gap, expected):
     lengths = [1499, 1500, 1501, 2125, 2250, 2251]
-    days = [(str(length), day(number)) for length in lengths for number in range(length)]
+    days = [(str(n), day(number), number, n) for n in lengths for number in range(n)]
+    rows = frame(spark, "ticker string, date date, position bigint, n bigint", days)
     folds = WalkForward(gap=gap)
-    examples = with_folds(frame(spark, "ticker string, date date", days), F.lit(True), folds)
+    examples = with_folds(rows, F.col("n"), folds)
     assert rows_of(fold_ranges(examples, folds)) == [
         (ticker, fold, n, day(0), day(n - 1), day(n + gap), day(n + gap + 749))
         for ticker, sizes in expected.items()

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, to_frame
 from tickerloom.models import pooled
 from tickerloom.models.boosting import TreeParams
 from tickerloom.models.training import build_examples
+from tickerloom.operators.folds import WalkForward
 from tickerloom.plans import forecast
 from tickerloom.plans.daily import STAGES, DailyRun, Workspace
 from tickerloom.plans.panel import run_panel
@@ -55,6 +56,23 @@ def test_a_forecast_depends_on_the_seed_but_not_on_row_order(market, panel, targ
     assert rows_of(reseeded, "mae") != rows_of(targets, "mae")
 
 
+def test_an_estimator_of_the_mean_gives_the_average_return_forecast(market, panel):
+    class Mean:
+        def __init__(self, **_):
+            self.level = None
+
+        def fit(self, _, labels):
+            self.level = labels.mean()
+
+        def predict(self, rows):
+            return [self.level] * len(rows)
+
+    settings = replace(SMALL_SETTINGS, estimator=Mean, folds=WalkForward(size=20, gap=5))
+    estimated = forecast.forecast(panel, market.universe, settings)
+    averaged = forecast.forecast(panel, market.universe, settings, forecast.mean_returns)
+    assert_same_rows(estimated.toArrow(), averaged.toArrow())
+
+
 def test_a_rerun_replaces_the_results_of_the_file_it_read(spark, panel, targets, tmp_path):
     path = tmp_path / "list.csv"
     path.write_text('ticker,type,mae,own.note\r\nSPY,etf,7,"a,b"\r\nCOIN_1,crypto,,\r\n')

@@ -1,11 +1,17 @@
 """Merging into stored histories and panels gives what a rebuild would."""
 
 from datetime import datetime
+from itertools import product
+from random import Random
+
+from pyspark.sql import functions as F
 
 from tests.building import Feeds, day, rows_of, small_market
 from tests.comparing import assert_same_rows
+from tickerloom.functions.dates import time_literal
 from tickerloom.plans.history import history_with_changes, maintained_history, merge_history
 from tickerloom.plans.panel import add_listings, panel_table
+from tickerloom.schemas import HISTORY
 
 
 def test_a_dividend_restates_the_past_and_merging_again_changes_nothing(spark, tmp_path):
@@ -37,3 +43,26 @@ def test_adding_listings_gives_the_whole_panel_and_is_idempotent(spark, tmp_path
     assert rows_of(added.where("ticker = 'NEW'").select("reason").distinct()) == [("new_date",)]
     assert add_listings(market, table).isEmpty()
     assert_same_rows(table.read().toArrow(), market.panel().toArrow(), tolerance=0)
+
+
+def test_any_sequence_of_late_rows_and_corrections_merges_to_the_rebuilt_history(spark, tmp_path):
+    random, feeds = Random(7), Feeds()
+    nights = [datetime(2024, 3, number) for number in range(1, 6)]
+    for ticker in map(str, range(400)):
+        feeds.listing(ticker)
+        for number in random.sample(range(12), 8):
+            feeds.bar(ticker, day(number), random.uniform(5, 9), fetched_at=nights[0])
+        for night, _ in product(nights, range(2)):
+            when, chance = day(random.randrange(6, 14)), random.random()
+            if night == nights[0]:
+                feeds.action(ticker, when, 1.0, fetched_at=night)
+            elif chance < 0.3:
+                feeds.action(ticker, when, random.choice([0.0, 0.0, None, 2.0]), fetched_at=night)
+            elif chance < 0.6:
+                feeds.bar(ticker, when, random.choice([4.0, 12.0, None]), fetched_at=night)
+    market, table = feeds.market(spark), maintained_history(spark, str(tmp_path))
+    for night in nights:
+        downloads = market.where(F.col("fetched_at") == time_literal(str(night)))
+        merge_history(downloads, table, f"night{night.day}", window=3)
+    merged = table.read().select(*HISTORY.names)
+    assert_same_rows(merged.toArrow(), market.history(window=3).toArrow(), tolerance=0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import Feeds, day, frame, rows_of, small_market, table
 from tests.comparing import assert_same_rows
 from tickerloom import schemas
+from tickerloom.operators.wide import to_long, to_wide
 from tickerloom.sources import csv_files, exports, scratch, warehouse, wide_files
 from tickerloom.sources.filesystem import OwnFolder
 from tickerloom.sources.warehouse import StoredTable
@@ -135,6 +136,15 @@ def test_a_large_wide_file_continues_in_parts_and_reads_back_exactly(spark, tmp_
     assert_same_rows(actual.toArrow(), expected.toArrow(), tolerance=0)
 
 
+def test_chosen_tickers_pivot_to_columns_and_back(spark):
+    panel, tickers = small_market().market(spark).panel(), ["COIN_1", "AAA.X", "COIN_1"]
+    wide = to_wide(panel, tickers)
+    assert wide.columns[:2] == ["date", "Dividends_COIN_1"]
+    assert wide.columns[16:] == ["Volume_AAA.X", "date_num"]
+    expected = panel.where(F.col("ticker").isin(tickers))
+    assert_same_rows(to_long(wide).toArrow(), expected.toArrow(), tolerance=0)
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with scratch.scratch_scope(spark):

@@ -25,7 +25,8 @@ from tickerloom.reports.feed_quality import rejected_rows
 from tickerloom.session import build_session
 from tickerloom.sources.csv_files import read_landed_files
 from tickerloom.sources.exports import export_parquet
-from tickerloom.sources.inputs import read_input, read_panel, stream_table
+from tickerloom.sources.inputs import read_input, read_panel, stream_table, table_path
+from tickerloom.sources.ticker_files import read_ticker_files
 from tickerloom.sources.warehouse import CatalogTable, StoredTable
 from tickerloom.sources.wide_files import read_wide_csv
 from tickerloom.streaming import bars as bar_streams
@@ -49,6 +50,7 @@ def _switch(help_text: str) -> dict:
     return {"action": "store_true", "help": help_text}
 
 
+_DATA = {"--data": _required("folder of the input tables")}
 _OUTPUT = {"--output": _required("folder to replace")}
 _TABLE = {"--table": _required("folder of the stored table")}
 _TABLES = {"--tables": _required("folder of the job's stored tables")}
@@ -125,6 +127,13 @@ def _stream_options(args: Namespace) -> StreamOptions:
     return StreamOptions(args.checkpoint, args.interval)
 
 
+@_command("import-files", {"--files": _required("folder of <ticker>.csv"), **_DATA})
+def _import_files(spark: SparkSession, args: Namespace) -> None:
+    """Turn downloads with one CSV per ticker into the two feeds of a data folder."""
+    for table in ("feed_bars", "feed_actions"):
+        export_parquet(read_ticker_files(spark, args.files, table), table_path(args.data, table))
+
+
 @_command("history", _MARKET, _WINDOW, _OUTPUT)
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Export the dividend-adjusted history as CSV."""
@@ -328,7 +337,7 @@ def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
     "query",
     {
         "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
-        "--data": _required("folder of the input tables"),
+        **_DATA,
         "--output": {"help": "Parquet folder to replace; else the first rows are shown"},
     },
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 SERIAL_EPOCH = "1899-12-30"
 PERIODS = ("week", "month", "quarter")
 
-_ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 
 
 def day_literal(day: str) -> Column:
@@ -22,7 +22,7 @@ def time_literal(time: str) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date if ``text`` is exactly a real day written ``YYYY-MM-DD``, else null."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.regexp_extract(text, rf"{_ISO_DAY}\z", 0).try_cast("date")
 
 
 def local_day(market_time: Column) -> Column:
@@ -30,7 +30,7 @@ def local_day(market_time: Column) -> Column:
 
     The day is cut from the text, because parsing the offset would move it into another zone.
     """
-    return parse_day(F.substring(market_time, 1, 10))
+    return F.regexp_extract(market_time, _ISO_DAY, 0).try_cast("date")
 
 
 def day_number(day: Column) -> Column:

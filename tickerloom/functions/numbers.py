@@ -43,3 +43,8 @@ def parse_decimal(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer written without a point or padding; null for any other text."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+
+
+def parse_whole(text: Column) -> Column:
+    """Like :func:`parse_integer`, but also reads ``1200.0``, as spreadsheets write volumes."""
+    return F.coalesce(parse_integer(text), parse_decimal(text).try_cast("bigint"))

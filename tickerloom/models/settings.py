@@ -1,6 +1,8 @@
 """Everything that a forecast can be told."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from tickerloom.models.grid import DEFAULT_GRID, Grid
 from tickerloom.operators.adjust import DEFAULT_WINDOW
@@ -28,6 +30,9 @@ class ForecastSettings:
         grid: The parameter candidates.
         max_bins: How finely features are cut; ``None`` tries every threshold.
         seed: Fixes all sampling, whatever the row order and partitioning.
+        estimator: Replaces the built-in trees, for example by ``xgboost.XGBRegressor``. It is
+            called with a candidate's eight parameters and returns an object with ``fit`` and
+            ``predict``. Such models forecast and validate, but cannot be stored.
     """
 
     window: int = DEFAULT_WINDOW
@@ -39,6 +44,7 @@ class ForecastSettings:
     grid: Grid = DEFAULT_GRID
     max_bins: int | None = 256
     seed: int = 0
+    estimator: Callable[..., Any] | None = None
 
     def __post_init__(self) -> None:
         if self.window < 2:

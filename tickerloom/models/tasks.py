@@ -2,10 +2,10 @@
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, replace
 from itertools import tee, zip_longest
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ class Recipe(NamedTuple):
     gap: int
     max_bins: int | None
     seed: int
+    estimator: Callable[..., Any] | None
 
 
 class Series:
@@ -60,8 +61,11 @@ class Series:
         if not self.validation:
             return self._predicted(0, [None] * len(self.rows), None, None)
         (winner, mae, _), n_fit = self._tune(), len(self.labels)
-        _, predictions, _ = self._fit(winner)
-        return self._predicted(n_fit, predictions[n_fit:], winner, mae)
+        if self.recipe.estimator:
+            predictions = self._estimate(self.recipe.grid[winner], self.labels, slice(n_fit, None))
+        else:
+            predictions = self._fit(winner)[1][n_fit:]
+        return self._predicted(n_fit, predictions, winner, mae)
 
     def tuned_model(self) -> Columns:
         """The winner, refitted on all training rows."""
@@ -90,8 +94,10 @@ class Series:
         labels = self.labels[: held_out.start - self.recipe.gap]
         lo, span = (labels.min(), np.ptp(labels) or 1.0) if scale else (0.0, 1.0)
         target, features = (labels - lo) / span, self.features[:, : held_out.stop]
-        binned = BinnedFeatures(features[:, : len(labels)], self.recipe.max_bins)
+        if self.recipe.estimator:
+            return lo + span * np.array([self._estimate(each, target, held_out) for each in grid])
 
+        binned = BinnedFeatures(features[:, : len(labels)], self.recipe.max_bins)
         predictions = np.full((len(grid), held_out.stop - held_out.start), labels.mean())
         for fits in _shared_fits(grid):
             samples = tee(draw_samples(binned, fits[0].params, self._random(fold + 1)), len(fits))
@@ -121,6 +127,12 @@ class Series:
             rmse.append((np.square(labels - predictions[: len(labels)]).sum() / len(labels)) ** 0.5)
         return trees, predictions, rmse
 
+    def _estimate(self, params: TreeParams, labels: np.ndarray, wanted: slice) -> np.ndarray:
+        """The ``wanted`` rows' predictions by the caller's estimator, fitted on the first rows."""
+        model = self.recipe.estimator(**asdict(params))
+        model.fit(self.features[:, : len(labels)].T, labels)
+        return np.asarray(model.predict(self.features[:, wanted].T), float)
+
     def _predicted(
         self, start: int, predictions: Sequence, candidate_id: int | None, mae: float | None
     ) -> Columns:

@@ -53,8 +53,8 @@ def build_examples(
     """
     features = feature_matrix(panel, settings.window, settings.volume_direction, keep_last)
     rows = with_roles(with_labels(features, settings.window, settings.label_kind), settings.window)
-    folded = with_folds(rows, F.col("role") == "train", settings.folds)
-    return folded.withColumn("status", training_status())
+    n_train = F.when(F.col("lo") < F.col("hi"), F.col("n_labels")).otherwise(0)
+    return with_folds(rows, n_train, settings.folds).withColumn("status", training_status())
 
 
 def cross_validate(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -69,10 +69,10 @@ def leak_free_scores(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
     fitted on, and each fold scales the labels by its own fitting rows.
     """
     reach = settings.window - 1 if settings.label_kind == "max" else settings.window
-    honest = replace(settings, folds=replace(settings.folds, gap=reach))
-    features = feature_matrix(panel, settings.window, "trailing")
-    labelled = with_labels(features, settings.window, settings.label_kind)
-    rows = training_rows(with_folds(labelled, F.isnotnull("label"), honest.folds))
+    gapped = replace(settings.folds, gap=reach)
+    honest = replace(settings, folds=gapped, volume_direction="trailing")
+    # A series whose labels are all equal takes part too: nothing is scaled by their range here.
+    rows = training_rows(with_folds(build_examples(panel, honest), F.col("n_labels"), gapped))
     task = partial(Series.fold_scores, scale_per_fold=True)
     return _per_series(rows, honest, task, _FOLD_SCORE, target="label")
 
@@ -116,11 +116,19 @@ def _per_series(
 
     A kept column that the task does not return must be constant within a series.
     """
+    if settings.estimator and "trees" in results.names:
+        raise ValueError("only the built-in trees can be stored or inspected")
     keys = series_keys(rows)
     schema = schemas.joined(T.StructType([rows.schema[name] for name in (*keys, *kept)]), results)
     arrow_schema = to_arrow_schema(schema)
     recipe = Recipe(
-        FEATURES, target, settings.grid, settings.folds.gap, settings.max_bins, settings.seed
+        features=FEATURES,
+        target=target,
+        grid=settings.grid,
+        gap=settings.folds.gap,
+        max_bins=settings.max_bins,
+        seed=settings.seed,
+        estimator=settings.estimator,
     )
 
     def run(group: pa.Table) -> pa.Table:

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import count_where
 from tickerloom.operators.features import has_all_features
-from tickerloom.operators.series import by_date, series_keys, so_far, throughout
+from tickerloom.operators.series import series_keys
 
 MIN_FOLDS = 2
 
@@ -29,29 +28,23 @@ class WalkForward:
             raise ValueError(f"need size >= 1, max_folds >= {MIN_FOLDS} and gap >= 0: {self}")
 
 
-def with_folds(rows: DataFrame, trains: Column, folds: WalkForward) -> DataFrame:
-    """Place the rows for which ``trains`` is true in folds.
+def with_folds(rows: DataFrame, n_train: Column, folds: WalkForward) -> DataFrame:
+    """Place each series' ``n_train`` training rows in folds, by their ``position``.
 
-    Adds the series' ``n_train`` and ``n_folds``, and ``has_folds``: whether there are enough
-    folds and the first has a row to fit on. Training rows of such a series get ``position``,
-    counted from 0, and ``fold``: the fold that validates on them, or -1 before the first.
+    Adds ``n_train``, ``n_folds`` and ``has_folds``: whether there are enough folds and the first
+    has a row to fit on. Training rows of such a series get ``fold``: the fold that validates on
+    them, or -1 before the first.
     """
-    order = by_date(rows)
-    counted = rows.withColumns(
-        {
-            "n_train": count_where(trains).over(throughout(order)),
-            "position": F.when(trains, count_where(trains).over(so_far(order)) - 1),
-        }
-    )
-    n_folds = F.least(F.floor(F.col("n_train") / folds.size), F.lit(folds.max_folds))
-    lead_in = F.col("n_train") - n_folds * folds.size
+    n_folds = F.least(F.floor(n_train / folds.size), F.lit(folds.max_folds))
+    lead_in, position = n_train - n_folds * folds.size, F.col("position")
     has_folds = (n_folds >= MIN_FOLDS) & (lead_in > folds.gap)
-    fold = F.greatest(F.floor((F.col("position") - lead_in) / folds.size), F.lit(-1))
-    return counted.withColumns(
+    fold = F.when(position < lead_in, -1).otherwise(F.floor((position - lead_in) / folds.size))
+    return rows.withColumns(
         {
+            "n_train": n_train,
             "n_folds": n_folds.cast("int"),
             "has_folds": has_folds,
-            "fold": F.when(has_folds & trains, fold).cast("int"),
+            "fold": F.when(has_folds, fold).cast("int"),
         }
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import gain_on
-from tickerloom.operators.series import by_date, throughout, with_rolling_maxima
+from tickerloom.operators.series import by_date, so_far, throughout, with_rolling_maxima
 
 LABEL_KINDS = ("max", "point")
 
@@ -25,7 +25,8 @@ def with_roles(labelled: DataFrame, window: int) -> DataFrame:
     """Scale each series' labels from ``lo``..``hi`` to 0..1, and give every row a ``role``.
 
     The last ``window - 1`` rows, whose outcome is still unknown, are to ``score``. Earlier rows
-    ``train`` if they have a ``scaled`` label and are otherwise ``unused``.
+    ``train`` if they have a ``scaled`` label and are otherwise ``unused``. The same pass counts
+    the series' ``n_labels`` and gives each labelled row its ``position`` among them, from 0.
     """
     order = by_date(labelled)
     series = throughout(order)
@@ -33,6 +34,8 @@ def with_roles(labelled: DataFrame, window: int) -> DataFrame:
         {
             "lo": F.min("label").over(series),
             "hi": F.max("label").over(series),
+            "n_labels": F.count("label").over(series),
+            "position": F.when(F.isnotnull("label"), F.count("label").over(so_far(order)) - 1),
             "rows_after": F.count("*").over(series) - F.row_number().over(order),
         }
     )

@@ -33,7 +33,9 @@ def consolidate(
     if colliding:
         raise ValueError(f"both sources have the columns {sorted(colliding)}")
     if interval == "date":
-        return daily.join(other, [*keys, "date"], how)
+        if keys:
+            return daily.join(other, [*keys, "date"], how)
+        return join_spread(daily, other, ["date"], how)
 
     days = daily.withColumn("_period", period_start(F.col("date"), interval))
     observations = other.withColumn("_period", next_period_start(F.col("date"), interval))

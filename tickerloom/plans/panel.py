@@ -63,7 +63,10 @@ def add_listings(market: Market, table: StoredTable) -> DataFrame:
 
 
 def _extend(stored: DataFrame, dates: DataFrame) -> DataFrame:
-    """The stored tickers' rows for the ``dates`` that are not ``known`` yet."""
+    """The stored tickers' rows for the ``dates`` that are not ``known`` yet.
+
+    What is broadcast has one row per new date, so the stored panel is not shuffled.
+    """
     day, known_day = F.col("date"), F.when(F.col("known"), F.col("date"))
     before = with_running(
         dates.withColumn("all", F.lit(0)), ["all"], ["date"], running_max("before", known_day)

@@ -63,7 +63,7 @@ def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upside_over_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's realised upside beside the benchmark's on the same days, year by year."""
-    return returns.upside_against_benchmark(Market.from_folder(spark, data_dir).history())
+    return returns.upside_against_benchmark(Market.from_folder(spark, data_dir))
 
 
 def upside_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,9 @@ from tickerloom.market import Market
 from tickerloom.operators.adjust import dividend_factor
 from tickerloom.operators.feeds import ACTIONS, BARS, TICKER_DAY, Feed
 from tickerloom.operators.series import by_date, throughout, with_rolling_maxima
+from tickerloom.operators.sketches import estimate_quantiles
 from tickerloom.operators.universe import BENCHMARK
 
-# A quantile sketch of this size is off by at most a thousandth of the rows.
-_QUANTILE_ACCURACY = 1_000
-
 
 def realised_upside(history: DataFrame) -> DataFrame:
     """The best return that followed each positively priced bar, where it is known."""
@@ -24,15 +22,14 @@ def realised_upside(history: DataFrame) -> DataFrame:
     return known.select(*TICKER_DAY, growth(F.col("real"), F.col("adj_close")).alias("upside"))
 
 
-def upside_against_benchmark(history: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def upside_against_benchmark(market: Market, benchmark: str = BENCHMARK) -> DataFrame:
     """Per ticker and year: its mean upside and the benchmark's, on the days that both have."""
-    upsides = realised_upside(history)
     # One ticker has at most one row per day, which bounds the broadcast.
-    yardstick = upsides.where(F.col("ticker") == benchmark).select(
-        "date", F.col("upside").alias("benchmark")
-    )
+    alone = market.where(F.col("ticker") == benchmark).history()
+    yardstick = realised_upside(alone).select("date", F.col("upside").alias("benchmark"))
     return (
-        upsides.join(F.broadcast(yardstick), "date")
+        realised_upside(market.history())
+        .join(F.broadcast(yardstick), "date")
         .groupBy("ticker", F.year("date").alias("year_no"))
         .agg(
             F.count("*").alias("n_days"),
@@ -45,13 +42,9 @@ def upside_against_benchmark(history: DataFrame, benchmark: str = BENCHMARK) ->
 
 def upside_quantiles(history: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per year, estimates of the named quantiles of all tickers' realised upside."""
-    estimates = F.percentile_approx("upside", list(quantiles.values()), _QUANTILE_ACCURACY)
-    years = (
-        realised_upside(history)
-        .groupBy(F.year("date").alias("year_no"))
-        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
-    )
-    named = [F.col("estimates")[at].alias(name) for at, name in enumerate(quantiles)]
+    upsides = realised_upside(history).withColumn("year_no", F.year("date"))
+    years = estimate_quantiles(upsides, ["year_no"], ["upside"], list(quantiles.values()))
+    named = [F.col("upside")[at].alias(name) for at, name in enumerate(quantiles)]
     return years.select("year_no", "n_rows", *named)
 
 

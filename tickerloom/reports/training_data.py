@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import TOLERANCE
 from tickerloom.operators.features import FEATURES, feature_name, feature_values
 from tickerloom.operators.folds import training_rows
-
-# A quantile sketch of this size is off by at most one row in 4,000.
-_CUT_ACCURACY = 4_000
+from tickerloom.operators.sketches import estimate_quantiles
 
 
 def readiness(examples: DataFrame, universe: DataFrame) -> DataFrame:
@@ -45,14 +43,9 @@ def screen_features(examples: DataFrame) -> DataFrame:
 
 def cut_points(features: DataFrame, bins: int) -> DataFrame:
     """Estimates of the values that cut each feature into equally filled bins, over all tickers."""
-    quantiles = F.expr(f"array({', '.join(f'{cut / bins}D' for cut in range(1, bins))})")
-    sketches = [
-        F.percentile_approx(F.col(name).cast("double"), quantiles, _CUT_ACCURACY)
-        for name in FEATURES
-    ]
+    estimates = estimate_quantiles(features, [], FEATURES, [cut / bins for cut in range(1, bins)])
     return (
-        features.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("per_feature"))
-        .select("n_rows", F.posexplode("per_feature").alias("feature_no", "cuts"))
+        estimates.select("n_rows", F.posexplode(F.array(*FEATURES)).alias("feature_no", "cuts"))
         .select("*", F.posexplode("cuts").alias("at", "cut_value"))
         .select(
             feature_name(F.col("feature_no")).alias("feature"),

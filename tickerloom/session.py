@@ -10,9 +10,15 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feeds compress to a few bytes per row, so a task should read fewer bytes than usual.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "256k",
     # Keeps a ticker's whole daily history, which is under 20,000 rows since 1980, in the
     # window operator's plain in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # One forecast generates more classes than the default cache holds, so that each batch of a
+    # stream would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down building the wider plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

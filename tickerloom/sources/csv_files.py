@@ -28,8 +28,8 @@ def dataset_file_name(dataset: Column) -> Column:
     return F.concat(F.url_encode(dataset), F.lit(_SUFFIX))
 
 
-def dataset_of(file_name: Column) -> Column:
-    """The inverse of :func:`dataset_file_name`."""
+def tag_of(file_name: Column) -> Column:
+    """What a file is named after; the inverse of :func:`dataset_file_name`."""
     return F.url_decode(F.left(file_name, F.length(file_name) - len(_SUFFIX)))
 
 
@@ -96,10 +96,15 @@ def read_landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -
 
     Pass ``spark.read`` for the files that are there now, or ``spark.readStream`` to follow it.
     """
-    uri, landed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    uri = F.col("_metadata.file_path")
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(uri, landed_at).alias("file_id"),
+        F.xxhash64(uri, file_time()).alias("file_id"),
         uri.alias("uri"),
-        F.convert_timezone(None, F.lit("UTC"), landed_at).alias("landed_at"),
+        file_time().alias("landed_at"),
         F.col("value").alias("content"),
     )
+
+
+def file_time() -> Column:
+    """When the file that a row is read from was last changed, in UTC."""
+    return F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tickerloom import schemas
 from tickerloom.functions.columns import named
+from tickerloom.operators.skew import is_small
 from tickerloom.operators.versions import latest_version
 from tickerloom.sources.filesystem import Location
 from tickerloom.sources.scratch import materialize, scratch_scope
@@ -80,16 +81,24 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now; later loads do not change the returned DataFrame."""
         loads = self._current_loads()
-        rows = self._scan(loads)
         merges = [load for load in loads if load.kind == "merge"]
-        if merges and self.version:
-            rows = latest_version(rows, self.key, self.version)
-        elif merges:
-            newest = self._scan(merges).groupBy(*self.key).agg(F.max("_load").alias("_load"))
-            same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
-            outdated = [*same_key, F.col("stored._load") < F.col("newest._load")]
-            rows = rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
-        return rows.where(F.col("_cleared").isNull()).drop(*_BOOKKEEPING.names)
+        resolve = self._highest_versions if self.version else self._latest_loads
+        rows = resolve(self._scan(loads), self._scan(merges)) if merges else self._scan(loads)
+        return rows.where(F.isnull("_cleared")).select(*map(named, self.schema.names))
+
+    def _latest_loads(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
+        newest = merged.groupBy(*self.key).agg(F.max("_load").alias("_load"))
+        same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
+        outdated = [*same_key, F.col("stored._load") < F.col("newest._load")]
+        return rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
+
+    def _highest_versions(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
+        """While the merged keys are few, the other rows pass through without a shuffle."""
+        keys = merged.select(*self.key)
+        if not is_small(keys):
+            return latest_version(rows, self.key, self.version)
+        contested = latest_version(rows.join(keys, self.key, "left_semi"), self.key, self.version)
+        return rows.join(keys, self.key, "left_anti").unionByName(contested)
 
     def count(self) -> int:
         return self.read().count()
