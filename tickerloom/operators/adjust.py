@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.operators.series import series_keys, so_far, with_rolling_maxima
+from tickerloom.operators.series import (
+    partition_by_series,
+    series_keys,
+    so_far,
+    with_rolling_maxima,
+)
 
 # The forecast horizon in rows: about one year of trading days.
 DEFAULT_WINDOW = 250
@@ -39,7 +44,7 @@ def adjust_prices(days: DataFrame) -> DataFrame:
     """
     factor = dividend_factor(F.col("close"), F.col("dividends"), bars_newest_first(days))
     return (
-        days.repartition(*series_keys(days))
+        partition_by_series(days)
         .withColumn("has_bar", F.isnotnull("bar_id"))
         .withColumn("factor", factor)
         .withColumn("adj_close", F.col("close") * F.col("factor"))

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import growth
-from tickerloom.operators.series import by_date, forward_fill, series_keys, with_rolling_sums
+from tickerloom.operators.series import (
+    by_date,
+    forward_fill,
+    partition_by_series,
+    series_keys,
+    with_rolling_sums,
+)
 
 FEATURES = ("date_num", "adj_close", "vrat", "drat", "splits", "adj2", "adj5", "adj10")
 # The panel's fields that the features are derived from.
@@ -35,7 +41,7 @@ def feature_matrix(
         # Only rows before a series' first value are empty, and no feature depends on them.
         panel = panel.dropna(how="all", subset=list(FEATURE_INPUTS))
     volumes = with_rolling_sums(
-        panel,
+        partition_by_series(panel),
         F.col("volume"),
         {"short": SHORT_VOLUME_ROWS, "long": LONG_VOLUME_ROWS},
         order,

@@ -12,9 +12,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import shuffle_partitions
+
 # How many shifted copies one pass combines. Spark evaluates a sliding frame anew for each row;
 # three passes of seven cover 250 rows about five times faster.
 _FAN_IN = 7
+_PARTITIONS_PER_CORE = 4
 
 
 def series_keys(frame: DataFrame) -> list[str]:
@@ -27,6 +30,19 @@ def calendar_keys(frame: DataFrame) -> list[str]:
     return ["dataset"] if "dataset" in frame.columns else []
 
 
+def partition_by_series(frame: DataFrame) -> DataFrame:
+    """Bring each series' rows together. Spark skips the shuffle if they already are.
+
+    Windows and training take long per byte. Spark may therefore merge small partitions only where
+    there are many per core; otherwise one merged task would keep the rest waiting.
+    """
+    spark, keys = frame.sparkSession, series_keys(frame)
+    partitions = shuffle_partitions(spark)
+    if partitions > _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return frame.repartition(*keys)
+    return frame.repartition(partitions, *keys)
+
+
 def whole_series(frame: DataFrame) -> WindowSpec:
     """All rows of the current row's series."""
     return Window.partitionBy(*series_keys(frame))

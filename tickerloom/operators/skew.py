@@ -5,7 +5,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.sources.scratch import materialize
@@ -19,6 +19,12 @@ MAX_BROADCAST_ROWS = 3_000_000
 _SALTS_PER_PARTITION = 16
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is within its broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -35,8 +41,7 @@ def hot_keys(
 ) -> DataFrame | None:
     """The keys whose ``n_rows`` are too many for one task, or ``None`` if there are none."""
     spark = sizes.sparkSession
-    partitions = spark._jsparkSession.sessionState().conf().numShufflePartitions()
-    most_salts = _SALTS_PER_PARTITION * partitions
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     salts = F.least(F.ceil(F.col("n_rows") / rows_per_task), F.lit(most_salts))
     largest = (
         sizes.where(F.col("n_rows") > rows_per_task)
