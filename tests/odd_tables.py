@@ -24,7 +24,7 @@ def request_body(table_id="t", uri="a.csv", flag="0"):
 
 def odd_feeds():
     feeds = Feeds()
-    awkward = 'Q,"é"\n_x'
+    awkward = 'Q,"é"\r\n\n #\\_x'
     for ticker in ("A", "B_1", "", " a ", "A", None, "  ", "NOPE", "OLD"):
         feeds.listing(ticker)
     feeds.listing("SPY", None, dataset="007")

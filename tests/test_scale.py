@@ -27,13 +27,13 @@ def lopsided(large_spark):
 def test_a_spread_join_equals_the_plain_one(large_spark, lopsided, how):
     many = lopsided.union(frame(large_spark, lopsided.schema, [(None, -1, 0)] * 150))
     few = frame(large_spark, "key bigint, y int", [(0, 1), (0, 2), (3, 3), (99, 4), (None, 5)])
-    spread = skew.join_spread(many, few, ["key"], how, rows_per_task=2)
+    spread = skew.join_spread(many, few, ["key"], how, fan_out=50_000)
     assert rows_of(spread) == rows_of(many.join(few, "key", how))
 
 
 def test_a_hot_key_is_joined_by_many_tasks(large_spark, lopsided):
     few = frame(large_spark, "key bigint", [(0,)])
-    joined = skew.join_spread(lopsided, few, ["key"], rows_per_task=30)
+    joined = skew.join_spread(lopsided, few, ["key"], fan_out=3_000)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 3
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import Feeds, day, frame, rows_of, small_market, table
-from tests.comparing import assert_same_rows
+from tests.building import Feeds, day, frame, rows_of, small_market, table, write_data_folder
+from tests.comparing import assert_same_rows, defined_rows
 from tickerloom import schemas
 from tickerloom.operators.wide import to_long, to_wide
 from tickerloom.sources import csv_files, exports, scratch, warehouse, wide_files
@@ -99,7 +99,7 @@ def test_a_replacement_that_stops_between_its_two_moves_is_finished(spark, tmp_p
 
 
 def wide_parts(folder, dataset):
-    files = Path(folder).glob(f"file={dataset}.csv/part=*/part-*")
+    files = Path(folder).glob(f"file={dataset}.csv/band=0/part=*/part-*")
     ordered = sorted(files, key=lambda file: int(file.parent.name.removeprefix("part=")))
     return [list(csv.reader(file.read_text().splitlines())) for file in ordered]
 
@@ -136,6 +136,14 @@ def test_a_large_wide_file_continues_in_parts_and_reads_back_exactly(spark, tmp_
     assert_same_rows(actual.toArrow(), expected.toArrow(), tolerance=0)
 
 
+def test_a_very_wide_dataset_is_cut_into_bands_that_read_back_as_whole_lines(spark, tmp_path):
+    feeds, path = small_market(), str(tmp_path / "wide")
+    wide_files.export_wide_panels(feeds.market(spark).dataset_panels(), path, 1_000, 2)
+    assert {len(part[0]) for part in wide_parts(path, "main")} == {2 * 8 + 2}
+    expected = defined_rows("panel_wide_export", write_data_folder(tmp_path, **feeds.tables()))
+    assert_same_rows(wide_files.read_wide_lines(spark, path).toArrow(), expected)
+
+
 def test_chosen_tickers_pivot_to_columns_and_back(spark):
     panel, tickers = small_market().market(spark).panel(), ["COIN_1", "AAA.X", "COIN_1"]
     wide = to_wide(panel, tickers)

@@ -15,12 +15,12 @@ from tickerloom.operators import feeds
 from tickerloom.operators.adjust import DEFAULT_WINDOW, adjust_prices, with_realised_peak
 from tickerloom.operators.calendar import align_to_calendar, build_calendar, dates_by_membership
 from tickerloom.operators.feeds import ACTIONS, BARS, DEFAULT_START, TICKER_DAY, Feed
-from tickerloom.operators.skew import is_small, join_spread
+from tickerloom.operators.skew import is_small, join_spread, running_sum, with_running
 from tickerloom.operators.universe import listed_only
 from tickerloom.sources.inputs import read_input, table_path
 
-# Each listing stands for a ticker's whole history.
-_LISTINGS_PER_TASK = 50
+# A typical number of days in a ticker's history.
+_HISTORY_DAYS = 5_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -119,14 +119,13 @@ class Market:
     def dataset_panels(self) -> DataFrame:
         """One panel per ``dataset``, each on the calendar of its own listings.
 
-        ``position`` is a ticker's first listing in the dataset.
+        ``position`` numbers a dataset's tickers from 1, in the order of their first listings.
         """
-        members = self.universe.groupBy("dataset", "ticker").agg(
-            F.min("listing_id").alias("position")
-        )
+        firsts = self.universe.groupBy("dataset", "ticker").agg(F.min("listing_id").alias("first"))
+        members = with_running(firsts, ["dataset"], ["first"], running_sum("position", F.lit(1)))
 
         def per_dataset(rows: DataFrame) -> DataFrame:
-            return join_spread(members, rows, ["ticker"], rows_per_task=_LISTINGS_PER_TASK)
+            return join_spread(members, rows, ["ticker"], fan_out=_HISTORY_DAYS)
 
         calendars = build_calendar(dates_by_membership(self._ticker_days(), per_dataset))
         series = adjust_prices(per_dataset(self.days())).select(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import SERIAL_EPOCH, day_literal, day_number
 from tickerloom.operators.series import by_date, calendar_keys, last_known, series_keys
-from tickerloom.operators.skew import MAX_BROADCAST_ROWS
 from tickerloom.sources.scratch import materialize
 
+MAX_BROADCAST_DAYS = 3_000_000
+
 
 def on_calendar(day: Column) -> Column:
     """Whether a date can be on a calendar, which needs a positive spreadsheet number."""
@@ -62,7 +63,7 @@ def build_calendar(dates: DataFrame) -> DataFrame:
     )
     if keys:
         calendar = materialize(calendar, "calendars")
-        if calendar.count() > MAX_BROADCAST_ROWS:
+        if calendar.count() > MAX_BROADCAST_DAYS:
             return calendar
     return F.broadcast(calendar)
 

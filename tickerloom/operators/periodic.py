@@ -12,8 +12,7 @@ from tickerloom.operators.series import forward_fill, last_known, whole_series
 from tickerloom.operators.skew import join_spread
 from tickerloom.operators.versions import latest_version
 
-# An observation is repeated on up to 92 days, so a task takes fewer of them than of plain rows.
-_OBSERVATIONS_PER_TASK = 2_000
+_MOST_DAYS = {"week": 7, "month": 31, "quarter": 92}
 
 
 def consolidate(
@@ -41,7 +40,7 @@ def consolidate(
     observations = other.withColumn("_period", next_period_start(F.col("date"), interval))
     observations = observations.withColumnRenamed("date", "observed")
     if keys:
-        joined = join_spread(observations, days, [*keys, "_period"], "full", _OBSERVATIONS_PER_TASK)
+        joined = join_spread(observations, days, [*keys, "_period"], "full", _MOST_DAYS[interval])
     else:
         joined = join_spread(days, observations, ["_period"], how)
     if how == "left":

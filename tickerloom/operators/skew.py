@@ -14,9 +14,10 @@ ROWS_PER_TASK = 100_000
 # Only the largest keys are spread. Each of the others holds under a thousandth of the rows and
 # is joined in one piece.
 MAX_SPREAD_KEYS = 1_000
-MAX_BROADCAST_ROWS = 3_000_000
 # More salts than this per shuffle partition would not spread a key any further.
 _SALTS_PER_PARTITION = 16
+# A join that cannot grow beyond this is not worth a job to count its keys.
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,23 +29,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is within its broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(frame) <= limit
 
 
-def key_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's ``n_rows``."""
-    return frame.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def hot_keys(
-    sizes: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame | None:
-    """The keys whose ``n_rows`` are too many for one task, or ``None`` if there are none."""
-    spark = sizes.sparkSession
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
-    salts = F.least(F.ceil(F.col("n_rows") / rows_per_task), F.lit(most_salts))
+def hot_keys(sizes: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFrame | None:
+    """The keys whose ``n_rows``, times ``fan_out``, are too many for a task; ``None`` if none."""
+    spark, tasks = sizes.sparkSession, F.ceil(F.col("n_rows") * fan_out / ROWS_PER_TASK)
+    salts = F.least(tasks, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark)))
     largest = (
-        sizes.where(F.col("n_rows") > rows_per_task)
+        sizes.where(tasks > 1)
         .orderBy(F.desc("n_rows"))
         .limit(MAX_SPREAD_KEYS)
         .select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
@@ -53,46 +50,54 @@ def hot_keys(
     return spark.createDataFrame(rows, largest.schema) if len(rows) else None
 
 
-def join_salted(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
+def join_spread(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    fan_out: int = 1,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """``many.join(few, keys, how)``, with each of the :func:`hot_keys` salted over several tasks.
+    """``many.join(few, keys, how)``, with each hot key of ``many`` salted over several tasks.
 
-    ``few`` must have a bounded number of rows per key; those of a hot key are repeated per salt.
+    ``few`` has at most about ``fan_out`` rows per key. Unless the join is small or a broadcast
+    lookup, the keys of ``many`` are counted first, or taken from ``sizes`` with its ``n_rows``.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
-    if hot is None:
-        return many.join(few, list(keys), how)
-
+    keys = list(keys)
+    fits_one_task = is_small(many) and _estimated_bytes(many) * fan_out <= _BYTES_PER_TASK
+    if fits_one_task or (fan_out == 1 and how != "full" and is_small(few)):
+        return many.join(few, keys, how)
+    if sizes is None:
+        sizes = many.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    hot = hot_keys(sizes, keys, fan_out)
+    return many.join(few, keys, how) if hot is None else _join_salted(many, few, keys, how, hot)
+
+
+def _join_salted(
+    many: DataFrame, few: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
     def with_salt_count(side: DataFrame, eligible: Column) -> DataFrame:
         is_hot = (F.struct(*keys) == F.col("_key")) & eligible
         return side.join(F.broadcast(hot), is_hot, "left").drop("_key")
 
+    def by_salt(side: DataFrame, salt: Column) -> DataFrame:
+        # A fixed number keeps Spark from merging partitions that are small only before the join.
+        partitions = shuffle_partitions(many.sparkSession)
+        return side.withColumn("_salt", salt).repartition(partitions, *keys, "_salt")
+
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates exact copies, and is the same when a task is run again.
-    salt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), salts)
-    left = with_salt_count(many, F.lit(True)).withColumns({"_salt": salt, "_left": F.lit(True)})
+    one_salt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), salts)
+    left = by_salt(with_salt_count(many, F.lit(True)), one_salt).withColumn("_left", F.lit(True))
     # A null key is spread like any other, but matches nothing and needs no copies.
     can_match = reduce(and_, map(F.isnotnull, keys))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    right = with_salt_count(few, can_match).withColumn("_salt", every_salt)
+    right = by_salt(with_salt_count(few, can_match), F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = left.drop("_salts").join(right, [*keys, "_salt"], how)
     return joined.where(F.col("_left") | F.isnull("_salts")).drop("_salt", "_salts", "_left")
 
 
-def join_spread(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """:func:`join_salted`, after counting the keys of ``many`` unless it is small."""
-    hot = None if is_small(many) else hot_keys(key_sizes(many, keys), keys, rows_per_task)
-    return join_salted(many, few, keys, how, hot)
-
-
 class Running(NamedTuple):
     """A running aggregate for :func:`with_running`; ``combine`` merges two partial results."""
 
