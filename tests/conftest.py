@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.building import write_data_folder
+from tests.odd_tables import odd_tables
 from tickerloom.queries.catalog import QUERIES
 from tickerloom.session import build_session
 
@@ -44,20 +46,31 @@ def any_spark(request):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    """The sample tables, and then hand-built ones that are full of odd rows."""
+    if request.param == "sample":
+        return sample_dir
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 def pytest_configure(config):
     config.addinivalue_line("markers", "queries(*names): the named queries that a test reads")
 
 
 @pytest.fixture(scope="session")
-def results(request, spark, data_dir):
-    """The rows of each query that a selected test is marked with, computed once and in parallel."""
+def results(request, spark, large_spark, data_dir, sample_dir):
+    """The rows of each query that a selected test is marked with, computed once and in parallel.
+
+    The odd tables go through the plans for large data, so that both kinds of plan are covered.
+    """
 
     def rows(name):
-        return QUERIES[name](spark, data_dir).toArrow()
+        return QUERIES[name](spark if data_dir == sample_dir else large_spark, data_dir).toArrow()
 
     marks = [mark for item in request.session.items for mark in item.iter_markers("queries")]
     names = dict.fromkeys(name for mark in marks for name in mark.args)

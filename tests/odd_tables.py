@@ -1,7 +1,9 @@
-"""Tiny input tables full of odd rows. Everything here, the broken text too, is made up."""
+"""Small input tables full of odd rows. Everything here, the broken text too, is made up."""
 
 from datetime import date, datetime
 
+import numpy as np
+
 from tests.building import FETCHED, Feeds, day
 
 NAN, INF = float("nan"), float("inf")
@@ -22,6 +24,31 @@ def request_body(table_id="t", uri="a.csv", flag="0"):
     return f'{{"table_id": "{table_id}", "uri": "{uri}", "replace_flag": {flag}}}'
 
 
+def add_long_series(feeds):
+    """Tickers with enough years to train on. Their prices swing, so there is something to learn."""
+    weekdays = [number for number in range(-3_640, 260) if number % 7 < 5]
+    halted = weekdays[:900] + weekdays[1_300:-60]
+    # Each ticker's days, and the closes, volumes and dividends that override its ordinary ones.
+    tickers = {
+        "CYCLE": (weekdays, {}, {}, {}),
+        "DIRTY": (weekdays, {700: 0.0, 701: None, 1_500: NAN}, {900: None}, {1_000: -0.5}),
+        "HALTED": (halted, {}, dict.fromkeys(range(1_000, 1_060), 0), {899: 0.3}),
+        "NEGATIVE": (weekdays, {}, {}, {400: 99.0}),
+        "WIPED": (weekdays, {300: 40.0}, {}, {300: 40.0}),
+        "YOUNG": (weekdays[-1_300:], {}, {}, {}),
+        "FLAT": (weekdays, dict.fromkeys(range(len(weekdays)), 5.0), {}, {}),
+    }
+    for seed, (ticker, (days, closes, volumes, dividends)) in enumerate(tickers.items()):
+        feeds.listing(ticker, dataset="long")
+        random = np.random.default_rng(seed)
+        for at, number in enumerate(days):
+            close = round(50 + 12 * np.sin(number / 70 + seed) + random.normal(0, 0.5), 2)
+            volume = volumes.get(at, int(random.integers(1, 900)))
+            fetched = {"fetched_at": FETCHED if day(number) < LATER.date() else LATER}
+            feeds.bar(ticker, day(number), closes.get(at, close), volume=volume, **fetched)
+            feeds.action(ticker, day(number), dividends.get(at, 0.0), **fetched)
+
+
 def odd_feeds():
     feeds = Feeds()
     awkward = 'Q,"é"\r\n\n #\\_x'
@@ -54,6 +81,7 @@ def odd_feeds():
     feeds.action(awkward, date(1899, 12, 31), 0.5)
     feeds.action("OLD", date(1899, 12, 30), 1.0)
     feeds.action("OLD", date(1500, 1, 1), 1.0)
+    add_long_series(feeds)
     feeds.bars += feeds.bars[::3]
     feeds.actions += feeds.actions[::4]
     return feeds

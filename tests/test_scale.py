@@ -50,30 +50,30 @@ def test_running_aggregates_over_ranges_equal_plain_windows(lopsided):
     assert rows_of(actual) == rows_of(expected)
 
 
-def test_repeated_downloads_are_dropped_before_the_shuffle(spark, data_dir):
-    plan = plan_of(feeds.bars_ingest(spark, data_dir))
+def test_repeated_downloads_are_dropped_before_the_shuffle(spark, sample_dir):
+    plan = plan_of(feeds.bars_ingest(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(ticker#\d+, date.*\n.*GroupLimit.*Partial", plan)
 
 
-def test_only_the_columns_in_use_are_read(spark, data_dir):
-    plan = plan_of(history.adjusted_close(spark, data_dir))
+def test_only_the_columns_in_use_are_read(spark, sample_dir):
+    plan = plan_of(history.adjusted_close(spark, sample_dir))
     assert not re.search(r"FileScan parquet \[[^\]]*(open|volume|splits|notes)#", plan)
 
 
-def test_adjusting_aligning_and_labelling_share_one_shuffle_by_ticker(spark, data_dir):
-    plan = plan_of(examples.max_return_labels(spark, data_dir))
+def test_adjusting_aligning_and_labelling_share_one_shuffle_by_ticker(spark, sample_dir):
+    plan = plan_of(examples.max_return_labels(spark, sample_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, \d+\)", plan)) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-def test_python_runs_only_the_training_step(any_spark, data_dir):
-    plan = plan_of(models.grid_search_scores(any_spark, data_dir))
+def test_python_runs_only_the_training_step(any_spark, sample_dir):
+    plan = plan_of(models.grid_search_scores(any_spark, sample_dir))
     assert len(re.findall("Python|InArrow|InPandas", plan)) == 1
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
-def test_a_large_universe_never_shuffles_the_raw_feed_by_ticker(large_spark, data_dir):
-    lines = plan_of(Market.from_folder(large_spark, data_dir).history()).splitlines()
+def test_a_large_universe_never_shuffles_the_raw_feed_by_ticker(large_spark, sample_dir):
+    lines = plan_of(Market.from_folder(large_spark, sample_dir).history()).splitlines()
     for at, line in enumerate(lines):
         if "FileScan" in line and "market_time" in line:
             first_shuffle = next(above for above in reversed(lines[:at]) if "Exchange" in above)

@@ -1,8 +1,8 @@
 """Stored tables, replaced folders, CSV round trips and scratch space."""
 
 import csv
+import tempfile
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.building import Feeds, day, frame, rows_of, small_market, table, write_data_folder
 from tests.comparing import assert_same_rows, defined_rows
-from tickerloom import schemas
+from tickerloom import schemas, scratch
+from tickerloom.filesystem import OwnFolder
 from tickerloom.operators.wide import to_long, to_wide
-from tickerloom.sources import csv_files, exports, scratch, warehouse, wide_files
-from tickerloom.sources.filesystem import OwnFolder
+from tickerloom.sources import csv_files, exports, warehouse, wide_files
 from tickerloom.sources.warehouse import StoredTable
 
 PAIRS = schemas.layout(key=schemas.TEXT, value=schemas.INT)
@@ -162,7 +162,22 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     assert not file.exists() and shared.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.fixture
+def without_shared_folder(spark, monkeypatch):
+    """The session as if ``spark.checkpoint.dir`` had not been set."""
+    chosen = [None]
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    return spark
+
+
+def test_a_local_session_gets_one_temporary_shared_folder(without_shared_folder):
+    first, second = (scratch.shared_folder(without_shared_folder).path for _ in range(2))
+    assert first == second and first.startswith(f"file://{tempfile.gettempdir()}/")
+
+
+def test_a_cluster_must_name_its_shared_folder(without_shared_folder, monkeypatch):
+    monkeypatch.setattr(without_shared_folder.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(without_shared_folder)

@@ -20,7 +20,7 @@ from tickerloom.functions.columns import count_where
 from tickerloom.functions.dates import day_literal
 from tickerloom.models.boosting import SplitFinder, TreeParams
 from tickerloom.operators.series import series_keys
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 # The features that compare between tickers and years, each with its neutral value.
 POOLED_FEATURES = {"vrat": 1.0, "drat": 0.0, "splits": 0.0, "adj2": 0.0, "adj5": 0.0, "adj10": 0.0}
@@ -102,14 +102,18 @@ def _bin_statistics(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .where(F.isnotnull("target"))
         .select(F.explode(F.array(*cells)).alias("cell"), "target")
         .groupBy("cell")
-        .agg(F.count("*"), F.sum("target"))
+        .agg(F.count("*").alias("count"), F.sum("target").alias("total"))
+        .selectExpr(f"cell div {_SLOTS} AS slot", f"cell % {_SLOTS} AS other", "count", "total")
+    )
+    # One row per feature and bin, however many examples there are.
+    per_slot = totals.groupBy("slot").agg(
+        F.map_from_entries(F.collect_list(F.struct("other", "count"))),
+        F.max(F.when(F.col("slot") == F.col("other"), F.col("total"))),
     )
     together, label_sums = np.zeros((_SLOTS, _SLOTS)), np.zeros(_SLOTS)
-    for cell, count, label_sum in totals.collect():
-        first, second = divmod(cell, _SLOTS)
-        together[first, second] = together[second, first] = count
-        if first == second:
-            label_sums[first] = label_sum / resolution
+    for slot, counts, total in per_slot.collect():
+        together[slot, list(counts)] = together[list(counts), slot] = list(counts.values())
+        label_sums[slot] = total / resolution
     return together, label_sums.reshape(-1, BINS)
 
 

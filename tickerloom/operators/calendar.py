@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import SERIAL_EPOCH, day_literal, day_number
 from tickerloom.operators.series import by_date, calendar_keys, last_known, series_keys
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 MAX_BROADCAST_DAYS = 3_000_000
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 ROWS_PER_TASK = 100_000
 # Only the largest keys are spread. Each of the others holds under a thousandth of the rows and

@@ -9,9 +9,9 @@ from tickerloom.market import Market
 from tickerloom.operators.calendar import align_to_calendar, build_calendar, on_calendar
 from tickerloom.operators.feeds import TICKER_DAY
 from tickerloom.operators.skew import running_max, with_running
+from tickerloom.scratch import materialize
 from tickerloom.sources.exports import export_parquet
 from tickerloom.sources.inputs import read_panel
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.warehouse import StoredTable
 from tickerloom.sources.wide_files import export_wide_panels
 

@@ -9,7 +9,7 @@ from tickerloom.operators.adjust import adjust_prices
 from tickerloom.plans import history
 from tickerloom.queries import EARLIER_RUN
 from tickerloom.reports import returns
-from tickerloom.sources.scratch import scratch_folder
+from tickerloom.scratch import scratch_folder
 from tickerloom.sources.warehouse import StoredTable
 
 

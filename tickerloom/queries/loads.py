@@ -12,9 +12,9 @@ from tickerloom.plans.load_requests import RequestedTables
 from tickerloom.queries import EARLIER_RUN
 from tickerloom.reports.feed_quality import reconcile_closes
 from tickerloom.schemas import VENDOR_PRICES
+from tickerloom.scratch import scratch_folder
 from tickerloom.sources.csv_files import export_csv
 from tickerloom.sources.inputs import read_table
-from tickerloom.sources.scratch import scratch_folder
 from tickerloom.sources.warehouse import StoredTable
 
 
@@ -61,9 +61,18 @@ def load_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_requests(read_table(spark, data_dir, "load_requests")).drop("received_at")
 
 
-def load_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve all load requests; return each one's outcome and its table's size afterwards."""
+def _served(spark: SparkSession, data_dir: str) -> RequestedTables:
     files = csv_lines.StagedFiles.stage(read_table(spark, data_dir, "csv_files"), VENDOR_PRICES)
     tables = RequestedTables(spark, scratch_folder(spark, "tables"))
     tables.serve(read_table(spark, data_dir, "load_requests"), files)
-    return tables.outcomes().drop("received_at", "problem", "uri")
+    return tables
+
+
+def load_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all load requests; return each one's outcome and its table's size afterwards."""
+    return _served(spark, data_dir).outcomes().drop("received_at", "problem", "uri")
+
+
+def loaded_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested table's stored rows, loads and failures, to spot empty and stale tables."""
+    return _served(spark, data_dir).summary()

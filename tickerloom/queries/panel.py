@@ -11,9 +11,9 @@ from tickerloom.operators.universe import listed_only
 from tickerloom.plans import panel
 from tickerloom.reports import panel_quality
 from tickerloom.schemas import ACTION_FIELDS
+from tickerloom.scratch import scratch_folder
 from tickerloom.sources import wide_files
 from tickerloom.sources.inputs import read_table
-from tickerloom.sources.scratch import scratch_folder
 
 
 def panel_build(spark: SparkSession, data_dir: str) -> DataFrame:

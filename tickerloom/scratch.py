@@ -9,11 +9,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from pathlib import Path
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources.filesystem import Location, OwnFolder
+from tickerloom.filesystem import Location, OwnFolder
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -25,23 +26,26 @@ def shared_folder(spark: SparkSession) -> Location:
     if not path:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
+        temporary = Location(spark, Path(tempfile.gettempdir()).as_uri())
+        context.setCheckpointDir(_folder_until_exit(temporary).path)
         path = context.getCheckpointDir()
     return Location(spark, path)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new scratch folder."""
-    scope = _scope.get()
-    if scope is None:
-        scope = shared_folder(spark).new_subfolder("tickerloom")
-        atexit.register(_remove_at_exit, scope)
+    scope = _scope.get() or _folder_until_exit(shared_folder(spark))
     return scope.new_subfolder(label).path
 
 
-def _remove_at_exit(folder: OwnFolder) -> None:
-    with suppress(Py4JError, OSError):
-        folder.remove()
+def _folder_until_exit(parent: Location) -> OwnFolder:
+    def remove_unless_spark_is_gone() -> None:
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+    folder = parent.new_subfolder("tickerloom")
+    atexit.register(remove_unless_spark_is_gone)
+    return folder
 
 
 @contextmanager

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV exports, stored tables and scratch space."""
+"""Reading and writing: input tables, CSV exports and stored tables."""

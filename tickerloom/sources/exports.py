@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources.filesystem import Location
+from tickerloom.filesystem import Location
 
 _PREVIOUS = ".previous"
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom import schemas
+from tickerloom.filesystem import Location
 from tickerloom.functions.columns import named
 from tickerloom.operators.skew import is_small
 from tickerloom.operators.versions import latest_version
-from tickerloom.sources.filesystem import Location
-from tickerloom.sources.scratch import materialize, scratch_scope
+from tickerloom.scratch import materialize, scratch_scope
 
 # Pending merges are folded into the table's base once there are this many.
 MERGES_BEFORE_COMPACTION = 16
