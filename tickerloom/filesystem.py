@@ -26,7 +26,11 @@ class Location:
         """The sorted names of this folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined inside the JVM, because asking it for each name in turn is slow.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = apache.commons.lang3.StringUtils.join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

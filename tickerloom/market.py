@@ -111,10 +111,13 @@ class Market:
         """Every date that a listed ticker has, numbered."""
         return build_calendar(self.dates())
 
-    def panel(self, fill: Sequence[str] = schemas.PANEL_FIELDS) -> DataFrame:
-        """The history on the shared calendar, with the ``fill`` columns filled forward."""
+    def panel(
+        self, fill: Sequence[str] = schemas.PANEL_FIELDS, calendar: DataFrame | None = None
+    ) -> DataFrame:
+        """The history on the shared calendar, or a larger one, with ``fill`` filled forward."""
         series = adjust_prices(self.days()).select(*TICKER_DAY, *schemas.PANEL_FIELDS)
-        return align_to_calendar(series, self.calendar(), fill).select(*schemas.PANEL.names)
+        calendar = self.calendar() if calendar is None else calendar
+        return align_to_calendar(series, calendar, fill).select(*schemas.PANEL.names)
 
     def dataset_panels(self) -> DataFrame:
         """One panel per ``dataset``, each on the calendar of its own listings.

@@ -107,3 +107,26 @@ def align_to_calendar(
             index,
         )
     )
+
+
+def extend_panel(panel: DataFrame, dates: DataFrame) -> DataFrame:
+    """A filled panel's rows for those of the distinct ``dates`` that are not ``known`` to it.
+
+    Each is a copy of the ticker's row on the known date before. A date before all known ones
+    takes the tickers of the first, without their values. One row per new date is broadcast, so
+    the panel is not shuffled.
+    """
+    calendar = dates.agg(F.sort_array(F.collect_list(F.struct("date", "known"))).alias("days"))
+    known = F.filter("days", lambda day: day["known"])["date"]
+    new_places = F.array_compact(F.transform("days", lambda day, at: F.when(~day["known"], at)))
+    arrays = calendar.select("days.date", known.alias("known"), new_places.alias("new_places"))
+    known_before = F.col("place") - F.col("new_before")
+    copies = arrays.select("*", F.posexplode("new_places").alias("new_before", "place")).select(
+        F.get("known", F.greatest(known_before - 1, F.lit(0))).alias("source"),
+        F.get("date", "place").alias("date"),
+    )
+
+    day, fields = F.col("date"), panel.drop("ticker", "date", "date_num").columns
+    values = {name: F.when(F.col("source") < day, F.col(name)) for name in fields}
+    rows = panel.withColumnRenamed("date", "source").join(F.broadcast(copies), "source")
+    return rows.withColumns({**values, "date_num": day_number(day)}).select(*panel.columns)

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.functions.dates import day_number
 from tickerloom.market import Market
-from tickerloom.operators.calendar import align_to_calendar, build_calendar, on_calendar
+from tickerloom.operators.calendar import build_calendar, extend_panel, on_calendar
 from tickerloom.operators.feeds import TICKER_DAY
-from tickerloom.operators.skew import running_max, with_running
 from tickerloom.scratch import materialize
 from tickerloom.sources.exports import export_parquet
 from tickerloom.sources.inputs import read_panel
@@ -50,30 +48,10 @@ def add_listings(market: Market, table: StoredTable) -> DataFrame:
     all_dates = stored_dates.union(new_dates.select("date", F.lit(False)))
     dates = materialize(all_dates.groupBy("date").agg(F.max("known").alias("known")), "dates")
 
-    history = newcomers.history(window=1).drop("real")
-    new_tickers = align_to_calendar(history, build_calendar(dates), schemas.PANEL_FIELDS)
+    new_tickers = newcomers.panel(calendar=build_calendar(dates))
+    extended = extend_panel(stored, dates).withColumn("reason", F.lit("new_date"))
     added = materialize(
-        new_tickers.select(*schemas.PANEL.names, F.lit("new_ticker").alias("reason")).union(
-            _extend(stored, dates).select(*schemas.PANEL.names, F.lit("new_date"))
-        ),
-        "added",
+        new_tickers.withColumn("reason", F.lit("new_ticker")).unionByName(extended), "added"
     )
     table.merge(added)
     return added
-
-
-def _extend(stored: DataFrame, dates: DataFrame) -> DataFrame:
-    """The stored tickers' rows for the ``dates`` that are not ``known`` yet.
-
-    What is broadcast has one row per new date, so the stored panel is not shuffled.
-    """
-    day, known_day = F.col("date"), F.when(F.col("known"), F.col("date"))
-    before = with_running(
-        dates.withColumn("all", F.lit(0)), ["all"], ["date"], running_max("before", known_day)
-    )
-    # A day before the stored calendar takes the tickers of its first day, without their values.
-    source = F.coalesce("before", dates.agg(F.min(known_day)).scalar())
-    copies = before.where(~F.col("known")).select(source.alias("source"), day)
-    rows = stored.withColumnRenamed("date", "source").join(F.broadcast(copies), "source")
-    values = {name: F.when(F.col("source") < day, F.col(name)) for name in schemas.PANEL_FIELDS}
-    return rows.withColumns({**values, "date_num": day_number(day)})

@@ -67,6 +67,6 @@ def upside_over_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upside_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly distribution of realised upside, to judge whether a forecast is unusual."""
+    """The yearly distribution of realised upside, to tell whether a forecast is unusual."""
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
     return returns.upside_quantiles(Market.from_folder(spark, data_dir).history(), quantiles)
