@@ -60,6 +60,14 @@ def test_any_sequence_of_late_rows_and_corrections_merges_to_the_rebuilt_history
                 feeds.action(ticker, when, random.choice([0.0, 0.0, None, 2.0]), fetched_at=night)
             elif chance < 0.6:
                 feeds.bar(ticker, when, random.choice([4.0, 12.0, None]), fetched_at=night)
+    # Two dividends without a bar: the later is withdrawn, and then the earlier gets its bar.
+    feeds.listing("WAITING")
+    for number in (0, 1, 2, 3, 8, 9):
+        feeds.bar("WAITING", day(number), 7.0, fetched_at=nights[0])
+    for number, dividends, night in [(5, 1.0, 0), (6, 1.0, 0), (6, 0.0, 1)]:
+        feeds.action("WAITING", day(number), dividends, fetched_at=nights[night])
+    feeds.bar("WAITING", day(5), 7.0, fetched_at=nights[2])
+
     market, table = feeds.market(spark), maintained_history(spark, str(tmp_path))
     for night in nights:
         downloads = market.where(F.col("fetched_at") == time_literal(str(night)))
