@@ -33,14 +33,14 @@ def test_a_history_export_replaces_the_last_and_loads_into_a_table(run, capsys):
     assert f"now has {len(small_market().actions)} rows" in capsys.readouterr().out
 
 
-def test_a_forecast_runs_from_a_wide_file(run, spark, tmp_path):
+def test_a_forecast_runs_from_the_wide_files_of_all_datasets(run, spark, tmp_path):
     run(f"panel {MARKET} --wide --output @wide")
     run(
-        "forecast --wide --panel @wide/file=coins.csv --universe @universe.csv --output @targets "
+        "forecast --wide --panel @wide --universe @universe.csv --output @targets "
         "--window 10 --fold-size 20 --label-kind point --grid '{\"max_depth\": [1, 2]}'"
     )
     targets = read_universe_csv(spark, str(tmp_path / "targets")).where("status = 'ok'")
-    assert rows_of(targets, "ticker") == [("COIN_1",), ("SPY",), ("SPY",)]
+    assert rows_of(targets, "ticker") == [("AAA.X",), ("AAA.X",), ("COIN_1",), ("SPY",), ("SPY",)]
 
 
 def test_a_stream_works_off_its_inbox_and_stops(run, spark, tmp_path):
@@ -68,6 +68,15 @@ def test_files_per_ticker_are_stacked_into_feeds(run, spark, tmp_path):
     ]
 
 
+def test_landed_files_load_into_a_table_of_any_layout(run, spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "good.csv").write_text("a,b\n7,x\n")
+    # A made-up number that is too large for its column.
+    (tmp_path / "landing" / "bad.csv").write_text("a,b\n1,y\n99999999999,z\n")
+    run("append-files --files @landing --table @table --columns '`n.o` int, fields string'")
+    assert rows_of(StoredTable.open(spark, str(tmp_path / "table")).read()) == [(7, "x")]
+
+
 def test_an_unknown_label_kind_is_rejected(run):
     with pytest.raises(SystemExit):
         run("forecast --panel @panel --universe @universe.csv --output @out --label-kind mean")

@@ -75,7 +75,9 @@ _SETTINGS = {
     "--grid": {"type": json.loads, "help": 'candidates, such as {"max_depth": [1, 2]}'},
     "--seed": _setting(DEFAULT_SETTINGS.seed, "seed of all sampling"),
 }
-_REQUESTS = {"--requests": _required("load requests"), "--files": _required("landed files")}
+_COLUMNS = {"--columns": _setting("prices", f"{', '.join(_LAYOUTS)}, or a DDL list of columns")}
+_FILES = {"--files": _required("landing folder, or a .parquet table of landed files"), **_COLUMNS}
+_REQUESTS = {"--requests": _required("load requests"), **_FILES}
 _STREAM = {
     "--checkpoint": _required("folder for the stream's progress"),
     "--interval": {"help": "keep running, such as '5 minutes'; else stop when up to date"},
@@ -118,6 +120,20 @@ def _settings(args: Namespace) -> ForecastSettings:
     )
 
 
+def _columns(args: Namespace) -> T.StructType:
+    return _LAYOUTS.get(args.columns) or T.DataType.fromDDL(args.columns)
+
+
+def _landed_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.files.rstrip("/").endswith(".parquet"):
+        return read_input(spark, args.files, "csv_files")
+    return read_landed_files(spark.read, args.files)
+
+
+def _staged_files(spark: SparkSession, args: Namespace) -> StagedFiles:
+    return StagedFiles.stage(_landed_files(spark, args), _columns(args))
+
+
 def _feed_streams(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     bars = stream_table(spark, args.bars, "feed_bars")
     return bars, stream_table(spark, args.actions, "feed_actions")
@@ -225,10 +241,10 @@ def _set_universe(spark: SparkSession, args: Namespace) -> None:
     daily.Workspace(spark, args.workspace).store_universe(_universe(spark, args))
 
 
-@_command("create-table", _TABLE, {"--columns": _required(f"{', '.join(_LAYOUTS)}, or a DDL list")})
+@_command("create-table", _TABLE, _COLUMNS)
 def _create_table(spark: SparkSession, args: Namespace) -> None:
     """Create an empty stored table to load CSV files into."""
-    StoredTable(spark, args.table, _LAYOUTS.get(args.columns) or T.DataType.fromDDL(args.columns))
+    StoredTable(spark, args.table, _columns(args))
 
 
 @_command(
@@ -248,14 +264,33 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.table} now has {total_rows} rows")
 
 
-def _staged_files(spark: SparkSession, args: Namespace) -> StagedFiles:
-    return StagedFiles.stage(read_input(spark, args.files, "csv_files"), schemas.VENDOR_PRICES)
+@_command("append-files", _FILES, _TABLE)
+def _append_files(spark: SparkSession, args: Namespace) -> None:
+    """Append many landed files to a table, refusing those with a bad line."""
+    table = StoredTable(spark, args.table, _columns(args))
+    report = csv_loads.append_files(_landed_files(spark, args), table)
+    report.bad_lines.show(truncate=False)
+    print(f"{args.table} now has {report.total_rows} rows; {report.refused_files} files refused")
+
+
+@_command("replace-files", _FILES, _TABLES)
+def _replace_files(spark: SparkSession, args: Namespace) -> None:
+    """Give each landed file's target the rows of its latest good version."""
+    targets = csv_loads.FileTargets(spark, args.tables, _columns(args))
+    targets.replace(_landed_files(spark, args)).show(truncate=False)
+
+
+@_command("upsert-files", {"--files": _FILES["--files"]}, _TABLES)
+def _upsert_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge new price files into one row per ticker and day, and show their bad lines."""
+    prices = csv_loads.MergedPrices(spark, args.tables)
+    prices.upsert(_landed_files(spark, args)).show(truncate=False)
 
 
 @_command("run-requests", _REQUESTS, _TABLES)
 def _run_requests(spark: SparkSession, args: Namespace) -> None:
     """Carry out a table of load requests."""
-    tables = RequestedTables(spark, args.tables)
+    tables = RequestedTables(spark, args.tables, _columns(args))
     tables.serve(read_input(spark, args.requests, "load_requests"), _staged_files(spark, args))
     tables.journal.read().groupBy("outcome").count().show()
 
@@ -266,16 +301,16 @@ def _stream_requests(spark: SparkSession, args: Namespace) -> None:
     load_streams.stream_requests(
         stream_table(spark, args.requests, "load_requests"),
         _staged_files(spark, args),
-        RequestedTables(spark, args.tables),
+        RequestedTables(spark, args.tables, _columns(args)),
         _stream_options(args),
     ).awaitTermination()
 
 
-@_command("stream-files", {"--landing": _required("folder of arriving files")}, _TABLES, _STREAM)
+@_command("stream-files", {"--files": _required("landing folder")}, _COLUMNS, _TABLES, _STREAM)
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Append each CSV file that lands in a folder exactly once."""
-    files = read_landed_files(spark.readStream, args.landing)
-    target = load_streams.LandedLines(spark, args.tables)
+    files = read_landed_files(spark.readStream, args.files)
+    target = load_streams.LandedLines(spark, args.tables, _columns(args))
     load_streams.stream_files(files, target, _stream_options(args)).awaitTermination()
 
 
