@@ -99,7 +99,7 @@ def test_a_replacement_that_stops_between_its_two_moves_is_finished(spark, tmp_p
 
 
 def wide_parts(folder, dataset):
-    files = Path(folder).glob(f"file={dataset}.csv/band=0/part=*/part-*")
+    files = Path(folder).glob(f"dataset_file={dataset}.csv/band=0/part=*/part-*")
     ordered = sorted(files, key=lambda file: int(file.parent.name.removeprefix("part=")))
     return [list(csv.reader(file.read_text().splitlines())) for file in ordered]
 
@@ -132,7 +132,7 @@ def test_a_large_wide_file_continues_in_parts_and_reads_back_exactly(spark, tmp_
     assert len(parts) > 2 and {part[0][0] for part in parts} == {"date"}
     assert dates == sorted(set(dates))
     expected = market.listing(market.universe.where("dataset = 'main'")).panel()
-    actual = wide_files.read_wide_csv(spark, f"{path}/file=main.csv")
+    actual = wide_files.read_wide_csv(spark, f"{path}/dataset_file=main.csv")
     assert_same_rows(actual.toArrow(), expected.toArrow(), tolerance=0)
 
 

@@ -49,9 +49,11 @@ class TreeParams:
         return total - np.clip(total, -self.reg_alpha, self.reg_alpha) if self.reg_alpha else total
 
     def score(self, total, count):
+        """What a leaf of ``count`` rows with this residual sum is worth; also for Spark columns."""
         return self.shrunk(total) ** 2 / (count + 1.0)
 
-    def leaf_value(self, total: float, count: int) -> float:
+    def leaf_value(self, total, count):
+        """What such a leaf adds to its rows' predictions."""
         return self.learning_rate * self.shrunk(total) / (count + 1.0)
 
 
@@ -154,6 +156,7 @@ class Sample:
         return self._finder.best(self._histogram(per_value), params)
 
     def sides(self, split: Split) -> list[Sample]:
+        """The samples of the left and the right child."""
         left = self._bins[:, split.feature] <= split.feature * self.binned.width + split.cut
         return [Sample(self.binned, self.rows[side], *self._limits) for side in (left, ~left)]
 

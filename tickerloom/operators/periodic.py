@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import PERIODS, next_period_start, period_start
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.series import forward_fill, last_known, whole_series
+from tickerloom.operators.series import forward_fill, last_known, partition_by_series, whole_series
 from tickerloom.operators.skew import join_spread
 from tickerloom.operators.versions import latest_version
 
@@ -99,7 +99,7 @@ def attach_ticker_figures(panel: DataFrame, ticker_series: DataFrame) -> DataFra
         *(F.when(F.col("frequency") == period, figure).alias(f"_{period}") for period in PERIODS),
     )
     rows = panel.withColumn("_is_day", F.lit(True)).unionByName(
-        announcements, allowMissingColumns=True
+        partition_by_series(announcements), allowMissingColumns=True
     )
     order = whole_series(panel).orderBy("date", F.asc_nulls_first("_is_day"))
     values = {}

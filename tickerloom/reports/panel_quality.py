@@ -22,9 +22,12 @@ def describe_calendar(market: Market) -> DataFrame:
         .groupBy(day)
         .agg(F.count("*").alias("n_tickers"), F.count("close").alias("n_priced"))
     )
-    return coverage.join(market.calendar(), "date").select(
+    # One entry per date, so the array is bounded by the calendar.
+    in_order = coverage.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("days"))
+    numbered = in_order.select(F.posexplode("days")).select("pos", "col.*")
+    return numbered.select(
         day,
-        "day_index",
+        (F.col("pos") + 1).alias("day_index"),
         day_number(day).alias("date_num"),
         F.weekofyear(day).alias("iso_week"),
         F.month(day).alias("month_no"),

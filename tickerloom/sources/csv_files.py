@@ -19,8 +19,8 @@ _SUFFIX = ".csv"
 # Unless null has a spelling of its own, Spark also reads quoted empty text as null.
 _NEVER_IN_TEXT = "\uffff"
 
-# The partition column that gives each dataset a folder of its own, ``file=<tag>.csv``.
-DATASET_FILE = "file"
+# The partition column that gives each dataset its own folder, ``dataset_file=<tag>.csv``.
+DATASET_FILE = "dataset_file"
 
 
 def dataset_file_name(dataset: Column) -> Column:
