@@ -25,6 +25,15 @@ SMALL_SETTINGS = ForecastSettings(
 )
 
 
+def session_for_large_data(spark, partitions):
+    """A session in which no input counts as small, so that the plans for large data are used."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def day(number):
     """The date ``number`` days after Monday, 2024-01-01."""
     return date(2024, 1, 1) + timedelta(days=number)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.building import write_data_folder
+from tests.building import session_for_large_data, write_data_folder
 from tests.odd_tables import odd_tables
 from tickerloom.queries.catalog import QUERIES
 from tickerloom.session import build_session
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -33,11 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session in which no input counts as small, so that the plans for large data are used."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return session_for_large_data(spark, partitions=3)
 
 
 @pytest.fixture(params=["spark", "large_spark"])
@@ -74,7 +71,7 @@ def results(request, spark, large_spark, data_dir, sample_dir):
 
     marks = [mark for item in request.session.items for mark in item.iter_markers("queries")]
     names = dict.fromkeys(name for mark in marks for name in mark.args)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         running = {name: pool.submit(rows, name) for name in names}
         yield lambda name: running[name].result()
         pool.shutdown(cancel_futures=True)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import frame, rows_of
+from tests.building import frame, rows_of, session_for_large_data
 from tickerloom.market import Market
 from tickerloom.operators import skew
 from tickerloom.queries import examples, feeds, history, models
@@ -16,6 +16,11 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def large_spark(spark):
+    return session_for_large_data(spark, partitions=8)
+
+
 @pytest.fixture(scope="module")
 def lopsided(large_spark):
     """Key 0 holds three quarters of the rows."""
