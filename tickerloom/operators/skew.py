@@ -29,10 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is within its broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= limit
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate for ``frame``; for a stored table, the size of its files."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -66,7 +67,7 @@ def join_spread(
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
     keys = list(keys)
-    fits_one_task = is_small(many) and _estimated_bytes(many) * fan_out <= _BYTES_PER_TASK
+    fits_one_task = is_small(many) and estimated_bytes(many) * fan_out <= _BYTES_PER_TASK
     if fits_one_task or (fan_out == 1 and how != "full" and is_small(few)):
         return many.join(few, keys, how)
     if sizes is None:
