@@ -24,6 +24,10 @@ _TABLES = 4
 _STEM_BYTES = 6
 # Responses are computed for this many positions at a time, however long a text is.
 _STRIP = 2**13
+# The odds that a word is a marker of label 1, and how often, against an ordinary word, a marker
+# stands in a text of label 0.
+_MARKER_ODDS, _MARKER_STRAYS = 1e-4, 0.05
+_EVIDENCE_SCALE = 3
 
 
 class NetworkSettings(NamedTuple):
@@ -36,9 +40,9 @@ class NetworkSettings(NamedTuple):
     epochs: int = 3
     min_steps: int = 200
     batch_size: int = 32
-    learning_rate: float = 0.02
-    embedding_rate: float = 0.05
-    word_dropout: float = 0.2
+    learning_rate: float = 0.03
+    embedding_rate: float = 0.5
+    word_dropout: float = 0.05
     seed: int = 0
 
 
@@ -133,7 +137,8 @@ def train_network(sample: LabelledSample, settings: NetworkSettings) -> TextNetw
     for chunk in chunks([pa.record_batch({"text": sample.texts})], "text", CHUNK_BYTES):
         rows, bounds = network.encode(chunk["text"])
         texts += np.split(rows, bounds[1:-1])
-    network.embeddings[1:, 0] = _evidence(texts, sample.labels, len(network.embeddings))[1:]
+    evidence = _evidence(texts, sample.labels, len(network.embeddings))
+    network.embeddings[1:, 0] = _EVIDENCE_SCALE * evidence[1:]
 
     steps = max(settings.min_steps, settings.epochs * len(texts) // settings.batch_size)
     moments = [np.zeros((2, *weights.shape)) for weights in network.dense_weights]
@@ -157,14 +162,14 @@ def _drop_words(text: np.ndarray, share: float, random: np.random.Generator) ->
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """By how much each embedding row raises the log odds of label 1, less two standard errors."""
+    """For each embedding row, the chance that it marks label 1 and is not just an ordinary word.
+
+    An ordinary word falls into texts of label 1 in proportion to their share of all words, and a
+    marker nearly always does. Few words are markers, so a rare one remains in doubt.
+    """
     counts = np.zeros((2, size))
     for text, label in zip(texts, labels):
         counts[label, text.ravel()] += 1
-    share = counts[1].sum() / counts.sum()
-    total = counts.sum(axis=0)
-    seen = np.maximum(total, 1)
-    z = 3
-    low = (counts[1] + z * z / 2 - z * np.sqrt(counts[0] * counts[1] / seen + z * z / 4)) / (total + z * z)
-    low = np.clip(low, 1e-9, 1)
-    return np.clip(np.log(low / (1 - low)) - np.log(share / (1 - share)), 0, None)
+    ordinary = counts.sum(axis=1) / counts.sum()
+    stray = _MARKER_STRAYS * ordinary[0]
+    return sigmoid(np.log([stray, 1 - stray] / ordinary) @ counts + np.log(_MARKER_ODDS))
