@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerloom.operators.skew import estimated_bytes
-from tickerloom.scratch import materialize
+from tickerloom.scratch import scratch_folder, scratch_scope
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -96,14 +96,27 @@ def spread(docs: DataFrame) -> DataFrame:
 
 
 def settle(frame: DataFrame, label: str) -> DataFrame:
-    """Store ``frame`` in the shared folder, and let Spark free the shuffle files behind it.
+    """:func:`store` ``frame`` in a new scratch folder, which lies in the shared folder."""
+    return store(frame, scratch_folder(frame.sparkSession, label))
+
+
+def settle_result(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``job`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return store(job(), path)
+
+
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` and read it back, letting Spark free the shuffle files behind it.
 
     The stored table outlives any executor, and a job of many steps needs disk for one at a time.
     """
-    conf = frame.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
+    spark = frame.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(frame, label)
+        frame.write.parquet(path)
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(frame.schema).parquet(path)

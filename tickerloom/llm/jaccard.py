@@ -143,7 +143,7 @@ def _search(
     buckets = bucket_count(docs, settings.block_bytes)
     to_block = partial(_shingle_block, settings.width)
     dealt = deal_documents(texts, to_block, buckets, settings.block_bytes)
-    answers = count_keys(dealt, with_heads=True)
+    answers = settle(count_keys(dealt, with_heads=True), "repeats")
     described = by_block(answers, partial(_describe, settings.ratio), _DOCUMENTS)
     described = settle(described, "shingles")
 
@@ -247,7 +247,7 @@ def _shingle_block(width: int, docs: pa.RecordBatch) -> Block:
     has_id = docs["doc_id"].is_valid().to_numpy(zero_copy_only=False)
     distinct = distinct[has_id[rows[distinct]]]
     documents = np.column_stack([docs["doc_id"].fill_null(0), has_id, sizes])
-    return Block(shingles[distinct, None], rows[distinct], documents)
+    return Block(shingles[distinct], rows[distinct], documents)
 
 
 def _describe(ratio: tuple[int, int], _: int, found: Repeats) -> pa.Table:
@@ -257,7 +257,7 @@ def _describe(ratio: tuple[int, int], _: int, found: Repeats) -> pa.Table:
     linkable = (sizes > 0) & (shared * ratio[1] >= sizes * ratio[0])
     kept = np.flatnonzero(linkable[found.block.slots])
     kept = kept[np.argsort(found.block.slots[kept] << 32 | found.counts[kept])]
-    rows, shingles, lengths = found.block.slots[kept], found.block.keys[kept, 0], found.counts[kept]
+    rows, shingles, lengths = found.block.slots[kept], found.block.keys[kept], found.counts[kept]
     bounds = bounds_of(shared * linkable)
 
     # A set with a shingle of its own equals no other, so its id becomes part of its fingerprint.

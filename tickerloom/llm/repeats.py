@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.arrays import as_binary, from_binary, mix, numbered
-from tickerloom.llm.frames import chunks, settle
+from tickerloom.llm.frames import chunks
 from tickerloom.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = 4 * 2**20
@@ -40,13 +40,15 @@ DEALT = from_arrow_schema(_LAYOUT)
 class Block(NamedTuple):
     """The occurrences of keys in a few documents.
 
-    ``keys`` has one row of 64-bit hashes per occurrence, and ``slots`` says where in the block it
-    is. ``documents`` has three integers per document, which come back unchanged.
+    Each occurrence has a 64-bit hash in ``keys`` and its place in the block in ``slots``.
+    ``documents`` has three integers per document, which come back unchanged. ``checks`` may add a
+    second hash, by which the buckets tell apart keys of different blocks that collide.
     """
 
     keys: np.ndarray
     slots: np.ndarray
     documents: np.ndarray
+    checks: np.ndarray | None = None
 
 
 class Repeats(NamedTuple):
@@ -82,15 +84,16 @@ def deal_documents(
 
 def deal(number: int, block: Block, buckets: int) -> pa.Table:
     """The rows that ask the buckets about the keys of the block ``number``."""
-    numbers, firsts = numbered(*block.keys.T)
-    bucket = (block.keys[firsts, 0] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    numbers, firsts = numbered(block.keys)
+    bucket = (block.keys[firsts] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     asked, bounds = _runs(bucket[order].astype(np.int64))
     sent = firsts[order]
+    hashes = [column[sent] for column in (block.keys, block.checks) if column is not None]
     questions = _rows(
         bucket=asked,
         block=np.full(len(asked), number),
-        keys=_pack_hashes(block.keys[sent], bounds),
+        keys=_pack_hashes(np.column_stack(hashes), bounds),
         slots=_pack_numbers(block.slots[sent], bounds),
         counts=_pack_numbers(np.bincount(numbers)[order], bounds),
     )
@@ -107,9 +110,8 @@ def deal(number: int, block: Block, buckets: int) -> pa.Table:
 
 
 def count_keys(dealt: DataFrame, with_heads: bool = False) -> DataFrame:
-    """Store the buckets' answers to the ``dealt`` rows, to be read with :func:`by_block`."""
-    answers = dealt.groupBy("bucket").applyInArrow(lambda rows: _answer(rows, with_heads), DEALT)
-    return settle(answers, "repeats")
+    """The buckets' answers to the ``dealt`` rows, to be read with :func:`by_block`."""
+    return dealt.groupBy("bucket").applyInArrow(lambda rows: _answer(rows, with_heads), DEALT)
 
 
 def has_repeats(answers: DataFrame) -> bool:
@@ -134,15 +136,13 @@ def gather(rows: pa.Table) -> Repeats:
     documents = np.frombuffer(own["documents"][0].as_py(), "<i8").reshape(-1, 3)
     both = pa.concat_tables([answers, own])
     slots, _ = _unpack_numbers(both["slots"])
-    if not len(slots):
-        return Repeats(Block(np.zeros((0, 1), np.uint64), slots, documents), slots, mix(slots))
-    keys = _unpack_hashes(both["keys"], len(slots))
+    keys = _unpack_hashes(both["keys"])
     # The answers come first and are distinct, so a key's number is the place of its answer.
-    answer, _ = numbered(*keys.T)
+    answer, _ = numbered(keys)
     counts, _ = _unpack_numbers(answers["counts"])
     heads = None
     if not answers["heads"].null_count:
-        heads = _unpack_hashes(answers["heads"], len(counts))[answer, 0]
+        heads = _unpack_hashes(answers["heads"])[answer]
     return Repeats(Block(keys, slots, documents), counts[answer], heads)
 
 
@@ -151,7 +151,7 @@ def _answer(rows: pa.Table, with_heads: bool) -> pa.Table:
     if not len(questions):
         return own
     slots, sizes = _unpack_numbers(questions["slots"])
-    keys = _unpack_hashes(questions["keys"], len(slots))
+    keys = _unpack_hashes(questions["keys"]).reshape(len(slots), -1)
     numbers, firsts = numbered(*keys.T)
     totals = np.bincount(numbers, _unpack_numbers(questions["counts"])[0])
     kept = np.flatnonzero((totals > 1)[numbers])
@@ -160,14 +160,14 @@ def _answer(rows: pa.Table, with_heads: bool) -> pa.Table:
     answered, bounds = _runs(blocks)
     columns = {
         "block": answered,
-        "keys": _pack_hashes(keys[kept], bounds),
+        "keys": _pack_hashes(keys[kept, 0], bounds),
         "slots": _pack_numbers(slots, bounds),
         "counts": _pack_numbers(np.minimum(totals[numbers], 2**32 - 1), bounds),
     }
     if with_heads:
         heads = np.full(len(firsts), np.iinfo(np.uint64).max)
         np.minimum.at(heads, numbers, mix(blocks) + slots.view(np.uint64))
-        columns["heads"] = _pack_hashes(heads[numbers, None], bounds)
+        columns["heads"] = _pack_hashes(heads[numbers], bounds)
     return pa.concat_tables([_rows(**columns), own.cast(_LAYOUT)])
 
 
@@ -186,11 +186,11 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack_hashes(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return as_binary(hashes.astype("<u8").tobytes(), bounds * 8 * hashes.shape[1])
+    return as_binary(hashes.astype("<u8").tobytes(), bounds * 8 * math.prod(hashes.shape[1:]))
 
 
-def _unpack_hashes(column: pa.ChunkedArray, count: int) -> np.ndarray:
-    return from_binary(column)[0].view("<u8").reshape(count, -1)
+def _unpack_hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return from_binary(column)[0].view("<u8")
 
 
 def _pack_numbers(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:

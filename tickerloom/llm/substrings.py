@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.filesystem import Location
 from tickerloom.llm.arrays import (
     as_binary,
     as_lists,
@@ -26,7 +27,15 @@ from tickerloom.llm.arrays import (
     owners,
     reduce_groups,
 )
-from tickerloom.llm.frames import Columns, settle, spread, unused_name, with_computed
+from tickerloom.llm.frames import (
+    Columns,
+    settle,
+    settle_result,
+    spread,
+    store,
+    unused_name,
+    with_computed,
+)
 from tickerloom.llm.repeats import (
     BLOCK_BYTES,
     DEALT,
@@ -40,6 +49,7 @@ from tickerloom.llm.repeats import (
     has_repeats,
 )
 from tickerloom.llm.words import Texts, window_hashes
+from tickerloom.scratch import scratch_folder
 
 WINDOW = 35
 # Much shorter windows repeat by chance, so counting them would rule out little.
@@ -63,10 +73,13 @@ def remove_repeated_passages(
     repeated rows are copies of each other. An empty table gives an empty one. Other columns pass
     through, unless they have the name of an added one.
     """
-    *_, (length, answers) = _levels(docs, _first_length(window), window, block_bytes)
-    spans = by_block(answers, partial(_spans, length), _SPANS)
+
+    def last_level() -> DataFrame:
+        *_, (length, answers) = _levels(docs, _first_length(window), window, block_bytes)
+        return by_block(answers, partial(_spans, length), _SPANS).distinct()
+
     found = unused_name()
-    spans = settle(spans.distinct(), "spans").select(F.struct("*").alias(found))
+    spans = settle_result(docs.sparkSession, "spans", last_level).select(F.struct("*").alias(found))
     doc_id, text_hash = _identity()
     same = (doc_id == F.col(found).doc_id) & (text_hash == F.col(found).text_hash)
     removed = F.coalesce(F.col(found).spans, F.array())
@@ -85,7 +98,7 @@ def repeats_by_length(
     """
     found = docs.sparkSession.createDataFrame([], f"{_SPANS}, length int")
     for length, answers in _levels(docs, first_length, None, block_bytes):
-        spans = by_block(answers, partial(_spans, length), _SPANS)
+        spans = settle(by_block(answers, partial(_spans, length), _SPANS), "spans")
         found = found.unionByName(spans.withColumn("length", F.lit(length)))
     return found.select("doc_id", "length", "spans")
 
@@ -105,15 +118,23 @@ def _identity() -> tuple[Column, Column]:
 def _levels(
     docs: DataFrame, length: int, longest: int | None, block_bytes: int
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Each level's window length and repeats. The halves overlap to end at ``longest`` exactly."""
+    """Each level's window length and its repeats, which last until the next level is made.
+
+    The halves of the last level overlap, so that it has the length ``longest`` exactly.
+    """
     if length < 1:
         raise ValueError(f"a window needs at least one word, not {length}")
     doc_id, text_hash = _identity()
     texts = spread(docs).select(doc_id.alias("doc_id"), text_hash.alias("text_hash"), "text")
     buckets = bucket_count(docs, block_bytes)
     dealt = deal_documents(texts, partial(_all_windows, length), buckets, block_bytes)
+    levels, earlier = Location(docs.sparkSession, scratch_folder(docs.sparkSession, "levels")), None
     while True:
-        answers = count_keys(dealt)
+        folder = levels.new_subfolder("level")
+        answers = store(count_keys(dealt), folder.path)
+        if earlier:
+            earlier.remove()
+        earlier = folder
         yield length, answers
         if length == longest or not has_repeats(answers):
             return
@@ -128,17 +149,17 @@ def _all_windows(length: int, docs: pa.RecordBatch) -> Block:
     names, rows, places = window_hashes(words.hashes(), words.counts, length)
     first_slots = words.bounds[:-1] + np.arange(len(docs))
     documents = np.column_stack([docs["doc_id"], docs["text_hash"], first_slots])
-    return Block(names[:, None], places + rows, documents)
+    return Block(names, places + rows, documents)
 
 
 def _extend(step: int, buckets: int, number: int, found: Repeats) -> pa.Table:
     """Deal out the windows of ``step`` more words in which every shorter window repeats."""
     order = np.argsort(found.block.slots)
-    slots, names = found.block.slots[order], found.block.keys[order, 0]
+    slots, names = found.block.slots[order], found.block.keys[order]
     unbroken = np.flatnonzero(slots[step:] - slots[:-step] == step)
     left, right = names[unbroken], names[unbroken + step]
-    keys = np.column_stack([mix(mix(left) + right), left])
-    return deal(number, Block(keys, slots[unbroken], found.block.documents), buckets)
+    longer = Block(mix(mix(left) + right), slots[unbroken], found.block.documents, checks=left)
+    return deal(number, longer, buckets)
 
 
 def _spans(length: int, _: int, found: Repeats) -> pa.Table:
