@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import as_binary, as_lists, bounds_of, expand, from_binary, from_lists
 from tickerloom.llm.components import connected_components, unite
-from tickerloom.llm.frames import chunks, settle
+from tickerloom.llm.frames import chunks, settle, settle_result
 from tickerloom.operators.skew import join_spread, shuffle_partitions
 
 # Rotated coordinates are rounded to whole multiples of 1 / _SCALE. Block distances are then exact
@@ -67,6 +67,10 @@ def near_duplicate_vectors(
     if not -1 <= settings.threshold <= 1:
         raise ValueError(f"a cosine lies between -1 and 1, not at {settings.threshold}")
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    return settle_result(vectors.sparkSession, "vectors", lambda: _groups(vectors, settings))
+
+
+def _groups(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0)
     # Two hashes with different beginnings name a vector without shuffling it.
@@ -84,7 +88,8 @@ def near_duplicate_vectors(
     schema = "number long, point long, n_links long, reached long"
     found = settle(found.applyInArrow(lambda tile: _join_tile(tile, settings), schema), "tiles")
     roots = connected_components(found.select("point", "reached").union(_copies(linkable, points)))
-    degrees = points.join(found.groupBy("number").agg(F.sum("n_links").alias("n")), "number", "left")
+    totals = found.groupBy("number").agg(F.sum("n_links").alias("n"))
+    degrees = points.join(totals, "number", "left")
     n_links = F.col("copies") - 1 + F.coalesce("n", F.lit(0))
     degrees = settle(degrees.select("name", n_links.alias("n_links")), "degrees")
 
@@ -207,13 +212,15 @@ def _join_tile(tile: pa.Table, settings: CosineSettings) -> pa.Table:
     blocks = settings.blocks(tile["dimensions"][0].as_py())
     number = tile["cell"][0].as_py() % len(blocks)
     rotated = from_binary(tile["rotated"])[0].view("<i2").reshape(len(tile), -1)
-    spaces = [(rotated[:, axes].astype(np.float32), budget) for axes, budget in blocks[: number + 1]]
+    spaces = [(rotated[:, axes].astype(np.float32), budget) for axes, budget in blocks]
     matrix = _matrix(tile["embedding"])
     squares, copies = np.einsum("ij,ij->i", matrix, matrix), tile["copies"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     residents, limit = int(tile["resident"].to_numpy().sum()), _GATHERED_VALUES // matrix.shape[1]
-    for left, right in _range_join(*spaces[-1], residents, max(limit, 1)):
-        for earlier, budget in spaces[:-1]:
+    # The residents are in every visit's tile, and meet each other only in the first.
+    first_row = residents if tile["visit"][0].as_py() else 0
+    for left, right in _range_join(*spaces[number], residents, first_row, max(limit, 1)):
+        for earlier, budget in spaces[:number]:
             gaps = earlier.take(left, axis=0) - earlier.take(right, axis=0)
             new = np.einsum("ij,ij->i", gaps, gaps) > budget
             left, right = left[new], right[new]
@@ -230,16 +237,17 @@ def _join_tile(tile: pa.Table, settings: CosineSettings) -> pa.Table:
 
 
 def _range_join(
-    block: np.ndarray, budget: float, residents: int, limit: int
+    block: np.ndarray, budget: float, residents: int, first_row: int, limit: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of a resident and a later row within ``budget``, at most ``limit`` at a time."""
     squares, ones = np.einsum("ij,ij->i", block, block), np.ones(len(block), np.float32)
     rows = np.column_stack([block, squares, ones])
     columns = np.column_stack([-2 * block, ones, squares])[:residents].T.copy()
-    for start in range(0, len(block), _STRIP_ROWS):
+    for start in range(first_row, len(block), _STRIP_ROWS):
         end = start + _STRIP_ROWS
         distances = rows[start:end] @ columns[:, :end]
-        later, resident = np.divmod(np.flatnonzero(distances <= budget), max(distances.shape[1], 1))
+        near = np.flatnonzero(distances <= budget)
+        later, resident = np.divmod(near, max(distances.shape[1], 1))
         ordered = resident < later + start
         resident, later = resident[ordered], later[ordered] + start
         for first in range(0, len(later), limit):
