@@ -38,7 +38,7 @@ from tickerloom.llm.arrays import (
 )
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.divide_skip import InvertedIndex
-from tickerloom.llm.frames import settle, spread, unused_name
+from tickerloom.llm.frames import settle, settle_result, spread, unused_name
 from tickerloom.llm.repeats import (
     BLOCK_BYTES,
     Block,
@@ -100,11 +100,15 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     Two documents that are known to be connected are not compared, so a large group of near copies
     does not cost the square of its size.
     """
-    sizes, copies, searched = _search(docs, settings, every_link=False)
-    roots = connected_components(copies.union(searched.select("doc_id", "reached")))
-    component = F.coalesce("root", "doc_id").alias("component_id")
-    joined = sizes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    return joined.select("doc_id", F.col("size").alias("n_shingles"), component)
+
+    def components() -> DataFrame:
+        sizes, copies, searched = _search(docs, settings, every_link=False)
+        roots = connected_components(copies.union(searched.select("doc_id", "reached")))
+        component = F.coalesce("root", "doc_id").alias("component_id")
+        joined = sizes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        return joined.select("doc_id", F.col("size").alias("n_shingles"), component)
+
+    return settle_result(docs.sparkSession, "components", components)
 
 
 def jaccard_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> SimilarSets:
