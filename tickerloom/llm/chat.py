@@ -111,7 +111,7 @@ def render_messages(messages: DataFrame, learn_turn_end: bool = False) -> DataFr
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "place")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.length("rendered")).over(so_far) - len(TURN_END) - 1
-    turns = turns.select("conv_id", "part", "role", "rendered", F.length("body").alias("size"), end.alias("end"))
+    turns = turns.withColumn("size", F.length("body")).withColumn("end", end)
     span = F.struct(
         (F.col("end") - F.col("size")).alias("start"),
         (F.col("end") + len(TURN_END) * learn_turn_end).alias("end"),
@@ -152,7 +152,8 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     """
     parts = rendered.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
     schema = f"{parts.select('conv_id').schema.toDDL()}, {from_arrow_schema(_DIGESTS).toDDL()}"
-    return parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).mapInArrow(_digest, schema)
+    in_order = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return in_order.mapInArrow(_digest, schema)
 
 
 def _escaped(name: str, escapes: tuple[tuple[str, str], ...]) -> Column:

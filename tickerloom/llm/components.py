@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         hooks = links.groupBy("node").agg(F.min("root").alias("root"))
         forest = _flatten(settle(forest.unionByName(hooks), "hooks"))
-        turned = _follow(links, forest).select(F.col("root").alias("node"), links.node.alias("root"))
+        turned = _follow(links, forest).select("root", "node").toDF("node", "root")
         links = _between_distinct(_follow(turned, forest))
     return forest
 

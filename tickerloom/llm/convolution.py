@@ -57,10 +57,10 @@ class TextNetwork:
         widths = np.repeat(settings.filter_widths, settings.filters_per_width)
         shape = len(widths), self.span, _TABLES, settings.table_width
         # All filters are stored at the greatest width; the narrower ones have the rest masked.
-        self.mask = np.broadcast_to((np.arange(self.span) < widths[:, None])[..., None, None], shape)
+        used = np.broadcast_to((np.arange(self.span) < widths[:, None])[..., None, None], shape)
         filters = random.normal(0, 0.1, shape)
         filters[:, 0, :, 0] += 1 / _TABLES
-        self.mask = self.mask.reshape(len(widths), -1).astype(np.float32)
+        self.mask = used.reshape(len(widths), -1).astype(np.float32)
         self.filters = filters.reshape(self.mask.shape).astype(np.float32) * self.mask
         self.biases = -random.uniform(0, 1, len(widths)).astype(np.float32)
         self.output = np.full(len(widths), 0.1, np.float32)

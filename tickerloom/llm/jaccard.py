@@ -39,15 +39,7 @@ from tickerloom.llm.arrays import (
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.divide_skip import InvertedIndex
 from tickerloom.llm.frames import settle, settle_result, spread, unused_name
-from tickerloom.llm.repeats import (
-    BLOCK_BYTES,
-    Block,
-    Repeats,
-    bucket_count,
-    by_block,
-    count_keys,
-    deal_documents,
-)
+from tickerloom.llm.repeats import Block, Repeats, Sizing, by_block, count_keys, deal_documents
 from tickerloom.llm.words import Texts, window_hashes
 from tickerloom.operators.skew import join_spread, shuffle_partitions
 
@@ -71,7 +63,7 @@ class JaccardSettings(NamedTuple):
     width: int = 5
     threshold: float = 0.8
     shard_postings: int = 250_000
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
 
     @property
     def ratio(self) -> tuple[int, int]:
@@ -144,9 +136,8 @@ def _search(
     if settings.width < 1 or not 0 < settings.threshold <= 1:
         raise ValueError("shingles need a word or more, and a threshold above 0 and at most 1")
     texts = spread(docs).select(F.col("doc_id").cast("long"), "text")
-    buckets = bucket_count(docs, settings.block_bytes)
     to_block = partial(_shingle_block, settings.width)
-    dealt = deal_documents(texts, to_block, buckets, settings.block_bytes)
+    dealt = deal_documents(texts, to_block, Sizing.of(docs, settings.block_bytes))
     answers = settle(count_keys(dealt, with_heads=True), "repeats")
     described = by_block(answers, partial(_describe, settings.ratio), _DOCUMENTS)
     described = settle(described, "shingles")
@@ -231,7 +222,7 @@ def _routes(groups: DataFrame) -> DataFrame:
     held = groups.select(F.explode("held").alias("shingle"), F.col("shard").alias("host"), "*")
     extremes = F.max("rank").alias("highest"), F.min("smallest").alias("least_size")
     asked = groups.withColumn("shingle", F.explode("short")).drop("held", "short")
-    possible = (F.col("highest") > F.col("rank")) & (F.col("least_size") <= F.col("largest_partner"))
+    possible = F.expr("highest > rank AND least_size <= largest_partner")
     # Checking a list as a whole first spares its highest group the join with all of its shards.
     open_lists = asked.join(held.groupBy("shingle").agg(*extremes), "shingle").where(possible)
     by_host = held.groupBy("shingle", "host").agg(*extremes)

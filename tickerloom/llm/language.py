@@ -39,13 +39,14 @@ from tickerloom.llm.words import LETTER, MARK, Texts, Words, range_hashes
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
-MAX_FEATURES = 50_000
+MAX_FEATURES = 1_200_000
 MIN_SCORE = 0.3
 
 # Words are level 0 of a model, and n-grams have their length as level.
 _WORDS = 0
 # A feature that a language lacks counts as this much rarer than the rarest of its level.
 _UNSEEN_FACTOR = 10
+_TIE_LOTS = 256
 _COUNTING_BYTES = 8 * 2**20
 
 
@@ -117,9 +118,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, max_features: int = MAX_FEATURES) -> LanguageModel:
     """Count the words and n-grams in the ``text`` of all ``docs`` that have a ``lang``.
 
-    Words are runs of letters and marks, in lower case. Each language keeps at most
-    ``max_features`` of its most frequent words, and as many n-grams of each length, which bounds
-    the model; rarer words are then scored by their n-grams. Repeated rows count each time.
+    Words are runs of letters and marks, in lower case. The model holds at most ``max_features``:
+    for each language equally many of its most frequent words and of its n-grams of each length.
+    Rarer words are then scored by their n-grams. Repeated rows count each time.
     """
     labelled = spread(docs).where(F.isnotnull("lang"))
     labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
@@ -127,8 +128,9 @@ def train_language_model(docs: DataFrame, max_features: int = MAX_FEATURES) -> L
     words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts = words.mapInArrow(_count_features, "lang string, level int, feature long, n long")
     counts = counts.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n"))
-    # Features of equal count are ranked by some bits of their hash, so that a tie can be cut.
-    priority = F.col("n") * 256 + F.when(F.col("n") < 256, F.pmod("feature", F.lit(256))).otherwise(0)
+    # Very many rare features share a count. Their hashes rank them, so that a tie can be cut.
+    lot = F.when(F.col("n") < _TIE_LOTS, F.pmod("feature", F.lit(_TIE_LOTS))).otherwise(0)
+    priority = F.col("n") * _TIE_LOTS + lot
     counts = settle(counts, "features").withColumn("priority", priority)
     kept = counts.join(F.broadcast(_cutoffs(counts, max_features)), ["lang", "level"])
     kept = kept.where(F.col("priority") > F.col("cutoff"))
@@ -175,10 +177,10 @@ def _cutoffs(counts: DataFrame, max_features: int) -> DataFrame:
     """
     histogram = counts.groupBy("lang", "level", "priority").agg(F.count("*"), F.sum("n"))
     rows = sorted(zip(*histogram.toArrow().to_pydict().values()), reverse=True)
-    cutoffs = []
+    cutoffs, share = [], max_features // max(len({row[:2] for row in rows}), 1)
     for key, group in groupby(rows, lambda row: row[:2]):
         priority, features, occurrences = np.array([row[2:] for row in group]).T
-        beyond = priority[np.cumsum(features) > max_features]
+        beyond = priority[np.cumsum(features) > share]
         cutoffs.append((*key, int(occurrences.sum()), int(beyond.max(initial=0))))
     frame = pd.DataFrame(cutoffs, columns=["lang", "level", "total", "cutoff"])
     schema = "lang string, level int, total long, cutoff long"
@@ -204,12 +206,14 @@ def _ngrams(spelled: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.searchsorted(characters, texts.bounds)
     word, step = expand(np.maximum(np.diff(bounds) + edge - length, 0))
     first = bounds[word] + step
-    return _key(range_hashes(texts.data, characters[first], characters[first + length]), length), word
+    hashes = range_hashes(texts.data, characters[first], characters[first + length])
+    return _key(hashes, length), word
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _COUNTING_BYTES):
-        words, langs = Texts.lower_case(chunk["text"]).letter_words(), chunk["lang"].dictionary_encode()
+        words = Texts.lower_case(chunk["text"]).letter_words()
+        langs = chunk["lang"].dictionary_encode()
         lang = langs.indices.to_numpy()[owners(words.counts)]
         numbers, firsts = numbered(words.hashes() + lang.astype(np.uint64))
         columns = langs.dictionary.take(lang[firsts]), _spelled(words, firsts), np.bincount(numbers)

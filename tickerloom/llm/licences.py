@@ -2,9 +2,9 @@
 
 Licence words are weighted by their inverse document frequency (IDF) in the whole corpus. Each
 notice is indexed under its highest-IDF words, with their positions in it. A text's occurrences of
-those words point, by relative position, to where a notice would stand. Such a place is accepted
-if the notice's mandatory key phrases are there word for word, and if enough of its weight is found
-at or near the expected positions.
+those words point, by relative position, to where a notice would begin. A place on which all of a
+notice's postings agree is accepted if its mandatory key phrases are there word for word, and if
+enough of its weight is found at or near the expected positions.
 """
 
 from collections.abc import Iterator, Sequence
@@ -83,6 +83,7 @@ MIN_SCORE = 0.6
 # Words outside the first key phrase may stand this far from where the notice has them.
 SLACK = 3
 
+_INDEXED_WORDS = 2
 _FOUND = (
     "n_words long, matches array<struct<notice: int, label: string, first_word: long, "
     "start: long, end: long, score: double>>"
@@ -161,27 +162,26 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray
 
 
 class _Index:
-    """The postings of each notice's rarest word: the notice, and the word's position in it.
+    """The postings of each notice's rarest words: the notice, and the word's position in it.
 
-    Only words of key phrases are indexed, as no match can lack them.
+    Only words of the first key phrase are indexed, as no match can lack them.
     """
 
     def __init__(self, vocabulary: _Vocabulary, weights: np.ndarray, min_score: float):
         self.vocabulary, self.weights, self.min_score = vocabulary, weights, min_score
         self.postings: dict[int, list[tuple[int, int]]] = {}
         for number, (words, phrases) in enumerate(vocabulary.templates):
-            rarest = phrases[0][np.argmax(weights[words[phrases[0]]])]
-            self.postings.setdefault(int(words[rarest]), []).append((number, int(rarest)))
+            by_rarity = phrases[0][np.argsort(-weights[words[phrases[0]]], kind="stable")]
+            for position in by_rarity[:_INDEXED_WORDS].tolist():
+                self.postings.setdefault(int(words[position]), []).append((number, position))
 
     def __call__(self, column: pa.Array) -> Columns:
         words = Texts.of(column).plain_words()
         numbers = self.vocabulary.numbers(words)
-        places = np.flatnonzero(np.isin(numbers, list(self.postings), kind="table"))
         found = [np.zeros((0, 4))]
-        for word in np.unique(numbers[places]).tolist():
-            occurrences = places[numbers[places] == word]
-            for notice, position in self.postings[word]:
-                found.append(self._verify(words, numbers, notice, occurrences, position))
+        for notice, origins in self._intersect(numbers).items():
+            if len(origins):
+                found.append(self._verify(words, numbers, notice, origins))
         found = np.concatenate(found)
         found = found[np.lexsort((found[:, 0], found[:, 1]))]
         notices, first, end = found[:, :3].astype(np.int64).T
@@ -197,12 +197,24 @@ class _Index:
         by_row = np.searchsorted(rows, np.arange(len(words.bounds)))
         return {"n_words": words.counts, "matches": as_lists(matches, by_row)}
 
+    def _intersect(self, numbers: np.ndarray) -> dict[int, np.ndarray]:
+        """For each notice, the places from which all its indexed words stand as they do in it."""
+        places = np.flatnonzero(np.isin(numbers, list(self.postings), kind="table"))
+        origins = {}
+        for word, postings in self.postings.items():
+            occurrences = places[numbers[places] == word]
+            for notice, position in postings:
+                pointed = occurrences - position
+                origins[notice] = np.intersect1d(origins.get(notice, pointed), pointed, True)
+        return origins
+
     def _verify(
-        self, words: Words, numbers: np.ndarray, notice: int, occurrences: np.ndarray, position: int
+        self, words: Words, numbers: np.ndarray, notice: int, origins: np.ndarray
     ) -> np.ndarray:
-        """The notice, word range and score of each match that has an occurrence at ``position``."""
-        template, rows = self.vocabulary.templates[notice], words.rows_at(occurrences)
-        origins, low, high = occurrences - position, words.bounds[rows], words.bounds[rows + 1]
+        """The notice, word range and score of each match that begins at one of ``origins``."""
+        template = self.vocabulary.templates[notice]
+        rows = words.rows_at(np.maximum(origins + template.phrases[0][0], 0))
+        low, high = words.bounds[rows], words.bounds[rows + 1]
 
         def stands(positions: Sequence[int], slack: int) -> np.ndarray:
             """Whether these words of the notice stand together, at most ``slack`` out of place."""

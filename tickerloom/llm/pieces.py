@@ -52,7 +52,9 @@ class Vocabulary:
     bytes. With ``adds_space``, a text is encoded with a space before it.
     """
 
-    def __init__(self, pieces: list[bytes], scores: np.ndarray, byte_ids: list[int], adds_space: bool):
+    def __init__(
+        self, pieces: list[bytes], scores: np.ndarray, byte_ids: list[int], adds_space: bool
+    ):
         self.pieces, self.scores = pa.array(pieces, pa.binary()), np.maximum(scores, _LOWEST_SCORE)
         self.byte_ids, self.prefix = np.array(byte_ids, np.int32), b" " * adds_space
         # A trie: the node of a prefix is its place in ``steps``, which holds parent and last byte.
@@ -90,7 +92,7 @@ class Vocabulary:
         if not all(model.is_byte(byte_ids)):
             raise ValueError(f"{path} has no byte pieces, so it cannot encode every text")
         pieces = [piece.replace(_SPACE_MARK, " ").encode() for piece in model.id_to_piece(ids)]
-        silent = np.any([model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], axis=0)
+        silent = np.array(model.is_control(ids)) | model.is_unknown(ids) | model.is_unused(ids)
         for piece_id in np.flatnonzero(silent):
             pieces[piece_id] = b""
         for value, piece_id in enumerate(byte_ids):
@@ -132,8 +134,12 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null gives null. Control pieces, null elements and ids outside the vocabulary spell nothing.
     """
+
+    def decode(lists: pa.ListArray) -> Columns:
+        return {"text": _decode(vocabulary, lists)}
+
     ids = F.col("piece_ids").cast("array<long>")
-    decoded = with_computed(encoded, lambda lists: {"text": _decode(vocabulary, lists)}, "text binary", ids)
+    decoded = with_computed(encoded, decode, "text binary", ids)
     return decoded.withColumn("text", F.col("text").cast("string"))
 
 
@@ -221,7 +227,8 @@ def _filter_forward(
     for low, high in zip(steps[:-1].tolist(), steps[1:].tolist()):
         edges = slice(groups[low], groups[high])
         weights[edges] += forward[before[edges]]
-        forward[ends[low:high]] = np.logaddexp.reduceat(weights[edges], groups[low:high] - groups[low])
+        within = groups[low:high] - groups[low]
+        forward[ends[low:high]] = np.logaddexp.reduceat(weights[edges], within)
 
     # Whole numbers keep a group's running sum independent of the groups before it.
     chances = np.rint(np.exp(weights - forward[lasts]) * 2**_DRAW_BITS).astype(np.int64)
@@ -262,5 +269,6 @@ def _decode(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     codes, piece_bounds = from_binary(vocabulary.pieces.take(pc.if_else(known, flat, None)))
     texts = as_binary(codes, piece_bounds[bounds_of(ids.value_lengths().fill_null(0))])
     if vocabulary.prefix:
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        unspaced = pc.binary_replace_slice(texts, 0, 1, b"")
+        texts = pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
     return pc.if_else(ids.is_valid(), texts, None)

@@ -11,6 +11,8 @@ travel in arrays:
 3. :func:`gather`, after grouping by block, restores every occurrence of these keys.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -27,7 +29,10 @@ from tickerloom.llm.arrays import as_binary, from_binary, mix, numbered
 from tickerloom.llm.frames import chunks
 from tickerloom.operators.skew import shuffle_partitions
 
-BLOCK_BYTES = 4 * 2**20
+# The least and the most text in a block. A task needs about twenty times as much memory.
+_BLOCK_BYTES = 4 * 2**20, 64 * 2**20
+# So much text has about the sixteen keys for which a shuffled row is worth its overhead.
+_TEXT_PER_ROW = 100
 
 # A row with ``documents`` is a block's own: it holds the occurrences that were not dealt out.
 _LAYOUT = pa.schema(
@@ -62,16 +67,30 @@ class Repeats(NamedTuple):
     heads: np.ndarray | None
 
 
-def bucket_count(docs: DataFrame, block_bytes: int) -> int:
-    """So many buckets that each gets about as many keys as one block has, or fewer."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))
+class Sizing(NamedTuple):
+    """How much text a block holds, and over how many buckets its keys are dealt."""
+
+    block_bytes: int
+    buckets: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, block_bytes: int | None = None) -> Sizing:
+        """Measure the ``text`` of ``docs``, so that a bucket gets no more keys than a block has.
+
+        Unless their size is given, blocks grow with the root of a very large corpus, which keeps
+        the arrays that they send to each bucket from dwindling to single keys.
+        """
+        total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        block_bytes = block_bytes or int(np.clip(math.sqrt(total * _TEXT_PER_ROW), *_BLOCK_BYTES))
+        buckets = max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))
+        return cls(block_bytes, buckets)
 
 
 def deal_documents(
-    docs: DataFrame, to_block: Callable[[pa.RecordBatch], Block], buckets: int, block_bytes: int
+    docs: DataFrame, to_block: Callable[[pa.RecordBatch], Block], sizing: Sizing
 ) -> DataFrame:
     """Cut ``docs``, which has ``doc_id`` and ``text``, into blocks and :func:`deal` each."""
+    block_bytes, buckets = sizing
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32

@@ -37,11 +37,10 @@ from tickerloom.llm.frames import (
     with_computed,
 )
 from tickerloom.llm.repeats import (
-    BLOCK_BYTES,
     DEALT,
     Block,
     Repeats,
-    bucket_count,
+    Sizing,
     by_block,
     count_keys,
     deal,
@@ -59,7 +58,7 @@ _SPANS = "doc_id long, text_hash long, spans array<struct<first_word: long, end_
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = WINDOW, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` every word inside ``window`` consecutive words that also stand elsewhere.
 
@@ -89,7 +88,7 @@ def remove_repeated_passages(
 
 
 def repeats_by_length(
-    docs: DataFrame, first_length: int = SHORTEST_LEVEL, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, first_length: int = SHORTEST_LEVEL, block_bytes: int | None = None
 ) -> DataFrame:
     """Double the windows for as long as any repeats, to show how long a corpus's repeats are.
 
@@ -116,7 +115,7 @@ def _identity() -> tuple[Column, Column]:
 
 
 def _levels(
-    docs: DataFrame, length: int, longest: int | None, block_bytes: int
+    docs: DataFrame, length: int, longest: int | None, block_bytes: int | None
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each level's window length and its repeats, which last until the next level is made.
 
@@ -126,8 +125,8 @@ def _levels(
         raise ValueError(f"a window needs at least one word, not {length}")
     doc_id, text_hash = _identity()
     texts = spread(docs).select(doc_id.alias("doc_id"), text_hash.alias("text_hash"), "text")
-    buckets = bucket_count(docs, block_bytes)
-    dealt = deal_documents(texts, partial(_all_windows, length), buckets, block_bytes)
+    sizing = Sizing.of(docs, block_bytes)
+    dealt = deal_documents(texts, partial(_all_windows, length), sizing)
     levels, earlier = Location(docs.sparkSession, scratch_folder(docs.sparkSession, "levels")), None
     while True:
         folder = levels.new_subfolder("level")
@@ -139,7 +138,7 @@ def _levels(
         if length == longest or not has_repeats(answers):
             return
         step = length if longest is None else min(length, longest - length)
-        dealt = by_block(answers, partial(_extend, step, buckets), DEALT)
+        dealt = by_block(answers, partial(_extend, step, sizing.buckets), DEALT)
         length += step
 
 

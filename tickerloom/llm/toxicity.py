@@ -55,7 +55,8 @@ def calibrate_thresholds(
     """
     marks = labels.select("doc_id", F.col(column).cast("int").alias("label")).distinct()
     step = F.least(F.floor(F.col("score") * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
-    binned = scored.select("doc_id", F.col(language).cast("string").alias("lang"), step.alias("step"))
+    binned = scored.select("doc_id", F.col(language).cast("string"), step)
+    binned = binned.toDF("doc_id", "lang", "step")
     labelled = binned.dropna().join(marks.where(F.col("label").isin(0, 1)), "doc_id")
     histograms = {}
     for lang, label, place, count in labelled.groupBy("lang", "label", "step").count().collect():
@@ -67,7 +68,9 @@ def calibrate_thresholds(
     }
 
 
-def flag_toxic(scored: DataFrame, thresholds: dict[str, float], language: str = "lang") -> DataFrame:
+def flag_toxic(
+    scored: DataFrame, thresholds: dict[str, float], language: str = "lang"
+) -> DataFrame:
     """Add each row's ``threshold``, and ``flagged`` if its ``score`` is at or above it.
 
     A null language, or one that ``thresholds`` lacks, has the default threshold.
