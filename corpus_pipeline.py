@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a short one.
+    """Drop the documents with ten consecutive words of a benchmark item, or all of a short one.
 
     Each row is judged by its own text; null and empty ones stay.
     """
@@ -74,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is stored as Parquet for the next to read."""
+    """Apply all stages to the folder's documents, storing each as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
