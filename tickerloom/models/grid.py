@@ -22,22 +22,6 @@ def parameter_grid(**values: Sequence[float]) -> Grid:
     return tuple(TreeParams(**dict(zip(names, chosen))) for chosen in combinations)
 
 
-def orthogonal_grid(n_estimators: Sequence[int], **pairs: tuple[float, float]) -> Grid:
-    """A balanced part of the grid of two values per parameter, for each number of trees.
-
-    Any two parameters take all four combinations of their values equally often. Seven parameters
-    need 8 settings rather than 128. The first setting has the first value of every pair.
-    """
-    settings = [
-        {
-            name: pair[(run & mask).bit_count() % 2]
-            for mask, (name, pair) in enumerate(pairs.items(), start=1)
-        }
-        for run in range(1 << len(pairs).bit_length())
-    ]
-    return tuple(TreeParams(trees, **setting) for setting in settings for trees in n_estimators)
-
-
 # The forecast's six candidates.
 DEFAULT_GRID = parameter_grid(
     n_estimators=[25, 50, 100],
@@ -50,16 +34,16 @@ DEFAULT_GRID = parameter_grid(
     reg_alpha=[0],
 )
 
-# A search that varies all eight parameters, starting from the forecast's own stumps.
-WIDE_GRID = orthogonal_grid(
-    n_estimators=[10, 25, 50],
-    max_depth=(1, 3),
-    learning_rate=(0.1, 0.03),
-    min_child_weight=(1, 120),
-    subsample=(0.5, 0.8),
-    colsample_bytree=(1, 0.5),
-    gamma=(0, 1),
-    reg_alpha=(0, 10),
+# A search that varies all eight parameters: 384 candidates, with the forecast's six among them.
+WIDE_GRID = parameter_grid(
+    n_estimators=[25, 50, 100],
+    max_depth=[1, 2],
+    learning_rate=[0.1, 0.03],
+    min_child_weight=[1, 120],
+    subsample=[0.5, 0.8],
+    colsample_bytree=[1, 0.5],
+    gamma=[0, 5],
+    reg_alpha=[0, 10],
 )
 
 

@@ -1,4 +1,4 @@
-"""One boosted model over all tickers, fitted in a single pass over the examples.
+"""One boosted model over all tickers, fitted from aggregates of all their examples.
 
 A sum of stumps adds one value per feature and bin. Under squared error, the residual sum of any
 bin therefore follows from the bins' label sums and from how often each two bins occur together.
@@ -9,38 +9,58 @@ gives the same trees as boosting on the rows, without another scan per tree.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import count_where
 from tickerloom.functions.dates import day_literal
 from tickerloom.models.boosting import SplitFinder, TreeParams
+from tickerloom.operators.features import FEATURES
 from tickerloom.operators.series import series_keys
+from tickerloom.operators.skew import running_sum, with_running
 from tickerloom.scratch import materialize
 
-# The features that compare between tickers and years, each with its neutral value.
-POOLED_FEATURES = {"vrat": 1.0, "drat": 0.0, "splits": 0.0, "adj2": 0.0, "adj5": 0.0, "adj10": 0.0}
 POOLED_PARAMS = TreeParams(n_estimators=200, min_child_weight=250)
+BINS = 256
 
-BINS = 63
-_FINEST_STEP = 0.01
-_BINS_PER_E_FOLD = 6
-_SLOTS = len(POOLED_FEATURES) * BINS
+# For each feature, the ascending values at which a new bin begins.
+Cuts = Mapping[str, Sequence[float]]
 
 
-def feature_bins() -> list[Column]:
-    """Each pooled feature's bin. Bins are 1% wide at the neutral value and widen away from it."""
-    middle, unit = BINS // 2, _FINEST_STEP * _BINS_PER_E_FOLD
-    bins = []
-    for name, neutral in POOLED_FEATURES.items():
-        distance = F.col(name) - neutral
-        steps = F.least(F.rint(F.log1p(F.abs(distance) / unit) * _BINS_PER_E_FOLD), F.lit(middle))
-        bins.append((middle + F.when(distance < 0, -steps).otherwise(steps)).cast("int"))
-    return bins
+def exact_cuts(examples: DataFrame, features: Sequence[str], bins: int) -> Cuts:
+    """The exact quantiles that cut each feature into at most ``bins`` equally filled bins.
+
+    Unlike those of a sketch they do not depend on the order of the rows, so a fit is repeatable.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    counts = examples.select(F.posexplode(values).alias("feature", "value"))
+    counts = counts.groupBy("feature", "value").count()
+    ranked = with_running(counts, ["feature"], ["value"], running_sum("through", F.col("count")))
+    share = F.floor((F.col("through") - F.col("count")) * bins / max(examples.count(), 1))
+    starts = ranked.where(share > 0).groupBy("feature", share).agg(F.min("value")).collect()
+    return {
+        name: sorted(value for feature, _, value in starts if feature == number)
+        for number, name in enumerate(features)
+    }
+
+
+def with_bins(rows: DataFrame, cuts: Cuts) -> DataFrame:
+    """Add ``bins``, the bin of each feature of ``cuts``."""
+    splitting = {name: f"_bin_{name}" for name in cuts if cuts[name]}
+    if splitting:
+        rows = Bucketizer(
+            splitsArray=[[-np.inf, *cuts[name], np.inf] for name in splitting],
+            inputCols=list(splitting),
+            outputCols=list(splitting.values()),
+        ).transform(rows)
+    bins = (F.col(splitting[name]).cast("int") if cuts[name] else F.lit(0) for name in cuts)
+    return rows.withColumn("bins", F.array(*bins)).drop(*splitting.values())
 
 
 def tamed(best_return: Column) -> Column:
@@ -57,83 +77,90 @@ class PooledModel:
     """A starting value, and what the stumps add up to for each feature and bin."""
 
     base: float
+    cuts: Cuts
     contributions: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, params: TreeParams = POOLED_PARAMS) -> PooledModel | None:
-        """Boost stumps on the features and best-return ``label``; ``None`` without examples."""
+    def fit(
+        cls,
+        examples: DataFrame,
+        params: TreeParams = POOLED_PARAMS,
+        features: Sequence[str] = FEATURES,
+        bins: int = BINS,
+    ) -> PooledModel | None:
+        """Boost stumps on ``features`` and the best-return ``label``; ``None`` without examples."""
         if (params.max_depth, params.subsample, params.colsample_bytree) != (1, 1, 1):
             raise ValueError("the pooled model boosts stumps on all rows and features")
-        together, label_sums = _bin_statistics(examples)
-        counts = together.diagonal().reshape(-1, BINS)
+        cuts = exact_cuts(examples, features, bins)
+        together, label_sums = _bin_statistics(with_bins(examples, cuts), len(features), bins)
+        counts = together.diagonal().reshape(-1, bins)
         if not counts.any():
             return None
         base = label_sums[0].sum() / counts[0].sum()
         added, finder = np.zeros(counts.shape), SplitFinder(counts, params.min_child_weight)
         for _ in range(params.n_estimators):
-            residuals = label_sums - base * counts - (together @ added.ravel()).reshape(-1, BINS)
+            residuals = label_sums - base * counts - (together @ added.ravel()).reshape(-1, bins)
             split = finder.best(residuals, params)
             if split is None:
                 break
-            added[split.feature] += np.where(np.arange(BINS) <= split.cut, *split.values)
-        return cls(float(base), added)
+            added[split.feature] += np.where(np.arange(bins) <= split.cut, *split.values)
+        return cls(float(base), cuts, added)
 
-    def predicted_return(self) -> Column:
-        """The model's best return for a feature row."""
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, the model's best return for each feature row."""
         output = F.lit(self.base)
-        for values, own_bin in zip(self.contributions, feature_bins()):
+        for number, values in enumerate(self.contributions):
             table = F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
-            output = output + table[own_bin]
-        return F.expm1(F.pow(F.greatest(output, F.lit(0.0)), 2))
+            output = output + table[F.col("bins")[number]]
+        prediction = F.expm1(F.pow(F.greatest(output, F.lit(0.0)), 2))
+        return with_bins(rows, self.cuts).withColumn("prediction", prediction).drop("bins")
 
 
-def _bin_statistics(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _bin_statistics(binned: DataFrame, n_features: int, bins: int) -> tuple[np.ndarray, np.ndarray]:
     """How many examples each two bins share, and each bin's sum of labels."""
-    slots = [(own + at * BINS).alias(f"slot{at}") for at, own in enumerate(feature_bins())]
-    cells = [
-        F.col(f"slot{first}") * _SLOTS + F.col(f"slot{second}")
-        for first, second in combinations_with_replacement(range(len(slots)), 2)
-    ]
+    size, slots = n_features * bins, [F.col("bins")[at] + at * bins for at in range(n_features)]
+    cells = [first * size + second for first, second in combinations_with_replacement(slots, 2)]
     # Whole numbers add up to the same total in any order, which keeps the fit repeatable.
     resolution = 1e5
     target = F.rint(tamed(F.col("label")) * resolution).try_cast("bigint")
+    # At most one row per two bins, however many examples there are.
     totals = (
-        examples.select(*slots, target.alias("target"))
+        binned.select("bins", target.alias("target"))
         .where(F.isnotnull("target"))
         .select(F.explode(F.array(*cells)).alias("cell"), "target")
         .groupBy("cell")
-        .agg(F.count("*").alias("count"), F.sum("target").alias("total"))
-        .selectExpr(f"cell div {_SLOTS} AS slot", f"cell % {_SLOTS} AS other", "count", "total")
-    )
-    # One row per feature and bin, however many examples there are.
-    per_slot = totals.groupBy("slot").agg(
-        F.map_from_entries(F.collect_list(F.struct("other", "count"))),
-        F.max(F.when(F.col("slot") == F.col("other"), F.col("total"))),
+        .agg(F.count("*"), F.sum("target"))
     )
-    together, label_sums = np.zeros((_SLOTS, _SLOTS)), np.zeros(_SLOTS)
-    for slot, counts, total in per_slot.collect():
-        together[slot, list(counts)] = together[list(counts), slot] = list(counts.values())
-        label_sums[slot] = total / resolution
-    return together, label_sums.reshape(-1, BINS)
-
-
-def evaluate_pooled(labelled: DataFrame, fit_before: str, holdout_from: str) -> DataFrame:
+    cell, count, total = (column.to_numpy() for column in totals.toArrow().columns)
+    slot, other = np.divmod(cell, size)
+    together, label_sums = np.zeros((size, size)), np.zeros(size)
+    together[slot, other] = together[other, slot] = count
+    label_sums[slot[slot == other]] = total[slot == other] / resolution
+    return together, label_sums.reshape(-1, bins)
+
+
+def evaluate_pooled(
+    labelled: DataFrame,
+    fit_before: str,
+    holdout_from: str,
+    features: Sequence[str] = FEATURES,
+    bins: int = BINS,
+) -> DataFrame:
     """Fit on the early examples, and report each series' later errors and its latest prediction.
 
     ``baseline_mae`` is the error of the mean fitted label.
     """
-    needed = [*series_keys(labelled), "date", "adj_close", "label", *POOLED_FEATURES]
-    labelled = materialize(labelled.select(needed), "examples")
+    needed = dict.fromkeys([*series_keys(labelled), "date", "adj_close", "label", *features])
+    labelled = materialize(labelled.select(*needed), "examples")
     day, label = F.col("date"), F.col("label")
     is_example = (F.col("adj_close") > 0) & label.isNotNull()
     fitting = labelled.where(is_example & (day < day_literal(fit_before)))
     held_out = is_example & (day >= day_literal(holdout_from))
 
-    model = PooledModel.fit(fitting)
-    prediction = model.predicted_return() if model else F.lit(None).cast("double")
-    scored = labelled.withColumns(
-        {"prediction": prediction, "mean_label": fitting.agg(F.avg(label)).scalar()}
-    )
+    model = PooledModel.fit(fitting, POOLED_PARAMS, features, bins)
+    unknown = labelled.withColumn("prediction", F.lit(None).cast("double"))
+    scored = model.predict(labelled) if model else unknown
+    scored = scored.withColumn("mean_label", fitting.agg(F.avg(label)).scalar())
     return scored.groupBy(*series_keys(labelled)).agg(
         count_where(held_out).alias("n_holdout"),
         F.avg(F.when(held_out, F.abs(label - F.col("prediction")))).alias("holdout_mae"),

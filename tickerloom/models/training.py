@@ -5,6 +5,7 @@ series then crosses into Python once, to be validated, refitted and scored, so t
 never cached or stored. A task only ever holds one series, which has at most one row per day.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -24,12 +25,14 @@ from tickerloom.operators.features import FEATURES, feature_matrix
 from tickerloom.operators.folds import training_rows, training_status, with_folds
 from tickerloom.operators.labels import with_labels, with_price_prediction, with_roles
 from tickerloom.operators.series import series_keys
+from tickerloom.operators.skew import shuffle_partitions
 from tickerloom.schemas import DATE, DOUBLE, INT, LONG
 
 # The tasks carry their code with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(boosting)
 cloudpickle.register_pickle_by_value(tasks)
 
+_GROUP = "candidate_group"
 _FOLD_SCORE = schemas.layout(
     fold=INT, candidate_id=INT, n_fit=LONG, valid_start=DATE, mae=DOUBLE, baseline_mae=DOUBLE
 )
@@ -58,8 +61,27 @@ def build_examples(
 
 
 def cross_validate(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """The ``mae``, in scaled units, of every candidate on every fold of every trainable series."""
-    return _per_series(training_rows(examples), settings, Series.fold_scores, _FOLD_SCORE)
+    """The ``mae``, in scaled units, of every candidate on every fold of every trainable series.
+
+    Candidates that sample differently share no work, so they are given to different tasks.
+    """
+    rows, by_sampling = training_rows(examples), defaultdict(list)
+    for candidate_id, params in enumerate(settings.grid):
+        by_sampling[params.sampling].append(candidate_id)
+    groups = list(by_sampling.values())
+    if len(groups) == 1:
+        return _per_series(rows, settings, Series.fold_scores, _FOLD_SCORE)
+
+    def task(series: Series) -> Columns:
+        ids, recipe = groups[series.rows[_GROUP][0].as_py()], series.recipe
+        own = recipe._replace(grid=[recipe.grid[candidate_id] for candidate_id in ids])
+        scores = Series(series.rows, own).fold_scores()
+        return scores | {"candidate_id": [ids[place] for place in scores["candidate_id"]]}
+
+    copies = rows.withColumn(_GROUP, F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
+    partitions = len(groups) * shuffle_partitions(rows.sparkSession)
+    copies = copies.repartition(partitions, *series_keys(rows), _GROUP)
+    return _per_series(copies, settings, task, _FOLD_SCORE)
 
 
 def leak_free_scores(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -137,5 +159,6 @@ def _per_series(
         constants = {name: pa.repeat(group[name][0], size) for name in (*keys, *kept)}
         return pa.table({**constants, **columns}, schema=arrow_schema)
 
-    inputs = dict.fromkeys([*keys, "date", "fold", target, *FEATURES, *kept])
-    return rows.select(*inputs).groupBy(*keys).applyInArrow(run, schema)
+    by = [*keys, _GROUP] if _GROUP in rows.columns else keys
+    inputs = dict.fromkeys([*by, "date", "fold", target, *FEATURES, *kept])
+    return rows.select(*inputs).groupBy(*by).applyInArrow(run, schema)

@@ -110,8 +110,8 @@ class Running(NamedTuple):
 
 
 def running_sum(name: str, value: Column) -> Running:
-    """The sum of the non-null ``value`` up to and including each row."""
-    return Running(name, value, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
+    """The sum of the non-null ``value`` up to and including each row; null before the first."""
+    return Running(name, value, F.sum, lambda before, own: F.coalesce(before + own, before, own))
 
 
 def running_max(name: str, value: Column, include_current: bool = True) -> Running:
