@@ -15,14 +15,19 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def ratio(part: Column, whole: Column) -> Column:
+    """``part / whole``; null if either is null, ``whole`` is 0 or the result overflows."""
+    return finite(F.try_divide(part, whole))
+
+
 def growth(now: Column, before: Column) -> Column:
-    """``now / before - 1``; null if either is null or ``before`` is 0."""
-    return F.try_divide(now, before) - 1
+    """``now / before - 1``, or null like :func:`ratio`."""
+    return ratio(now, before) - 1
 
 
 def gain_on(price: Column, later: Column) -> Column:
-    """The return ``(later - price) / price``; null if either is null or ``price`` is 0."""
-    return F.try_divide(later - price, price)
+    """The return ``(later - price) / price``, or null like :func:`ratio`."""
+    return ratio(later - price, price)
 
 
 def restated(old: Column, new: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import growth
+from tickerloom.functions.numbers import growth, ratio
 from tickerloom.operators.series import (
     by_date,
     forward_fill,
@@ -49,7 +49,7 @@ def feature_matrix(
     )
     derived = {
         "vrat": F.try_divide(F.col("short") / SHORT_VOLUME_ROWS, F.col("long") / LONG_VOLUME_ROWS),
-        "drat": F.try_divide("dividends", price),
+        "drat": ratio(F.col("dividends"), price),
     }
     for divisor in MOMENTUM_DIVISORS:
         derived[f"adj{divisor}"] = growth(price, F.lag(price, window // divisor).over(order))
