@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.building import frame, rows_of, session_for_large_data
 from tickerloom.market import Market
 from tickerloom.operators import skew
-from tickerloom.queries import examples, feeds, history, models
+from tickerloom.queries import examples, feeds, history, models, panel
+
+FEED_SCAN = r"FileScan parquet \[[^\]]*market_time"
 
 
 def plan_of(result):
@@ -55,6 +57,32 @@ def test_running_aggregates_over_ranges_equal_plain_windows(lopsided):
     assert rows_of(actual) == rows_of(expected)
 
 
+def test_both_plans_of_a_running_sum_skip_nulls_alike(lopsided):
+    total = skew.running_sum("total", F.when(F.col("id") % 300 == 150, F.col("x")))
+    ranged = skew.with_running(lopsided, ["key"], ["id"], total)
+    plain = skew.with_running(lopsided, ["key"], ["id"], total, may_be_hot=False)
+    assert rows_of(ranged) == rows_of(plain)
+
+
+def test_the_start_date_reaches_the_scan(spark, sample_dir):
+    verbose = spark.newSession()
+    verbose.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+    plan = plan_of(feeds.bars_ingest(verbose, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(market_time,1980-01-01\)", plan)
+
+
+@pytest.mark.parametrize("query", [panel.last_close_snapshot, panel.panel_fill_runs])
+def test_a_calendar_that_is_used_often_does_not_scan_the_feeds_again(spark, sample_dir, query):
+    assert len(re.findall(FEED_SCAN, plan_of(query(spark, sample_dir)))) == 2
+
+
+def test_the_features_scan_each_feed_once_for_values_and_once_for_dates(spark, sample_dir):
+    features = examples.feature_matrix(spark, sample_dir)
+    features.toArrow()
+    executed = plan_of(features).split("== Initial Plan ==")[0]
+    assert len(re.findall(FEED_SCAN, executed)) == 4
+
+
 def test_repeated_downloads_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(feeds.bars_ingest(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(ticker#\d+, date.*\n.*GroupLimit.*Partial", plan)

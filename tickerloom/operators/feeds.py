@@ -42,8 +42,10 @@ def with_local_day(raw: DataFrame) -> DataFrame:
 
 def dated_rows(raw: DataFrame, start: str | None = None) -> DataFrame:
     """The rows with a readable day, from ``start`` on if it is given."""
-    day = F.col("date")
-    return with_local_day(raw).where(day >= day_literal(start) if start else day.isNotNull())
+    if start:
+        # Days sort like their text, and a filter on the text reaches the scan.
+        raw = raw.where(F.col("market_time") >= day_literal(start).cast("string"))
+    return with_local_day(raw).where(F.isnotnull("date"))
 
 
 def current_rows(dated: DataFrame, feed: Feed) -> DataFrame:

@@ -8,9 +8,10 @@ from tickerloom.functions.dates import PERIODS, day_number, next_period_start
 from tickerloom.functions.numbers import TOLERANCE
 from tickerloom.market import Market
 from tickerloom.operators.adjust import dividend_ratio
-from tickerloom.operators.calendar import align_to_calendar, on_calendar
+from tickerloom.operators.calendar import align_to_calendar, build_calendar, on_calendar
 from tickerloom.operators.feeds import TICKER_DAY
 from tickerloom.operators.series import by_date, with_rolling_maxima
+from tickerloom.scratch import materialize
 
 
 def describe_calendar(market: Market) -> DataFrame:
@@ -45,7 +46,7 @@ def price_staleness(market: Market) -> DataFrame:
     No later bar has a close, so that price is adjusted by its own day's dividend only, and an
     aggregate finds it without sorting the history.
     """
-    close, calendar = F.col("close"), market.calendar()
+    close, calendar = F.col("close"), build_calendar(materialize(market.dates(), "dates"))
     adjusted = close * dividend_ratio(close, F.col("dividends"))
     last_priced = (
         market.days()
@@ -73,7 +74,7 @@ def fill_runs(market: Market) -> DataFrame:
         F.col("dividends").alias("own_dividends"),
         F.when(F.isnotnull("bar_id"), F.col("date")).alias("last_bar"),
     )
-    calendar = market.calendar()
+    calendar = build_calendar(materialize(market.dates(), "dates"))
     panel = align_to_calendar(days, calendar, fill=["dividends", "last_bar"])
     repeated = (F.col("dividends") != 0) & F.isnull("own_dividends")
     runs = (
