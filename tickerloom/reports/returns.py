@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import count_where
+from tickerloom.functions.columns import count_where, evaluated_once
 from tickerloom.functions.dates import time_literal
 from tickerloom.functions.numbers import TOLERANCE, finite, gain_on, growth, restated
 from tickerloom.market import Market
 from tickerloom.operators.adjust import dividend_factor
 from tickerloom.operators.feeds import ACTIONS, BARS, TICKER_DAY, Feed
-from tickerloom.operators.series import by_date, throughout, with_rolling_maxima
+from tickerloom.operators.series import by_date, series_keys, throughout, with_rolling_maxima
 from tickerloom.operators.sketches import estimate_quantiles
 from tickerloom.operators.universe import BENCHMARK
 
@@ -137,3 +137,37 @@ def rank_upside(predictions: DataFrame, places: int, benchmark: str = BENCHMARK)
         .where(F.col("place") <= places)
         .withColumn("over_benchmark", F.col("predict_pct") - yardstick)
     )
+
+
+def track_targets(targets: DataFrame, panel: DataFrame, window: int) -> DataFrame:
+    """Follow each price target, ``predict``, through the ``window`` panel rows from its ``date``.
+
+    It is ``reached`` on the first day whose adjusted close gets there. Otherwise it is ``open``
+    until all those rows exist, and then ``missed``. A series' prices travel as one array, which
+    the calendar bounds, so no target is paired with each row of its window.
+    """
+    keys, predict = series_keys(panel), F.col("predict")
+    since = panel.where(F.col("date") >= targets.agg(F.min("date")).scalar())
+    in_order = F.sort_array(F.collect_list(F.struct("date", "adj_close")))
+    paths = since.groupBy(*keys).agg(in_order.alias("path"))
+    paths = paths.select(*keys, "path.date", "path.adj_close").toDF(*keys, "days", "prices")
+    reaching = F.transform("prices", lambda price: price >= predict - TOLERANCE)
+    rows = (
+        targets.select(*keys, "date", predict)
+        .join(paths, keys)
+        .withColumn("start", F.array_position("days", F.col("date")).cast("int"))
+        .where(F.col("start") > 0)
+        .withColumn("prices", F.slice("prices", F.col("start"), window))
+        .withColumn("steps", evaluated_once(F.array_position(reaching, True).cast("int")))
+    )
+    reached, n_rows = F.col("steps") > 0, F.size("prices")
+    unreached = F.when(n_rows == window, "missed").otherwise("open")
+    return rows.select(
+        *keys,
+        "date",
+        predict,
+        n_rows.alias("n_rows"),
+        F.array_max("prices").alias("peak"),
+        F.when(reached, F.get("days", F.col("start") + F.col("steps") - 2)).alias("reached_on"),
+        F.when(reached, "reached").otherwise(unreached).alias("status"),
+    )
