@@ -1,5 +1,6 @@
 """Small inputs for the tests. All tickers, prices and files are made up."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -78,6 +79,19 @@ def write_data_folder(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def unreadable(folder, *partitions):
+    """Deliberately corrupt some partitions of stored tables for a while, so that a read fails."""
+    files = [list(folder.rglob(f"*={number}/*.parquet")) for number in partitions]
+    assert all(files)
+    contents = {file: file.read_bytes() for own in files for file in own}
+    for file in contents:
+        file.write_bytes(b"corrupt")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 class Feeds:
     """Collects listings and downloads, numbering them as they are added."""
 

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.building import SMALL_SETTINGS, Feeds, day, frame, rows_of, small_market
+from tests.building import SMALL_SETTINGS, Feeds, day, frame, rows_of, series, small_market
 from tests.comparing import assert_same_rows, to_frame
 from tickerloom.models import pooled
 from tickerloom.models.boosting import TreeParams
 from tickerloom.models.training import build_examples
+from tickerloom.operators.features import FEATURES
 from tickerloom.operators.folds import WalkForward
 from tickerloom.plans import forecast
 from tickerloom.plans.daily import STAGES, DailyRun, Workspace
 from tickerloom.plans.panel import run_panel
+from tickerloom.reports.returns import track_targets
 from tickerloom.sources.csv_files import read_universe_csv
 from tickerloom.sources.warehouse import StoredTable
 
@@ -134,7 +136,9 @@ def test_the_daily_chain_resumes_without_repeating_a_load(spark, market, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(DailyRun, "load_predictions", load_then_die)
         run.run()
-    assert run.run() == list(STAGES[2:])
+    # The feeds are needed only by the first stage.
+    run = replace(run, feed_bars=None, feed_actions=None)
+    assert run.run() == list(STAGES[STAGES.index("load_predictions") :])
     assert run.run() == []
 
     loaded = workspace.predictions_table().read()
@@ -158,15 +162,42 @@ def test_the_daily_chain_copes_with_empty_feeds(spark, tmp_path):
 
 def test_pooled_boosting_on_bin_statistics_equals_boosting_on_the_rows(spark):
     random = np.random.default_rng(5)
-    values = random.normal(0, 0.2, (300, 7))
-    values[:, 6] = np.abs(values[:, 6] + values[:, 3] + (values[:, 4] > 0))
-    schema = ", ".join(f"{name} double" for name in [*pooled.POOLED_FEATURES, "label"])
+    values = random.normal(0, 0.2, (300, 9))
+    values[:, 8] = np.abs(values[:, 8] + values[:, 0] + (values[:, 1] > 0))
+    values[:, 4] = 0
+    schema = ", ".join(f"{name} double" for name in [*FEATURES, "label"])
     examples, params = frame(spark, schema, values.tolist()), TreeParams(n_estimators=15)
 
-    model = pooled.PooledModel.fit(examples, params)
-    columns = [*pooled.feature_bins(), pooled.tamed(F.col("label")), model.predicted_return()]
-    rows = np.array(examples.select(columns).collect())
+    model = pooled.PooledModel.fit(examples, params, bins=30)
+    assert model.cuts["vrat"] == sorted(values[:, 2])[10::10] and model.cuts["splits"] == []
+    scored = pooled.with_bins(model.predict(examples), model.cuts)
+    rows = scored.select("bins", pooled.tamed(F.col("label")), "prediction").collect()
+    rows = np.array([[*own, *rest] for own, *rest in rows])
     bins, target = rows[:, :-2], rows[:, -2]
     expected = brute_force.predict(target.mean(), brute_force.boost(bins, target, params), bins)
     assert rows[:, -1] == pytest.approx(np.expm1(expected**2), abs=1e-4)
     assert pooled.PooledModel.fit(examples.limit(0)) is None
+
+
+def test_a_close_near_zero_does_not_spoil_the_forecast(spark):
+    feeds = small_market()
+    # A deliberately corrupt price, by which no other can be divided.
+    feeds.bar("SPY", day(50), 1e-310)
+    market = feeds.market(spark)
+    row = forecast.forecast(market.panel(), market.universe, SMALL_SETTINGS).where("listing_id = 1")
+    ((status, *figures),) = rows_of(row, "status", "mae", "predict_pct", "predict")
+    assert status == "ok" and np.isfinite(figures).all()
+
+
+def test_a_target_is_reached_only_within_its_window(spark):
+    prices = series(spark, adj_close=[1.0, 2.0, 3.0, 9.0, -1.0])
+    wanted = [("A", day(at), predict) for at, predict in enumerate([4.0, 2.5, 3.0, 10.0, -2.0])]
+    targets = frame(spark, "ticker string, date date, predict double", wanted)
+    tracked = track_targets(targets, prices, window=3)
+    assert [row[3:] for row in rows_of(tracked)] == [
+        (3, 3.0, None, "missed"),
+        (3, 9.0, day(2), "reached"),
+        (3, 9.0, day(2), "reached"),
+        (2, 9.0, None, "open"),
+        (1, -1.0, day(4), "reached"),
+    ]

@@ -1,15 +1,21 @@
 """Merging into stored histories and panels gives what a rebuild would."""
 
+import re
 from datetime import datetime
 from itertools import product
 from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.building import Feeds, day, rows_of, small_market
+from tests.building import Feeds, day, rows_of, small_market, unreadable
 from tests.comparing import assert_same_rows
 from tickerloom.functions.dates import time_literal
-from tickerloom.plans.history import history_with_changes, maintained_history, merge_history
+from tickerloom.plans.history import (
+    affected_rows,
+    history_with_changes,
+    maintained_history,
+    merge_history,
+)
 from tickerloom.plans.panel import add_listings, panel_table
 from tickerloom.schemas import HISTORY
 
@@ -36,6 +42,27 @@ def test_a_dividend_restates_the_past_and_merging_again_changes_nothing(spark, t
     assert rows_of(final.drop("change_kind")) == rows_of(market.history(window=2))
 
 
+def test_a_night_opens_old_years_only_for_the_tickers_with_a_dividend(spark, tmp_path):
+    feeds, nights = Feeds(), [datetime(2024, 3, 1), datetime(2024, 3, 2)]
+    for ticker in ("PAYS", "PLAIN"):
+        feeds.listing(ticker)
+        for number in (-800, -799, -400, -399, 0):
+            feeds.bar(ticker, day(number), 10.0)
+        for number, night in enumerate(nights, start=1):
+            feeds.bar(ticker, day(number), 11.0, fetched_at=night)
+    feeds.action("PAYS", day(2), 1.0, fetched_at=nights[1])
+    market, table = feeds.market(spark), maintained_history(spark, str(tmp_path))
+    first, second = (market.where(F.col("fetched_at") == time_literal(str(n))) for n in nights)
+
+    merge_history(market.fetched_before(str(nights[0])), table, "backfill", window=2)
+    with unreadable(tmp_path, 2021, 2022):
+        merge_history(first, table, "first", window=2)
+    plan = affected_rows(table, second)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"depends_until#\d+ >= 2024-01-01\) OR \(ticker#\d+ = PAYS", plan)
+    merge_history(second, table, "second", window=2)
+    assert rows_of(table.read(), *HISTORY.names) == rows_of(market.history(window=2))
+
+
 def test_adding_listings_gives_the_whole_panel_and_is_idempotent(spark, tmp_path):
     market, table = small_market().market(spark), panel_table(spark, str(tmp_path))
     add_listings(market.listing(market.universe.where("ticker = 'NEW'")), table)

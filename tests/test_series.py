@@ -11,7 +11,6 @@ from tickerloom.operators.periodic import consolidate
 from tickerloom.operators.series import (
     by_date,
     forward_fill,
-    stack,
     with_rolling_maxima,
     with_rolling_sums,
 )
@@ -80,11 +79,6 @@ def test_the_panel_fills_only_the_chosen_columns(spark):
     ]
 
 
-def test_stacking_tags_each_table_with_its_ticker(spark):
-    tables = {"A": frame(spark, "x int", [(1,)]), "B": frame(spark, "y int, x int", [(2, 3)])}
-    assert rows_of(stack(tables), "ticker", "x", "y") == [("A", 1, None), ("B", 3, 2)]
-
-
 @pytest.mark.parametrize("interval", ["date", "week", "month", "quarter"])
 def test_an_empty_source_adds_null_columns(spark, interval):
     nothing = frame(spark, "ticker string, date date, value double", [])

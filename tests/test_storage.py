@@ -12,8 +12,9 @@ from tests.building import Feeds, day, frame, rows_of, small_market, table, writ
 from tests.comparing import assert_same_rows, defined_rows
 from tickerloom import schemas, scratch
 from tickerloom.filesystem import OwnFolder
-from tickerloom.operators.wide import to_long, to_wide
-from tickerloom.sources import csv_files, exports, warehouse, wide_files
+from tickerloom.plans.forecast import read_models
+from tickerloom.sources import csv_files, exports, inputs, warehouse, wide_files
+from tickerloom.sources.ticker_files import stack_ticker_files
 from tickerloom.sources.warehouse import StoredTable
 
 PAIRS = schemas.layout(key=schemas.TEXT, value=schemas.INT)
@@ -23,6 +24,11 @@ def pairs(spark, **values):
     return frame(spark, PAIRS, list(values.items()))
 
 
+def export_as_wide_file(rows, path):
+    place = {"dataset": F.lit("main"), "position": F.lit(1), "day_index": F.lit(1)}
+    wide_files.export_wide_panels(rows.withColumns(place), path)
+
+
 def failing(spark):
     return pairs(spark, a=1).withColumn("value", F.raise_error("lost executor").cast("int"))
 
@@ -49,7 +55,7 @@ def test_a_table_can_be_replaced_from_itself(spark, tmp_path):
 
 
 def test_merges_upsert_and_clear_keys_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "MERGES_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(warehouse, "LOADS_BEFORE_COMPACTION", 2)
     stored = StoredTable(spark, str(tmp_path), PAIRS, key=["key"])
     stored.merge(pairs(spark, a=1, b=1, c=1))
     stored.merge(pairs(spark, a=2, d=2), clear=pairs(spark, a=0, b=0))
@@ -66,6 +72,29 @@ def test_a_stale_version_never_wins_a_merge(spark, tmp_path):
     assert rows_of(stored.read()) == [("a", 5), ("b", 6), ("c", 5)]
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "LOADS_BEFORE_COMPACTION", 2)
+    stored = StoredTable(spark, str(tmp_path), PAIRS, key=["key"], partition="value div 10")
+    stored.merge(pairs(spark, a=1, b=11, c=21, d=22))
+    untouched = stored.read([0]).inputFiles()
+    stored.merge(pairs(spark, c=23))
+    stored.merge(pairs(spark, b=24), clear=pairs(spark, b=11))
+    assert rows_of(stored.read()) == [("a", 1), ("b", 24), ("c", 23), ("d", 22)]
+    assert rows_of(stored.read([1])) == [] and stored.read([0]).inputFiles() == untouched
+    (compacted,) = stored.read_near(pairs(spark, z=29)).inputFiles()
+    assert "=2/" in compacted
+
+
+def test_appends_are_folded_without_rewriting_the_earlier_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "LOADS_BEFORE_COMPACTION", 2)
+    stored = StoredTable(spark, str(tmp_path), PAIRS)
+    for number in range(4):
+        stored.append(pairs(spark, a=number), f"load{number}")
+    stored.append(pairs(spark, a=0), "load0")
+    assert rows_of(stored.read(), "value") == [(0,), (1,), (2,), (3,)]
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+
+
 def test_a_table_refuses_another_layout(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), PAIRS)
     with pytest.raises(ValueError, match="layout"):
@@ -85,23 +114,34 @@ def test_any_text_survives_the_universe_file_and_a_failed_update(spark, tmp_path
     assert rows_of(csv_files.read_universe_csv(spark, path)) == rows_of(universe)
 
 
-def test_a_replacement_that_stops_between_its_two_moves_is_finished(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "export, read",
+    [
+        (exports.export_parquet, inputs.read_panel),
+        (exports.export_parquet, read_models),
+        (exports.export_parquet, lambda spark, path: inputs.read_input(spark, path, "feed_bars")),
+        (csv_files.export_csv, csv_files.read_history_csv),
+        (csv_files.export_csv, csv_files.read_universe_csv),
+        (export_as_wide_file, wide_files.read_wide_csv),
+    ],
+)
+def test_a_reader_finishes_a_replacement_that_stopped(spark, tmp_path, monkeypatch, export, read):
     def die(*_):
         raise ConnectionError
 
     path = str(tmp_path / "out")
-    exports.export_parquet(pairs(spark, old=1), path)
+    old, new = (frame(spark, schemas.HISTORY, [{"date": day(0), "ticker": t}]) for t in "AB")
+    export(old, path)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(OwnFolder, "move_to", die)
-        exports.export_parquet(pairs(spark, new=2), path)
-    exports.finish_interrupted_publish(spark, path)
-    assert rows_of(spark.read.parquet(path)) == [("new", 2)]
+        export(new, path)
+    assert not Path(path).exists()
+    assert rows_of(read(spark, path), "ticker") == [("B",)]
 
 
 def wide_parts(folder, dataset):
-    files = Path(folder).glob(f"dataset_file={dataset}.csv/band=0/part=*/part-*")
-    ordered = sorted(files, key=lambda file: int(file.parent.name.removeprefix("part=")))
-    return [list(csv.reader(file.read_text().splitlines())) for file in ordered]
+    files = sorted(Path(folder).glob(f"{dataset}.csv/*.csv"))
+    return [list(csv.reader(file.read_text().splitlines())) for file in files]
 
 
 def test_a_wide_file_has_eight_columns_per_ticker_in_listing_order(spark, tmp_path):
@@ -129,28 +169,38 @@ def test_a_large_wide_file_continues_in_parts_and_reads_back_exactly(spark, tmp_
     wide_files.export_wide_panels(market.dataset_panels(), path, cells_per_part=1_000)
     parts = wide_parts(path, "main")
     dates = [line[0] for part in parts for line in part[1:]]
-    assert len(parts) > 2 and {part[0][0] for part in parts} == {"date"}
+    assert len(parts) > 2 and all(part[0] == parts[0][0] for part in parts)
+    assert {len(line) for part in parts for line in part} == {5 * 8 + 2}
     assert dates == sorted(set(dates))
     expected = market.listing(market.universe.where("dataset = 'main'")).panel()
-    actual = wide_files.read_wide_csv(spark, f"{path}/dataset_file=main.csv")
+    actual = wide_files.read_wide_csv(spark, f"{path}/main.csv")
     assert_same_rows(actual.toArrow(), expected.toArrow(), tolerance=0)
 
 
-def test_a_very_wide_dataset_is_cut_into_bands_that_read_back_as_whole_lines(spark, tmp_path):
-    feeds, path = small_market(), str(tmp_path / "wide")
-    wide_files.export_wide_panels(feeds.market(spark).dataset_panels(), path, 1_000, 2)
-    assert {len(part[0]) for part in wide_parts(path, "main")} == {2 * 8 + 2}
+def test_wide_files_read_back_when_they_are_split_between_tasks(spark, tmp_path):
+    feeds, path, splitting = small_market(), str(tmp_path / "wide"), spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "5k")
+    for tag in ("_hidden", ".a/b *", ""):
+        feeds.listing('two\nlines, "quoted"\r\n', dataset=tag)
+    feeds.bar('two\nlines, "quoted"\r\n', day(0), 1.0)
+    wide_files.export_wide_panels(feeds.market(spark).dataset_panels(), path)
     expected = defined_rows("panel_wide_export", write_data_folder(tmp_path, **feeds.tables()))
-    assert_same_rows(wide_files.read_wide_lines(spark, path).toArrow(), expected)
-
-
-def test_chosen_tickers_pivot_to_columns_and_back(spark):
-    panel, tickers = small_market().market(spark).panel(), ["COIN_1", "AAA.X", "COIN_1"]
-    wide = to_wide(panel, tickers)
-    assert wide.columns[:2] == ["date", "Dividends_COIN_1"]
-    assert wide.columns[16:] == ["Volume_AAA.X", "date_num"]
-    expected = panel.where(F.col("ticker").isin(tickers))
-    assert_same_rows(to_long(wide).toArrow(), expected.toArrow(), tolerance=0)
+    assert_same_rows(wide_files.read_wide_lines(splitting, path).toArrow(), expected)
+
+
+def test_any_ticker_comes_back_from_the_name_of_its_download(spark, tmp_path):
+    tickers = ["BRK.B", "^GSPC", "_A_1", ".x", "", " a+b%20 ", "é", "e\u0301"]
+    tickers += ["a/b.csv", "part-1", "*"]
+    text = "Date,Close,Volume\n2024-01-02 00:00:00+09:00,0.1,9007199254740993\n2024-01-03,NaN,"
+    layout = "tag string, part int, place int, line string"
+    lines = frame(spark, layout, [(ticker, 0, 0, text) for ticker in tickers])
+    folder = str(tmp_path / "files")
+    csv_files.export_tagged_lines(lines, folder)
+    rows = [(day(1), 0.1, 2**53 + 1), (day(2), None, None)]
+    stacked = rows_of(stack_ticker_files(spark, folder), "ticker", "date", "close", "volume")
+    assert stacked == [(ticker, *row) for ticker in sorted(tickers) for row in rows]
+    csv_files.export_tagged_lines(lines.limit(0), folder)
+    assert stack_ticker_files(spark, folder).count() == 0
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):

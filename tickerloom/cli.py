@@ -19,14 +19,15 @@ from tickerloom.operators.feeds import DEFAULT_START
 from tickerloom.operators.folds import WalkForward
 from tickerloom.operators.labels import LABEL_KINDS
 from tickerloom.plans import csv_loads, daily, forecast, history, panel
-from tickerloom.plans.load_requests import RequestedTables
+from tickerloom.plans.load_requests import FileArchive, RequestedTables
 from tickerloom.queries.catalog import QUERIES
 from tickerloom.reports.feed_quality import rejected_rows
+from tickerloom.reports.returns import track_targets
 from tickerloom.session import build_session
 from tickerloom.sources.csv_files import read_landed_files
-from tickerloom.sources.exports import export_parquet
+from tickerloom.sources.exports import export_parquet, published
 from tickerloom.sources.inputs import read_input, read_panel, stream_table, table_path
-from tickerloom.sources.ticker_files import read_ticker_files
+from tickerloom.sources.ticker_files import read_ticker_files, stack_ticker_files
 from tickerloom.sources.warehouse import CatalogTable, StoredTable
 from tickerloom.sources.wide_files import read_wide_csv
 from tickerloom.streaming import bars as bar_streams
@@ -124,10 +125,14 @@ def _columns(args: Namespace) -> T.StructType:
     return _LAYOUTS.get(args.columns) or T.DataType.fromDDL(args.columns)
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _landed_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.files.rstrip("/").endswith(".parquet"):
+    if _is_table(args.files):
         return read_input(spark, args.files, "csv_files")
-    return read_landed_files(spark.read, args.files)
+    return read_landed_files(spark, args.files)
 
 
 def _staged_files(spark: SparkSession, args: Namespace) -> StagedFiles:
@@ -150,6 +155,12 @@ def _import_files(spark: SparkSession, args: Namespace) -> None:
         export_parquet(read_ticker_files(spark, args.files, table), table_path(args.data, table))
 
 
+@_command("stack-files", {"--files": _required("folder of <ticker>.csv")}, _OUTPUT)
+def _stack_files(spark: SparkSession, args: Namespace) -> None:
+    """Stack downloads with one CSV per ticker into one long table of prices."""
+    export_parquet(stack_ticker_files(spark, args.files), args.output)
+
+
 @_command("history", _MARKET, _WINDOW, _OUTPUT)
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Export the dividend-adjusted history as CSV."""
@@ -206,6 +217,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     export_parquet(scores, args.output)
 
 
+@_command("track", _PANEL, {"--targets": _required("stored scores")}, _WINDOW, _OUTPUT)
+def _track(spark: SparkSession, args: Namespace) -> None:
+    """Show when stored price targets were reached, and which are open or missed."""
+    targets = spark.read.parquet(published(spark, args.targets))
+    export_parquet(track_targets(targets, _panel(spark, args), args.window), args.output)
+
+
 @_command(
     "backtest", _MARKET, _SETTINGS, _TABLE, _OUTPUT, {"--cutoffs": _required("days", nargs="+")}
 )
@@ -297,21 +315,22 @@ def _run_requests(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-requests", _REQUESTS, _TABLES, _STREAM)
 def _stream_requests(spark: SparkSession, args: Namespace) -> None:
-    """Carry out load requests as they arrive."""
-    load_streams.stream_requests(
-        stream_table(spark, args.requests, "load_requests"),
-        _staged_files(spark, args),
-        RequestedTables(spark, args.tables, _columns(args)),
-        _stream_options(args),
-    ).awaitTermination()
+    """Carry out load requests as they arrive, while files keep landing."""
+    requests = stream_table(spark, args.requests, "load_requests")
+    archive = FileArchive(spark, f"{args.tables}/archive", _columns(args))
+    state = archive, RequestedTables(spark, args.tables, _columns(args)), _stream_options(args)
+    if _is_table(args.files):
+        files = stream_table(spark, args.files, "csv_files")
+        load_streams.serve_deliveries(requests, files, *state).awaitTermination()
+    else:
+        load_streams.serve_folder(requests, args.files, *state).awaitTermination()
 
 
 @_command("stream-files", {"--files": _required("landing folder")}, _COLUMNS, _TABLES, _STREAM)
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
-    """Append each CSV file that lands in a folder exactly once."""
-    files = read_landed_files(spark.readStream, args.files)
+    """Append each CSV file that lands in a folder, or is overwritten there, exactly once."""
     target = load_streams.LandedLines(spark, args.tables, _columns(args))
-    load_streams.stream_files(files, target, _stream_options(args)).awaitTermination()
+    load_streams.watch_folder(args.files, target, _stream_options(args)).awaitTermination()
 
 
 @_command("stream-bars", _BARS, _UNIVERSE, _START, _TABLE, _STREAM)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,14 +11,19 @@ from pyspark.sql import SparkSession
 class Location:
     """A path on the cluster's shared storage."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A parent passes on what takes several calls into the JVM to look up.
+        self._parse = parent._parse if parent else spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._parse(self.path)
+        if parent:
+            self._fs = parent._fs
+        else:
+            self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -28,6 +34,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def glob(self, pattern: str) -> list[Location]:
+        """The entries below this folder that match ``pattern`` level by level."""
+        found = [self]
+        for step in pattern.split("/"):
+            folders = [place for place in found if place._fs.isDirectory(place._path)]
+            found = [each / name for each in folders for name in fnmatch.filter(each.names(), step)]
+        return found
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -61,7 +75,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 SERIAL_EPOCH = "1899-12-30"
 PERIODS = ("week", "month", "quarter")
 
+_UNIX_EPOCH = "1970-01-01 00:00:00"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 
 
@@ -20,6 +21,16 @@ def time_literal(time: str) -> Column:
     return F.lit(time).cast("timestamp_ntz")
 
 
+def utc_time(instant: Column) -> Column:
+    """An instant as a zoneless UTC time, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_UNIX_EPOCH))
+
+
+def utc_micros(time: Column) -> Column:
+    """A zoneless UTC time in microseconds from 1970."""
+    return ((time - time_literal(_UNIX_EPOCH)).cast("decimal(18, 6)") * 10**6).cast("long")
+
+
 def parse_day(text: Column) -> Column:
     """The date if ``text`` is exactly a real day written ``YYYY-MM-DD``, else null."""
     return F.regexp_extract(text, rf"{_ISO_DAY}\z", 0).try_cast("date")

@@ -15,8 +15,10 @@ from tickerloom.operators import feeds
 from tickerloom.operators.adjust import DEFAULT_WINDOW, adjust_prices, with_realised_peak
 from tickerloom.operators.calendar import align_to_calendar, build_calendar, dates_by_membership
 from tickerloom.operators.feeds import ACTIONS, BARS, DEFAULT_START, TICKER_DAY, Feed
+from tickerloom.operators.series import partition_by_series
 from tickerloom.operators.skew import is_small, join_spread, running_sum, with_running
 from tickerloom.operators.universe import listed_only
+from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import read_input, table_path
 
 # A typical number of days in a ticker's history.
@@ -25,7 +27,7 @@ _HISTORY_DAYS = 5_000
 
 @dataclass(frozen=True, eq=False)
 class Market:
-    """Raw price and action downloads, and the listings to process. Every view is lazy.
+    """Raw price and action downloads, and the listings to process.
 
     Prices count from ``start`` on; actions count however old they are.
     """
@@ -107,6 +109,10 @@ class Market:
             return self._ticker_days().select("date").distinct()
         return dates_by_membership(self._ticker_days(), self.listed)
 
+    def tickers(self) -> DataFrame:
+        """Every ``ticker`` of :meth:`days`, once."""
+        return self.listed(self._ticker_days().select("ticker").distinct())
+
     def calendar(self) -> DataFrame:
         """Every date that a listed ticker has, numbered."""
         return build_calendar(self.dates())
@@ -120,21 +126,9 @@ class Market:
         return align_to_calendar(series, calendar, fill).select(*schemas.PANEL.names)
 
     def dataset_panels(self) -> DataFrame:
-        """One panel per ``dataset``, each on the calendar of its own listings.
-
-        ``position`` numbers a dataset's tickers from 1, in the order of their first listings.
-        """
-        firsts = self.universe.groupBy("dataset", "ticker").agg(F.min("listing_id").alias("first"))
-        members = with_running(firsts, ["dataset"], ["first"], running_sum("position", F.lit(1)))
-
-        def per_dataset(rows: DataFrame) -> DataFrame:
-            return join_spread(members, rows, ["ticker"], fan_out=_HISTORY_DAYS)
-
-        calendars = build_calendar(dates_by_membership(self._ticker_days(), per_dataset))
-        series = adjust_prices(per_dataset(self.days())).select(
-            "dataset", "position", *TICKER_DAY, *schemas.PANEL_FIELDS
-        )
-        return align_to_calendar(series, calendars, schemas.PANEL_FIELDS, ["position"])
+        """One panel per ``dataset``. Prices are adjusted once, however many list a ticker."""
+        series = adjust_prices(self.days()).select(*TICKER_DAY, *schemas.PANEL_FIELDS)
+        return dataset_panels(materialize(series, "adjusted"), self.universe)
 
     def _ticker_days(self) -> DataFrame:
         bars, actions = (self._dated[feed].select(*TICKER_DAY) for feed in (BARS, ACTIONS))
@@ -153,3 +147,20 @@ class Market:
 
     def _current(self, feed: Feed) -> DataFrame:
         return feeds.current_rows(self._dated[feed], feed)
+
+
+def dataset_panels(history: DataFrame, universe: DataFrame) -> DataFrame:
+    """One panel per ``dataset`` from a stored history, each on the calendar of its own listings.
+
+    ``position`` numbers a dataset's tickers from 1, in the order of their first listings.
+    """
+    firsts = universe.groupBy("dataset", "ticker").agg(F.min("listing_id").alias("first"))
+    members = with_running(firsts, ["dataset"], ["first"], running_sum("position", F.lit(1)))
+
+    def per_dataset(rows: DataFrame) -> DataFrame:
+        return join_spread(members, rows, ["ticker"], fan_out=_HISTORY_DAYS)
+
+    calendars = build_calendar(dates_by_membership(history.select(*TICKER_DAY), per_dataset))
+    series = per_dataset(history).select("dataset", "position", *TICKER_DAY, *schemas.PANEL_FIELDS)
+    series = partition_by_series(series)
+    return align_to_calendar(series, calendars, schemas.PANEL_FIELDS, ["position"])

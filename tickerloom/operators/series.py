@@ -116,9 +116,3 @@ def with_rolling_sums(
         .withColumns({name: total(size) for name, size in sizes.items()})
         .drop("_term", "_block")
     )
-
-
-def stack(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One long table from separate tables per ticker; columns that a table lacks are null."""
-    tagged = [frame.withColumn("ticker", F.lit(ticker)) for ticker, frame in frames.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

@@ -1,12 +1,15 @@
 """CSV files with a header, in a dialect that returns every digit and every character unchanged."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from tickerloom import schemas
-from tickerloom.sources.exports import finish_interrupted_publish, publish
+from tickerloom.filesystem import Location
+from tickerloom.functions.dates import utc_time
+from tickerloom.sources.exports import publish, published
 
 # Quotes are doubled rather than escaped with a backslash, and nothing is trimmed.
 _DIALECT = {
@@ -16,6 +19,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _SUFFIX = ".csv"
+_EMPTY_TAG = "%"
 # Unless null has a spelling of its own, Spark also reads quoted empty text as null.
 _NEVER_IN_TEXT = "\uffff"
 
@@ -23,21 +27,74 @@ _NEVER_IN_TEXT = "\uffff"
 DATASET_FILE = "dataset_file"
 
 
-def dataset_file_name(dataset: Column) -> Column:
-    """The name of a dataset's file, safe on any file system."""
-    return F.concat(F.url_encode(dataset), F.lit(_SUFFIX))
+def file_name_of(tag: Column) -> Column:
+    """The name of a dataset's or a ticker's file: safe on any file system, and never hidden."""
+    name = F.regexp_replace(F.replace(F.url_encode(tag), F.lit("*"), F.lit("%2A")), r"\+", "%20")
+    for start, escaped in ((r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\A\z", _EMPTY_TAG)):
+        name = F.regexp_replace(name, start, escaped)
+    return F.concat(name, F.lit(_SUFFIX))
+
+
+def tag_of(file_url: Column) -> Column:
+    """The tag in the name of a file, or of the folder of a part; undoes :func:`file_name_of`."""
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
+    def tag(name: Column) -> Column:
+        return F.when(name == _EMPTY_TAG, "").otherwise(decoded(name))
 
-def tag_of(file_name: Column) -> Column:
-    """What a file is named after; the inverse of :func:`dataset_file_name`."""
-    return F.url_decode(F.left(file_name, F.length(file_name) - len(_SUFFIX)))
+    last_steps = F.substring_index(file_url, "/", -2)
+    name = F.regexp_extract(last_steps, r"(?:\A|/)([^/]*)\.csv(?:/part-[^/]*)?\z", 1)
+    # The name is encoded once more as part of a URL. The array lets each step be computed once.
+    return F.transform(F.transform(F.array(name), decoded), tag)[0]
+
+
+def export_tagged_lines(lines: DataFrame, path: str) -> None:
+    """Replace the folder ``path`` with the files ``<tag>.csv/part-<part>.csv``.
+
+    ``lines`` has the ``tag``, the ``part``, a ``place`` within it and the finished ``line``, which
+    Spark's CSV writer would quote a second time. They are written as text and then renamed.
+    """
+    folders = "name", "part"
+    named = lines.select(file_name_of(F.col("tag")).alias("name"), "part", "place", "line")
+    ordered = named.repartition(*folders).sortWithinPartitions(*folders, "place").drop("place")
+
+    def write(folder: str) -> None:
+        target = Location(lines.sparkSession, folder)
+        text = target.new_subfolder("text")
+        ordered.write.partitionBy(*folders).text(text.path)
+        for file in text.glob("name=*/part=*/part-*"):
+            name, part = (unquote(step.split("=", 1)[1]) for step in file.path.split("/")[-3:-1])
+            (target / name).make_folder()
+            file.move_to(target / name / f"part-{int(part):07d}{_SUFFIX}")
+        text.remove()
+
+    publish(lines.sparkSession, path, write)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of the files at ``path``, which end in LF or CRLF, with its ``file_url``.
+
+    ``file_place`` orders the lines of a file, and ``ending`` is what was cut from each. Large files
+    are split between tasks.
+    """
+    text = spark.read.text(published(spark, path), lineSep="\n", recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    line, has_return = F.col("value"), F.col("value").endswith("\r")
+    return text.select(
+        F.col("_metadata.file_path").alias("file_url"),
+        place.alias("file_place"),
+        F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        F.when(has_return, "\r\n").otherwise("\n").alias("ending"),
+    )
 
 
 def export_csv(frame: DataFrame, path: str, per_dataset: bool = False) -> None:
     """Replace the CSV folder at ``path`` with ``frame``, which may itself be read from there."""
     writer = frame.write
     if per_dataset and not frame.isEmpty():
-        named = frame.withColumn(DATASET_FILE, dataset_file_name(F.col("dataset")))
+        named = frame.withColumn(DATASET_FILE, file_name_of(F.col("dataset")))
         writer = named.hint("rebalance", DATASET_FILE).write.partitionBy(DATASET_FILE)
     publish(frame.sparkSession, path, writer.options(**_DIALECT).csv)
 
@@ -48,7 +105,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Empty fields are null, quoted or not. Fields cannot hold line breaks, so that a large file can
     be split between tasks.
     """
-    return _reader(spark).schema(schema).csv(path)
+    return _reader(spark).schema(schema).csv(published(spark, path))
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -57,7 +114,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | None = No
     Without ``schema``, the header names the columns and all are text.
     """
     reader = _reader(spark).options(multiLine=True, nullValue=_NEVER_IN_TEXT)
-    return reader.csv(path, schema=schema)
+    return reader.csv(published(spark, path), schema=schema)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -75,7 +132,6 @@ def read_universe_csv(spark: SparkSession, path: str, dataset: str = "default")
     Known columns get their declared types and all others stay text. Only ``ticker`` is required:
     a plain list is numbered in file order and tagged with ``dataset``.
     """
-    finish_interrupted_publish(spark, path)
     listings = read_export(spark, path)
     if "ticker" not in listings.columns:
         raise ValueError(f"{path} has no ticker column")
@@ -91,20 +147,24 @@ def read_universe_csv(spark: SparkSession, path: str, dataset: str = "default")
     return listings.withColumns(columns)
 
 
-def read_landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files of a landing folder, one row each, in the layout of the ``csv_files`` table.
+def read_landed_files(spark: SparkSession, folder: str, since: int | None = None) -> DataFrame:
+    """The files that are in a landing folder now, in the layout of the ``csv_files`` table.
 
-    Pass ``spark.read`` for the files that are there now, or ``spark.readStream`` to follow it.
+    A file that is overwritten gets a new ``file_id``. Files are opened only if their ``content``
+    is used, and never if they were last changed before ``since``, in microseconds from 1970.
     """
-    uri = F.col("_metadata.file_path")
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(uri, file_time()).alias("file_id"),
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    uri, changed = F.col("_metadata.file_path"), F.col("modificationTime")
+    if since is not None:
+        files = files.where(changed >= F.timestamp_micros(F.lit(since)))
+    return files.select(
+        F.xxhash64(uri, changed, "length").alias("file_id"),
         uri.alias("uri"),
-        file_time().alias("landed_at"),
-        F.col("value").alias("content"),
+        utc_time(changed).alias("landed_at"),
+        F.col("content").cast("string").alias("content"),
     )
 
 
 def file_time() -> Column:
     """When the file that a row is read from was last changed, in UTC."""
-    return F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
+    return utc_time(F.col("_metadata.file_modification_time"))

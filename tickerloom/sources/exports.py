@@ -27,18 +27,22 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise
     if target.exists():
         target.move_to(Location(spark, staged.path + _PREVIOUS))
-    staged.move_to(target)
+    # A reader may have completed the replacement meanwhile.
+    if staged.exists():
+        staged.move_to(target)
 
 
-def finish_interrupted_publish(spark: SparkSession, path: str) -> None:
-    """Complete a :func:`publish` that stopped after it had set the earlier output aside."""
+def published(spark: SparkSession, path: str) -> str:
+    """``path``, after completing a :func:`publish` that had only set the earlier output aside.
+
+    Every reader of an output goes through here.
+    """
     target = Location(spark, path)
-    if target.exists():
-        return
-    names = _versions(target).names()
+    names = [] if target.exists() else _versions(target).names()
     finished = [name for name in names if name + _PREVIOUS in names]
     if finished:
         (_versions(target) / finished[-1]).move_to(target)
+    return path
 
 
 def _versions(target: Location) -> Location:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
 from tickerloom.sources.csv_files import read_csv, read_universe_csv
+from tickerloom.sources.exports import published
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of ``schemas.INPUT_TABLES``: as CSV if ``path`` ends in ``.csv``, else Parquet."""
     schema = schemas.INPUT_TABLES[table]
     if not path.rstrip("/").endswith(".csv"):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(published(spark, path))
     if table == "universe":
         return read_universe_csv(spark, path)
     return read_csv(spark, path, schema)
@@ -41,4 +42,4 @@ def stream_table(
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored panel."""
-    return spark.read.schema(schemas.PANEL).parquet(path)
+    return spark.read.schema(schemas.PANEL).parquet(published(spark, path))

@@ -1,35 +1,54 @@
 """Price histories that were downloaded by hand, as one CSV file per ticker."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.functions.numbers import parse_whole
+from tickerloom.functions.dates import local_day
+from tickerloom.functions.numbers import finite, parse_whole
 from tickerloom.operators.wide import FIELD_TITLES
 from tickerloom.sources.csv_files import file_time, tag_of
 
-_DATE_TITLE = "Date"
+DATE_TITLE = "Date"
 
 
 def read_ticker_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stack every ``<ticker>.csv`` under ``folder`` as ``feed_bars`` or ``feed_actions``.
+    """Read every ``<ticker>.csv`` under ``folder`` as ``feed_bars`` or ``feed_actions``.
 
-    The files share one header, with ``Date`` and the titles of the fields in any order; a file
-    with another header fails the job. A file's time of change counts as that of its download.
+    A download may be a file or a folder of parts, and its name may be percent-encoded. All share
+    one header, with ``Date`` and the titles of some fields in any order; a file with another header
+    fails the job. A file's time of change counts as that of its download.
     """
-    rows = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True).csv(
-        folder, header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True, mode="FAILFAST")
+    layout = schemas.INPUT_TABLES[table]
+    try:
+        rows = reader.csv(folder, header=True, escape='"', enforceSchema=False, multiLine=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], layout)
+
+    def titled(title: str) -> Column:
+        return F.col(title) if title in rows.columns else F.lit(None).cast("string")
+
     row_id = F.xxhash64("_metadata.file_path", file_time(), F.to_csv(F.struct("*")))
-    # Spark reports file names in URL form, except that a plus sign stays one.
-    file_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    columns = {name: F.col(title) for name, title in FIELD_TITLES.items()} | {
+    columns = {name: titled(title) for name, title in FIELD_TITLES.items()} | {
         "bar_id": row_id,
         "action_id": row_id,
-        "ticker": tag_of(file_name),
-        "market_time": F.col(_DATE_TITLE),
+        "ticker": tag_of(F.col("_metadata.file_path")),
+        "market_time": F.col(DATE_TITLE),
         "fetched_at": file_time(),
-        "volume": parse_whole(F.col(FIELD_TITLES["volume"])),
+        "volume": parse_whole(titled(FIELD_TITLES["volume"])),
     }
-    layout = schemas.INPUT_TABLES[table]
     return rows.select(*(columns[f.name].try_cast(f.dataType).alias(f.name) for f in layout))
+
+
+def stack_ticker_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All price downloads of ``folder`` as one long table, with a row per line.
+
+    ``date`` is the exchange's own day. NaN and infinities are null; nothing is aligned or filled.
+    """
+    prices = [finite(F.col(name)).alias(name) for name in schemas.BAR_FIELDS if name != "volume"]
+    day = local_day(F.col("market_time")).alias("date")
+    return read_ticker_files(spark, folder, "feed_bars").select(day, *prices, "volume", "ticker")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,30 +19,41 @@ from tickerloom.operators.skew import is_small
 from tickerloom.operators.versions import latest_version
 from tickerloom.scratch import materialize, scratch_scope
 
-# Pending merges are folded into the table's base once there are this many.
-MERGES_BEFORE_COMPACTION = 16
+# A partition's appends and merges are folded together once there are this many.
+LOADS_BEFORE_COMPACTION = 16
 
 _BOOKKEEPING = schemas.layout(_load=schemas.INT, _cleared=schemas.FLAG)
+_PARTITION = "table_part"
 
 
-class _Load(NamedTuple):
-    """The parts of a finished load's marker name."""
+def by_year(column: str) -> str:
+    """Partitions a table by the year of a date or time."""
+    return f"year({column})"
 
-    number: str
+
+def by_month(column: str) -> str:
+    """Partitions a table by the month of a date or time."""
+    return f"year({column}) * 100 + month({column})"
+
+
+class _Part(NamedTuple):
+    """What one load wrote to one partition."""
+
+    partition: int
     kind: str
     folder: str
-    load_id: str
 
 
 class StoredTable:
     """A table kept as one Parquet folder per load, for clusters without a transactional format.
 
-    A load counts once its marker file is in ``_loads``, so a failed load is never seen and a load
-    may read the table that it changes. A load whose ``load_id`` has finished before is skipped,
-    which makes restarts safe. A table has one writer at a time.
+    A load counts once its marker, which lists the folders in use, is in ``_loads``. So a failed
+    load is never seen, and a load may read the table that it changes. A load whose ``load_id``
+    has finished before is skipped, which makes restarts safe. A table has one writer at a time.
 
     ``key`` names the non-null columns by which :meth:`merge` matches rows. The later merge wins,
-    unless ``version`` names columns that decide between the rows of a key.
+    unless ``version`` names columns that decide between the rows of a key. ``partition`` is SQL
+    for a row's partition number; a load neither reads nor rewrites partitions that it lacks.
     """
 
     def __init__(
@@ -52,12 +63,14 @@ class StoredTable:
         schema: T.StructType,
         key: Sequence[str] = (),
         version: Sequence[str] = (),
+        partition: str | None = None,
     ):
         self.spark = spark
         self.name = path
         self.schema = schema
         self.key = list(key)
         self.version = list(version)
+        self.partition = partition
         self._root = Location(spark, path)
         self._markers = self._root / "_loads"
         self._declare()
@@ -66,75 +79,70 @@ class StoredTable:
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """An existing table, with the layout that it was created with."""
         declared = json.loads((Location(spark, path) / "_table.json").read_text())
-        columns = {name: T.DataType.fromDDL(kind) for name, kind in declared["columns"]}
-        return cls(spark, path, schemas.layout(**columns), declared["key"], declared["version"])
+        columns = {name: T.DataType.fromDDL(kind) for name, kind in declared.pop("columns")}
+        return cls(spark, path, schemas.layout(**columns), **declared)
 
     def _declare(self) -> None:
-        columns = [[field.name, field.dataType.simpleString()] for field in self.schema]
-        layout = {"columns": columns, "key": self.key, "version": self.version}
+        layout = {
+            "columns": [[field.name, field.dataType.simpleString()] for field in self.schema],
+            "key": self.key,
+            "version": self.version,
+            "partition": self.partition,
+        }
         declaration = self._root / "_table.json"
         if not declaration.exists():
             declaration.write_text(json.dumps(layout))
         elif json.loads(declaration.read_text()) != layout:
             raise ValueError(f"{self.name} holds a table with another layout")
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later loads do not change the returned DataFrame."""
-        loads = self._current_loads()
-        merges = [load for load in loads if load.kind == "merge"]
-        resolve = self._highest_versions if self.version else self._latest_loads
-        rows = resolve(self._scan(loads), self._scan(merges)) if merges else self._scan(loads)
-        return rows.where(F.isnull("_cleared")).select(*map(named, self.schema.names))
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The rows, or those of some ``partitions``, as of now; later loads do not change them."""
+        parts = self._parts()
+        return self._rows([p for p in parts if partitions is None or p.partition in partitions])
 
-    def _latest_loads(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
-        newest = merged.groupBy(*self.key).agg(F.max("_load").alias("_load"))
-        same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
-        outdated = [*same_key, F.col("stored._load") < F.col("newest._load")]
-        return rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions into which ``rows`` fall."""
+        return {number for (number,) in rows.select(self._partition()).distinct().collect()}
 
-    def _highest_versions(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
-        """While the merged keys are few, the other rows pass through without a shuffle."""
-        keys = merged.select(*self.key)
-        if not is_small(keys):
-            return latest_version(rows, self.key, self.version)
-        contested = latest_version(rows.join(keys, self.key, "left_semi"), self.key, self.version)
-        return rows.join(keys, self.key, "left_anti").unionByName(contested)
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with one of ``rows``."""
+        return self.read(self.partitions_of(rows) if self._parts() else ())
 
     def count(self) -> int:
         return self.read().count()
 
     def load_ids(self) -> set[str]:
         """The ids of all finished loads."""
-        return {load.load_id for load in self._loads()}
+        return {name.split(".", 1)[1] for name in self._markers.names()}
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit("append", self._conform(rows), load_id)
+        self._commit("append", self._conform(rows), load_id, self._parts())
+        self._compact_crowded()
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit("replace", self._conform(rows), load_id)
+        self._commit("base", self._conform(rows), load_id, [])
 
     def merge(
         self, rows: DataFrame, load_id: str | None = None, clear: DataFrame | None = None
     ) -> None:
         """Upsert: ``rows`` take the place of the stored rows with the same key.
 
-        The keys in ``clear`` lose their stored rows too. Only the changes are written, so the
-        cost follows the size of the batch and not of the table.
+        The stored rows in ``clear`` go too; it needs their key and what decides their partition,
+        and must hold any that move to another one. Only the changes are written, so the cost
+        follows the size of the batch and not of the table.
         """
         if not self.key:
             raise ValueError(f"{self.name} has no key to merge by")
         if self.version and clear is not None:
             raise ValueError(f"keys of {self.name} change only by newer versions")
-        changes = self._conform(rows)
-        if clear is not None:
-            cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
+        changes, parts = self._conform(rows), self._parts()
+        if clear is not None and parts:
+            cleared = clear.select(*self.key, self._partition(), F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        loads = self._current_loads()
-        self._commit("merge" if loads else "replace", changes, load_id)
-        if sum(load.kind == "merge" for load in loads) + 1 >= MERGES_BEFORE_COMPACTION:
-            self.compact()
+        self._commit("merge" if parts else "base", changes, load_id, parts)
+        self._compact_crowded()
 
     def compact(self) -> None:
         """Rewrite the current rows as a single load, so that reading them is a plain scan."""
@@ -142,44 +150,84 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or interrupted loads, for a retention policy to expire."""
-        used = {load.folder for load in self._current_loads()}
+        used = {part.folder for part in self._parts()}
         unused = [n for n in self._root.names() if n.startswith("rows-") and n not in used]
         return [f"{self._root.path}/{name}" for name in unused]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(named, self.schema.names)).to(self.schema)
+    def _compact_crowded(self) -> None:
+        """Fold the partitions with many loads. Mere appends leave the earlier rows in place."""
+        parts, folded = self._parts(), set()
+        for partition in {part.partition for part in parts}:
+            own = [part for part in parts if part.partition == partition]
+            recent = [part for part in own if part.kind != "base"]
+            if len(recent) >= LOADS_BEFORE_COMPACTION:
+                folded.update(own if any(part.kind == "merge" for part in recent) else recent)
+        if folded:
+            rows = self._conform(self._rows(sorted(folded)))
+            self._commit("base", rows, None, [part for part in parts if part not in folded])
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        merges = [part for part in parts if part.kind == "merge"]
+        resolve = self._highest_versions if self.version else self._latest_loads
+        rows = resolve(self._scan(parts), self._scan(merges)) if merges else self._scan(parts)
+        return rows.where(F.isnull("_cleared")).select(*map(named, self.schema.names))
+
+    def _latest_loads(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
+        newest = merged.groupBy(*self.key).agg(F.max("_load").alias("_load"))
+        same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
+        outdated = [*same_key, F.col("stored._load") < F.col("newest._load")]
+        return rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
 
-    def _loads(self) -> list[_Load]:
-        return [_Load(*name.split(".", 3)) for name in self._markers.names()]
+    def _highest_versions(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
+        """While the merged keys are few, the other rows pass through without a shuffle."""
+        keys = merged.select(*self.key)
+        if not is_small(keys):
+            return latest_version(rows, self.key, self.version)
+        contested = latest_version(rows.join(keys, self.key, "left_semi"), self.key, self.version)
+        return rows.join(keys, self.key, "left_anti").unionByName(contested)
+
+    def _partition(self) -> Column:
+        return F.expr(self.partition or "0").alias(_PARTITION)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        declared = rows.select(*map(named, self.schema.names)).to(self.schema)
+        return declared.select("*", self._partition())
 
-    def _current_loads(self) -> list[_Load]:
-        loads = self._loads()
-        replacements = [at for at, load in enumerate(loads) if load.kind == "replace"]
-        return loads[max(replacements, default=0) :]
+    def _parts(self) -> list[_Part]:
+        markers = self._markers.names()
+        listed = json.loads((self._markers / markers[-1]).read_text()) if markers else []
+        return [_Part(*part) for part in listed]
 
-    def _scan(self, loads: list[_Load]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = schemas.joined(self.schema, _BOOKKEEPING)
-        if not loads:
+        if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        folders = [f"{self._root.path}/{load.folder}" for load in loads]
+        folders = [f"{self._root.path}/{p.folder}/{_PARTITION}={p.partition}" for p in parts]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _commit(self, kind: str, rows: DataFrame, load_id: str | None) -> None:
+    def _commit(self, kind: str, rows: DataFrame, load_id: str | None, kept: list[_Part]) -> None:
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
             raise ValueError(f"a load id may hold letters, digits and _.- only: {load_id!r}")
-        loads = self._loads()
-        if any(load.load_id == load_id for load in loads):
+        finished = dict(name.split(".", 1) for name in self._markers.names())
+        if load_id in finished.values():
             return
-        number = int(loads[-1].number) + 1 if loads else 1
-        folder = self._root.new_subfolder("rows")
+        number, folder = int(max(finished, default=0)) + 1, self._root.new_subfolder("rows")
+        if self.partition:
+            # Few files per partition, sorted so that a filter on the key skips most of each.
+            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self.key)
         try:
-            rows.withColumn("_load", F.lit(number)).write.parquet(folder.path)
+            numbered = rows.withColumn("_load", F.lit(number))
+            numbered.write.partitionBy(_PARTITION).parquet(folder.path)
         except Exception:
             folder.remove()
             raise
-        (self._markers / ".".join(_Load(f"{number:09d}", kind, folder.name, load_id))).write_text()
+        written = [name.split("=")[1] for name in folder.names() if name.startswith(_PARTITION)]
+        marker = folder / "_marker"
+        marker.write_text(json.dumps([*kept, *((int(n), kind, folder.name) for n in written)]))
+        self._markers.make_folder()
+        marker.move_to(self._markers / f"{number:09d}.{load_id}")
 
 
 class CatalogTable:

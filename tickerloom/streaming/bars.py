@@ -12,7 +12,7 @@ from tickerloom.operators.feeds import BARS, DEFAULT_START, TICKER_DAY, current_
 from tickerloom.operators.universe import listed_only
 from tickerloom.operators.versions import latest_version
 from tickerloom.schemas import DATE, DOUBLE, LONG, TEXT, TIME
-from tickerloom.sources.warehouse import StoredTable
+from tickerloom.sources.warehouse import StoredTable, by_year
 from tickerloom.streaming.batches import StreamOptions, start_batches
 
 MOMENTUM_LAGS = (25, 50, 125)
@@ -44,7 +44,7 @@ def _batch_bars(batch: DataFrame, universe: DataFrame, start: str) -> DataFrame:
 
 def current_bars_table(spark: SparkSession, path: str) -> StoredTable:
     """One bar per ticker and day, of which a stale version never displaces a newer one."""
-    return StoredTable(spark, path, _CURRENT_BARS, key=TICKER_DAY, version=BARS.version)
+    return StoredTable(spark, path, _CURRENT_BARS, TICKER_DAY, BARS.version, by_year("date"))
 
 
 def stream_current_bars(
