@@ -45,10 +45,11 @@ from tickerloom.operators.skew import join_spread, shuffle_partitions
 
 # What a set weighs in a shard beside its postings, which bounds the number of sets as well.
 _SET_WEIGHT = 128
+_COPIES_PER_SALT = 64
 
 _DOCUMENTS = (
     "doc_id long, size long, fingerprint struct<high: long, low: long>, family long, "
-    "typicality double, shingles array<long>, list_lengths array<long>"
+    "typicality double, shortest_list long, shingles array<long>, list_lengths array<long>"
 )
 _SEARCHED = "doc_id long, reached long, links array<struct<other_id: long, jaccard: double>>"
 _AT_HOME = f"{_SEARCHED}, shard long, rank long, size long, shingles array<long>"
@@ -148,9 +149,7 @@ def _search(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *common
     )
     sets = settle(sets, "sets")
-    representatives = sets.select("fingerprint", F.col("doc_id").alias("representative"))
-    copies = join_spread(linkable.select("fingerprint", "doc_id"), representatives, ["fingerprint"])
-    copies = copies.select("doc_id", "representative").where("doc_id != representative")
+    copies = _copies(linkable, sets)
 
     ratio = settings.ratio
     shards = _deal_into_shards(sets, settings.shard_postings, not every_link).groupBy("shard")
@@ -161,6 +160,25 @@ def _search(
     return described.select("doc_id", "size"), copies, at_home.select(abroad.columns).union(abroad)
 
 
+def _copies(linkable: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each copy's ``doc_id`` and ``representative``.
+
+    A set has no more copies than its shortest list has entries, and both sides of the join know
+    that length. So a large group is salted without being counted first.
+    """
+    most = shuffle_partitions(sets.sparkSession)
+    salts = F.least(F.floor(F.col("shortest_list") / _COPIES_PER_SALT) + 1, F.lit(most))
+    own_salt = F.pmod(F.xxhash64("doc_id"), salts).alias("salt")
+    members = linkable.select("doc_id", "fingerprint", own_salt)
+    representatives = sets.where(F.col("copies") > 1).select(
+        F.col("doc_id").alias("representative"),
+        "fingerprint",
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+    )
+    copies = members.join(representatives, ["fingerprint", "salt"])
+    return copies.select("doc_id", "representative").where("doc_id != representative")
+
+
 def _weight() -> Column:
     return F.size("shingles") + _SET_WEIGHT
 
@@ -274,6 +292,7 @@ def _describe(ratio: tuple[int, int], _: int, found: Repeats) -> pa.Table:
             "fingerprint": fingerprint,
             "family": family,
             "typicality": reduce_groups(np.add, np.log(lengths), bounds) / np.maximum(sizes, 1),
+            "shortest_list": reduce_groups(np.minimum, lengths, bounds),
             "shingles": as_lists(shingles.view(np.int64), bounds),
             "list_lengths": as_lists(lengths, bounds),
         }
