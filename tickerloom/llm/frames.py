@@ -24,10 +24,14 @@ CHUNK_BYTES = 2**20
 
 _BYTES_PER_CORE = 4 * 2**20
 _ROW_OVERHEAD = 64
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored, Spark hands Python small batches, and it frees the shuffle files after.
+_WHILE_STORING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 _lock = Lock()
-_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_before: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -119,20 +123,25 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     The stored table outlives any executor, and a job of many steps needs disk for one at a time.
     """
     spark = frame.sparkSession
-    with _freeing_shuffle_files(spark):
+    with _storing(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Turn the session's setting on until the last thread that needs it is done."""
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_WHILE_STORING`` to the session until the last thread that stores is done."""
+
+    def apply(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
     with _lock:
         earlier = _settings_before.setdefault(spark, [])
-        earlier.append(spark.conf.get(_FREE_SHUFFLE_FILES))
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        earlier.append({name: spark.conf.get(name) for name in _WHILE_STORING})
+        apply(_WHILE_STORING)
     try:
         yield
     finally:
         with _lock:
-            spark.conf.set(_FREE_SHUFFLE_FILES, earlier.pop())
+            apply(earlier.pop())
