@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, spaced_words
-from tickerloom.llm.repeats import Block, deal
+from tickerloom.llm.repeats import Block, Sizing, deal, deal_documents
 from tickerloom.llm.substrings import remove_repeated_passages, repeats_by_length
 
 
@@ -74,3 +74,14 @@ def test_a_very_frequent_window_reaches_its_bucket_once_per_block():
     block = Block(np.full(10_000, 7, np.uint64), np.arange(10_000), np.zeros((1, 3)))
     sent = [row for row in deal(0, block, buckets=5).to_pylist() if row["documents"] is None]
     assert [len(row["keys"]) for row in sent] == [8]
+
+
+def test_a_task_that_runs_again_deals_the_same_rows_whatever_their_order(spark):
+    def to_block(docs):
+        ids = docs["doc_id"].to_numpy()
+        return Block(ids.astype(np.uint64), np.arange(len(ids)), np.column_stack([ids] * 3))
+
+    rows = [(at, "x" * at) for at in range(60)]
+    orders = (frame(spark, "doc_id long, text string", each) for each in (rows, rows[::-1]))
+    first, again = (deal_documents(docs.coalesce(1), to_block, Sizing(500, 4)) for docs in orders)
+    assert rows_of(first) == rows_of(again)
