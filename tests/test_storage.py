@@ -75,11 +75,11 @@ def test_a_stale_version_never_wins_a_merge(spark, tmp_path):
 def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "LOADS_BEFORE_COMPACTION", 2)
     stored = StoredTable(spark, str(tmp_path), PAIRS, key=["key"], partition="value div 10")
-    stored.merge(pairs(spark, a=1, b=11, c=21, d=22))
+    stored.merge(pairs(spark, a=None, b=11, c=21, d=22))
     untouched = stored.read([0]).inputFiles()
     stored.merge(pairs(spark, c=23))
     stored.merge(pairs(spark, b=24), clear=pairs(spark, b=11))
-    assert rows_of(stored.read()) == [("a", 1), ("b", 24), ("c", 23), ("d", 22)]
+    assert rows_of(stored.read()) == [("a", None), ("b", 24), ("c", 23), ("d", 22)]
     assert rows_of(stored.read([1])) == [] and stored.read([0]).inputFiles() == untouched
     (compacted,) = stored.read_near(pairs(spark, z=29)).inputFiles()
     assert "=2/" in compacted

@@ -187,7 +187,7 @@ class StoredTable:
         return rows.join(keys, self.key, "left_anti").unionByName(contested)
 
     def _partition(self) -> Column:
-        return F.expr(self.partition or "0").alias(_PARTITION)
+        return F.coalesce(F.expr(self.partition or "0"), F.lit(0)).alias(_PARTITION)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = rows.select(*map(named, self.schema.names)).to(self.schema)
