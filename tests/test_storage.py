@@ -188,6 +188,12 @@ def test_wide_files_read_back_when_they_are_split_between_tasks(spark, tmp_path)
     assert_same_rows(wide_files.read_wide_lines(splitting, path).toArrow(), expected)
 
 
+def test_lines_keep_their_order_when_all_have_one_constant_tag(spark, tmp_path):
+    numbers = spark.range(50).selectExpr("'all' AS tag", "0 AS part", "-id AS place", "string(id)")
+    csv_files.export_tagged_lines(numbers.withColumnRenamed("id", "line"), str(tmp_path / "out"))
+    assert wide_parts(tmp_path / "out", "all") == [[[str(number)] for number in range(49, -1, -1)]]
+
+
 def test_any_ticker_comes_back_from_the_name_of_its_download(spark, tmp_path):
     tickers = ["BRK.B", "^GSPC", "_A_1", ".x", "", " a+b%20 ", "é", "e\u0301"]
     tickers += ["a/b.csv", "part-1", "*"]

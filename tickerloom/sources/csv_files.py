@@ -57,7 +57,10 @@ def export_tagged_lines(lines: DataFrame, path: str) -> None:
     Spark's CSV writer would quote a second time. They are written as text and then renamed.
     """
     folders = "name", "part"
-    named = lines.select(file_name_of(F.col("tag")).alias("name"), "part", "place", "line")
+    # If Spark sees that a folder column is constant, its writer drops the order of the lines. It
+    # cannot see that in the output of a generator.
+    opaque = F.inline(F.array(F.struct(file_name_of(F.col("tag")).alias("name"), "part")))
+    named = lines.select(opaque, "place", "line")
     ordered = named.repartition(*folders).sortWithinPartitions(*folders, "place").drop("place")
 
     def write(folder: str) -> None:
