@@ -20,7 +20,8 @@ from tickerloom.llm.tables import read_corpus_table
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are in none of the corpus's languages, and so the null and empty ones.
 
-    The languages are learned from the documents that name theirs. A null ``lang`` is filled in.
+    The languages are learned from the documents that name theirs. A text that has almost none of
+    their everyday words, as gibberish does, is in none of them. A null ``lang`` is filled in.
     """
     return keep_languages(docs, train_language_model(docs))
 

@@ -1,8 +1,10 @@
 """Language identification on two invented languages."""
 
+from collections import Counter, defaultdict
 from random import Random
+from string import ascii_lowercase
 
-import pyarrow as pa
+import numpy as np
 import pytest
 
 from tests.building import frame, rows_of
@@ -15,7 +17,7 @@ def training(spark):
     random = Random(1)
     rows = [(prose(random, 100, lang), lang) for lang in SYLLABLES for _ in range(20)]
     # A loan word that looks like the other language, and rows that teach nothing.
-    rows += [("kalomitune " * 50, "bb"), (None, "aa"), ("schüberkeit " * 99, None)]
+    rows += [("kalomitune " * 50, "bb"), (None, "aa"), ("schüberkeit " * 99, None), ("1", "ab")]
     return frame(spark, "text string, lang string", rows)
 
 
@@ -25,7 +27,34 @@ def model(training):
 
 
 def predicted(model, texts):
-    return model(pa.array(texts))["lang_pred"].to_pylist()
+    return by_id(identify_language(docs_of(model.gains.sparkSession, texts), model), "lang_pred")
+
+
+def features(word, level):
+    padded = f" {word} " if level > 1 else word
+    return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+
+
+def brute_force(training, texts):
+    """Each text's language and score, word by word."""
+    levels = []
+    for level in (0, 5, 4, 3, 2, 1):
+        counts = defaultdict(Counter)
+        for text, lang in training.where("lang != 'ab'").dropna().collect():
+            counts[lang].update(each for word in text.split() for each in features(word, level))
+        rarest = min(min(own.values()) / own.total() for own in counts.values())
+        gains = defaultdict(lambda: np.zeros(2))
+        for place, lang in enumerate(SYLLABLES):
+            total = counts[lang].total()
+            for feature, n in counts[lang].items():
+                gains[feature][place] = np.log(10 * n / total / rarest)
+        levels.append((level, gains))
+    for words in map(str.split, texts):
+        found = [[[g[f] for f in features(word, n) if f in g] for n, g in levels] for word in words]
+        known = [np.mean(next(filter(None, own)), axis=0) for own in found if any(own)]
+        evidence = sum(known, np.zeros(2)) / len(words) ** 0.5
+        odds = np.exp(evidence - evidence.max()).sum()
+        yield list(SYLLABLES)[evidence.argmax()], len(known) / len(words) / odds
 
 
 def test_a_known_word_decides_before_its_ngrams_and_an_unseen_one_backs_off(model):
@@ -34,12 +63,42 @@ def test_a_known_word_decides_before_its_ngrams_and_an_unseen_one_backs_off(mode
 
 
 def test_a_small_model_stays_within_its_bound_and_is_still_right(training):
-    small, random = train_language_model(training, max_features=240), Random(2)
-    assert len(small._gain) <= 240
+    small, random = train_language_model(training, lookup_bytes=640), Random(2)
+    assert 0 < len(small.common) <= 40
     langs = list(SYLLABLES) * 20
     assert predicted(small, [prose(random, 10, lang) for lang in langs]) == langs
 
 
+def test_every_word_counts_alike_in_memory_and_in_the_joins(large_spark, training, model):
+    random = Random(4)
+    texts = [f"{prose(random, at % 4, 'aa')} {prose(random, 2, 'bb')}" for at in range(60)]
+    texts += ["qqüqq", "qkaq qqq", "qkaloq", "qberq", "商品 ka", *["kalomitunesaripo"] * 2]
+    joined = train_language_model(large_spark.createDataFrame(training.toArrow()), lookup_bytes=0)
+    first, second = (
+        by_id(identify_language(docs_of(own.gains.sparkSession, texts), own), "lang_pred", "score")
+        for own in (model, joined)
+    )
+    assert not len(joined.common) and first == second
+    expected = brute_force(training, texts)
+    assert first == [(lang, pytest.approx(score, abs=1e-4)) for lang, score in expected]
+
+
+def test_gibberish_and_foreign_prose_in_known_letters_are_rejected(spark):
+    random = Random(5)
+    clean = [prose(random, size) for size in [1, 2, 5_000, *[40] * 120]]
+    gibberish = " ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(80))
+    foreign = " ".join(f"{word}a" for word in prose(random, 600, "bb").split() if len(word) > 13)
+    rows = [(at, text, "aa") for at, text in enumerate([*clean, gibberish, foreign])]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    assert by_id(keep_languages(docs, train_language_model(docs)), "text") == clean
+
+
+def test_one_long_text_among_a_few_does_not_make_the_others_unfamiliar(spark):
+    rows = [(0, "word " * 50_000, "aa"), (1, prose(Random(6), 200), "aa")]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    assert rows_of(keep_languages(docs, train_language_model(docs))) == rows
+
+
 def test_whole_texts_count_and_those_without_letters_are_undetermined(spark, model):
     random = Random(3)
     mostly_late = f"{prose(random, 5_000, 'aa')} {prose(random, 40_000, 'bb')}"

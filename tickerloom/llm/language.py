@@ -3,21 +3,28 @@
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification" (2016). A known word scores its log frequency in each language. An unseen word
 scores the mean over its known n-grams, of the greatest length at which it has any.
+
+The model is a table of every word and n-gram of the training texts. Its most frequent words travel
+with the tasks that scan the texts, and all other words are looked up by joins. Scores are summed
+as whole numbers, so the result depends neither on that division nor on partitioning.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
-from itertools import groupby
+from functools import cached_property, partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import (
     as_binary,
+    as_lists,
+    as_structs,
     bounds_of,
     covered,
     expand,
@@ -31,123 +38,109 @@ from tickerloom.llm.frames import (
     Columns,
     chunks,
     settle,
+    settle_result,
     spread,
+    unused_name,
     valid_text,
     with_computed,
 )
 from tickerloom.llm.words import LETTER, MARK, Texts, Words, range_hashes
+from tickerloom.operators.skew import join_spread
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
-MAX_FEATURES = 1_200_000
+LOOKUP_BYTES = 16 * 2**20
 MIN_SCORE = 0.3
+MIN_FAMILIARITY = 0.1
+# A word is an everyday word if it makes up this much of a language, so each has at most 1,000.
+EVERYDAY_FREQUENCY = 0.001
+# With fewer training texts, a language's most frequent words may be those of a single text.
+MIN_TEXTS = 100
 
 # Words are level 0 of a model, and n-grams have their length as level.
 _WORDS = 0
 # A feature that a language lacks counts as this much rarer than the rarest of its level.
 _UNSEEN_FACTOR = 10
-_TIE_LOTS = 256
+_GAIN_UNIT = 2**16
+# Every text is credited with this many everyday words, as a short one may have none by chance.
+_EVERYDAY_CREDIT = 2
 _COUNTING_BYTES = 8 * 2**20
+_SCANNED = (
+    "has_letter boolean, n_words long, n_everyday long, n_known long, "
+    "rare array<struct<feature: long, word: binary>>"
+)
 
 
-class LanguageModel:
+class LanguageModel(NamedTuple):
     """For each known word and n-gram, how much likelier than an unseen one each language has it.
 
-    ``features`` has ``lang``, ``level``, the hash ``feature`` and its ``frequency`` at that level.
+    ``gains`` has ``level``, the hash ``feature`` and a column for each of the ``languages``, and
+    ``common`` repeats its most frequent words. ``everyday`` holds the everyday words of all
+    languages, and ``everyday_shares`` how much of each language its own make up.
     """
 
-    def __init__(self, features: pa.Table):
-        features = features.sort_by([("feature", "ascending"), ("lang", "ascending")])
-        names = features["lang"].unique().sort()
-        self.languages: list[str] = names.to_pylist()
-        self._language = pc.index_in(features["lang"], names).to_numpy().astype(np.int16)
-        level, logs = features["level"].to_numpy(), np.log(features["frequency"].to_numpy())
-        rarest = np.zeros(LONGEST_NGRAM + 1)
-        np.minimum.at(rarest, level, logs)
-        self._gain = (logs - rarest[level] + np.log(_UNSEEN_FACTOR)).astype(np.float32)
-        self._features, sizes = np.unique(features["feature"].to_numpy(), return_counts=True)
-        self._bounds = bounds_of(sizes).astype(np.int32)
+    languages: list[str]
+    gains: DataFrame
+    common: pa.Table
+    everyday: np.ndarray
+    everyday_shares: list[float]
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self._features.view(np.uint64))
+    @property
+    def columns(self) -> list[str]:
+        return self.common.column_names[1:]
 
-    def __call__(self, column: pa.Array) -> Columns:
-        texts = Texts.lower_case(column)
-        kinds = texts.kinds()
-        words = texts.runs(kinds >= MARK)
-        hashes = words.hashes()
-        numbers, firsts = numbered(hashes)
-        scores = self._word_scores(words, hashes[firsts], firsts)
-        totals = reduce_groups(np.add, scores.take(numbers, axis=0), words.bounds)
-        known, totals = totals[:, -1], totals[:, :-1]
-
-        names = pa.array([*self.languages, UNDETERMINED])
-        decided = reduce_groups(np.maximum, kinds, texts.bounds) >= LETTER
-        best, score = np.full(len(column), len(self.languages)), np.zeros(len(column))
-        if self.languages:
-            # Words are not independent, so their evidence is taken to grow with a square root.
-            evidence = totals[decided] / np.sqrt(words.counts[decided, None])
-            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-            best[decided] = evidence.argmax(axis=1)
-            score[decided] = known[decided] / words.counts[decided] / odds.sum(axis=1)
-        return {"lang_pred": names.take(best), "score": score}
-
-    def _word_scores(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """A row per word at ``places``: its score in each language, then 1 if it has any."""
-        scores = self._mean_gains(_key(hashes, _WORDS), np.arange(len(places)), len(places))
-        for length in range(LONGEST_NGRAM, 0, -1):
-            unseen = np.flatnonzero(scores[:, -1] == 0)
-            if not len(unseen):
-                break
-            spelled = _spelled(words, places[unseen])
-            scores[unseen] = self._mean_gains(*_ngrams(spelled, length), len(unseen))
-        return scores
-
-    def _mean_gains(self, keys: np.ndarray, word: np.ndarray, n_words: int) -> np.ndarray:
-        found = self._index.get_indexer(keys)
-        found, word = found[found >= 0], word[found >= 0]
-        which, step = expand(self._bounds[found + 1] - self._bounds[found])
-        entries, width = self._bounds[found[which]] + step, len(self.languages)
-        cells = word[which] * width + self._language[entries]
-        sums = np.bincount(cells, self._gain[entries], n_words * width).reshape(n_words, width)
-        counts = np.bincount(word, minlength=n_words)[:, None]
-        return np.hstack([sums / np.maximum(counts, 1), counts > 0])
-
-
-def train_language_model(docs: DataFrame, max_features: int = MAX_FEATURES) -> LanguageModel:
-    """Count the words and n-grams in the ``text`` of all ``docs`` that have a ``lang``.
-
-    Words are runs of letters and marks, in lower case. The model holds at most ``max_features``:
-    for each language equally many of its most frequent words and of its n-grams of each length.
-    Rarer words are then scored by their n-grams. Repeated rows count each time.
+    def at_level(self, level: int) -> DataFrame:
+        return self.gains.where(F.col("level") == level).select("feature", *self.columns)
+
+
+def train_language_model(docs: DataFrame, lookup_bytes: int = LOOKUP_BYTES) -> LanguageModel:
+    """Count all words and n-grams in the ``text`` of all ``docs`` that have a ``lang``.
+
+    Words are runs of letters and marks, in lower case. Repeated rows count each time, and a
+    language without any word is not learned. ``lookup_bytes`` bounds the words that are held in
+    memory, and does not change any result.
     """
-    labelled = spread(docs).where(F.isnotnull("lang"))
-    labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
+    lang = F.col("lang").cast("string")
+    n_texts = dict(docs.where(F.isnotnull("lang")).groupBy(lang).count().collect())
+    columns = {name: f"language_{place}" for place, name in enumerate(sorted(n_texts))}
+    labelled = spread(docs).where(F.isnotnull("lang")).select(lang, valid_text().alias("text"))
     words = labelled.mapInArrow(_count_words, "lang string, word binary, n long")
     words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts = words.mapInArrow(_count_features, "lang string, level int, feature long, n long")
-    counts = counts.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n"))
-    # Very many rare features share a count. Their hashes rank them, so that a tie can be cut.
-    lot = F.when(F.col("n") < _TIE_LOTS, F.pmod("feature", F.lit(_TIE_LOTS))).otherwise(0)
-    priority = F.col("n") * _TIE_LOTS + lot
-    counts = settle(counts, "features").withColumn("priority", priority)
-    kept = counts.join(F.broadcast(_cutoffs(counts, max_features)), ["lang", "level"])
-    kept = kept.where(F.col("priority") > F.col("cutoff"))
-    frequency = (F.col("n") / F.col("total")).alias("frequency")
-    return LanguageModel(kept.select("lang", "level", "feature", frequency).toArrow())
+    own = (F.sum(F.when(lang == name, F.col("n"))).alias(columns[name]) for name in columns)
+    counts = counts.groupBy("level", "feature").agg(F.sum("n").alias("total"), *own)
+    counts = settle(counts, "features")
+
+    totals, scales = _scales(counts, list(columns.values()))
+    columns = {name: column for name, column in columns.items() if totals[column] > 0}
+    gains = counts.withColumns({name: _gain(name, scales[name]) for name in columns.values()})
+    is_word, room = F.col("level") == _WORDS, lookup_bytes // (8 + 4 * len(columns))
+    common = gains.where(is_word & (F.col("total") > _cutoff(counts.where(is_word), room)))
+    common = common.select("feature", *columns.values()).toArrow()
+    everyday, shares = _everyday_words(counts.where(is_word), totals[list(columns.values())])
+    shares = [share * (n_texts[name] >= MIN_TEXTS) for name, share in zip(columns, shares)]
+    return LanguageModel(list(columns), gains, common, everyday, shares)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, both from the whole ``text`` alone.
+    """Add ``lang_pred``, its ``score`` and its ``familiarity``, all from the whole ``text`` alone.
 
     The score is the language's probability times the share of words about which the model knows
-    anything. A null text or one without a letter gets ``und`` and 0, as does every text if the
-    model was trained on nothing. Ties go to the first language in sort order. Each row gives one
-    row, and an empty table an empty one. Other columns pass through, nulls included, unless they
-    have the name of an added one.
+    anything. The familiarity is the text's number of everyday words against what is usual in that
+    language: near 1 for prose, and near 0 for gibberish and for languages that were not learned.
+    It is 1 for a language with fewer than ``MIN_TEXTS`` training texts.
+
+    A null text or one without a letter gets ``und`` and zeros, as does every text if the model was
+    trained on nothing. Ties go to the first language in sort order. Each row gives one row,
+    repeated ones too, and an empty table an empty one. Other columns pass through, nulls included,
+    unless they have the name of an added one.
     """
-    return with_computed(spread(docs), model, "lang_pred string, score double", valid_text())
+    verdicts = settle_result(
+        docs.sparkSession, "languages", lambda: _verdicts(docs, model).distinct()
+    )
+    joined, name = _beside(docs, verdicts)
+    added = {field: F.col(name)[field] for field in ("lang_pred", "score", "familiarity")}
+    return joined.withColumns(added).drop(name)
 
 
 def keep_languages(
@@ -155,36 +148,178 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = MIN_SCORE,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The rows identified with at least ``min_score``, as one of ``languages`` if those are given.
+    """The rows that reach both minimums, and are in one of ``languages`` if those are given.
 
     A null ``lang`` becomes the identified language; nothing else changes. A model that was trained
-    on nothing cannot judge, and rejects only texts without a letter.
+    on nothing cannot judge, and rejects only texts without a letter. Other cases are as in
+    :func:`identify_language`.
     """
     if not model.languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    found = identify_language(docs.select("text", F.struct("*").alias("row")), model)
-    wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    accepted = found.where(wanted & (F.col("score") >= min_score))
-    row = F.col("row").withField("lang", F.coalesce(F.col("row").lang, "lang_pred"))
-    return accepted.select(row.alias("row")).select("row.*")
+    accepted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
+    accepted &= (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+
+    def changes() -> DataFrame:
+        """Only rows that go or get a language. While they are few, no text is shuffled."""
+        found = _verdicts(docs, model, unnamed=F.isnull("lang")).withColumn("stays", accepted)
+        found = found.where(F.col("unnamed") | ~F.col("stays"))
+        return found.select("identity", "lang_pred", "stays").distinct()
+
+    joined, name = _beside(docs, settle_result(docs.sparkSession, "languages", changes))
+    kept = joined.where(F.coalesce(F.col(name).stays, F.lit(True)))
+    return kept.withColumn("lang", F.coalesce("lang", F.col(name).lang_pred)).drop(name)
+
+
+def _scales(counts: DataFrame, columns: list[str]) -> tuple[pd.Series, pd.DataFrame]:
+    """Each language's number of words, and by level what one occurrence weighs against none."""
+    measures = (F.array(*map(measure, columns)).cast("array<long>") for measure in (F.sum, F.min))
+    totals, least = np.full((2, LONGEST_NGRAM + 1, len(columns)), np.nan)
+    for level, *values in counts.groupBy("level").agg(*measures).collect():
+        totals[level], least[level] = np.array(values, float)
+    rarest = np.fmin.reduce(least / totals, axis=1, keepdims=True, initial=1)
+    scales = np.nan_to_num(_UNSEEN_FACTOR / rarest / totals)
+    return pd.Series(totals[_WORDS], columns), pd.DataFrame(scales, columns=columns)
+
+
+def _gain(count: str, scales: pd.Series) -> Column:
+    gain = F.log(F.col(count) * F.get(F.lit(scales.tolist()), "level"))
+    return F.coalesce((gain * _GAIN_UNIT).cast("int"), F.lit(0))
 
 
-def _cutoffs(counts: DataFrame, max_features: int) -> DataFrame:
-    """Per language and level, the total count and the priority that a feature must exceed.
+def _cutoff(words: DataFrame, room: int) -> int:
+    """The lowest count that at most ``room`` words exceed.
 
     The histogram is small: n occurrences allow fewer than the root of 2n different counts.
     """
-    histogram = counts.groupBy("lang", "level", "priority").agg(F.count("*"), F.sum("n"))
-    rows = sorted(zip(*histogram.toArrow().to_pydict().values()), reverse=True)
-    cutoffs, share = [], max_features // max(len({row[:2] for row in rows}), 1)
-    for key, group in groupby(rows, lambda row: row[:2]):
-        priority, features, occurrences = np.array([row[2:] for row in group]).T
-        beyond = priority[np.cumsum(features) > share]
-        cutoffs.append((*key, int(occurrences.sum()), int(beyond.max(initial=0))))
-    frame = pd.DataFrame(cutoffs, columns=["lang", "level", "total", "cutoff"])
-    schema = "lang string, level int, total long, cutoff long"
-    return counts.sparkSession.createDataFrame(pa.Table.from_pandas(frame), schema)
+    histogram = words.groupBy("total").count().toArrow().sort_by([("total", "descending")])
+    beyond = np.cumsum(histogram["count"].to_numpy()) > room
+    return int(histogram["total"].to_numpy()[beyond].max(initial=0))
+
+
+def _everyday_words(words: DataFrame, totals: pd.Series) -> tuple[np.ndarray, list[float]]:
+    """The everyday words of all languages, and the share of each language that its own have."""
+    least = (totals * EVERYDAY_FREQUENCY).clip(lower=2)
+    frequent = reduce(or_, (F.col(name) >= n for name, n in least.items()), F.lit(False))
+    found = words.where(frequent).toArrow().to_pandas()
+    counts = found[totals.index]
+    return found["feature"].to_numpy(), (counts[counts >= least].sum() / totals).tolist()
+
+
+def _identity(docs: DataFrame) -> Column:
+    """Equal texts get equal verdicts; an id keeps a large group of copies from sharing one key."""
+    doc_id = F.col("doc_id") if "doc_id" in docs.columns else F.lit(0)
+    return F.struct(F.xxhash64(doc_id).alias("id"), F.xxhash64("text").alias("text"))
+
+
+def _beside(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with each row's verdict, if it has one, as a struct; and that column's name."""
+    identity, name = unused_name(), unused_name()
+    verdicts = verdicts.select(F.col("identity").alias(identity), F.struct("*").alias(name))
+    joined = docs.withColumn(identity, _identity(docs)).join(verdicts, identity, "left")
+    return joined.drop(identity), name
+
+
+def _verdicts(docs: DataFrame, model: LanguageModel, **carried: Column) -> DataFrame:
+    """Each row's ``identity``, the ``carried`` columns and its language."""
+    keys = [column.alias(name) for name, column in {"identity": _identity(docs), **carried}.items()]
+    undecided = {"lang_pred": UNDETERMINED, "score": 0.0, "familiarity": 0.0}
+    if not model.languages:
+        return docs.select(*keys, *(F.lit(value).alias(name) for name, value in undecided.items()))
+    summed = _sum_gains(spread(docs).select(*keys, "text"), model)
+    summed = summed.withColumn("sums", F.array(*model.columns))
+    summed = summed.withColumn("top", F.array_max("sums"))
+    best, n_words = F.array_position("sums", F.col("top")).cast("int"), F.col("n_words")
+    # Words are not independent, so their evidence is taken to grow with a square root.
+    unit = F.sqrt(n_words) * _GAIN_UNIT
+    odds = F.aggregate("sums", F.lit(0.0), lambda n, own: n + F.exp((own - F.col("top")) / unit))
+    usual = n_words * F.element_at(F.lit(model.everyday_shares), best) + _EVERYDAY_CREDIT
+    decided = {
+        "lang_pred": F.element_at(F.lit(model.languages), best),
+        "score": F.col("n_known") / n_words / odds,
+        "familiarity": F.least((F.col("n_everyday") + _EVERYDAY_CREDIT) / usual, F.lit(1.0)),
+    }
+    verdict = (
+        F.when(F.col("has_letter"), value).otherwise(undecided[name]).alias(name)
+        for name, value in decided.items()
+    )
+    return summed.select("identity", *carried, *verdict)
+
+
+def _sum_gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """In place of ``text``, its counts of words and the sum of their gains in each language."""
+    schema = ", ".join([_SCANNED, *(f"{name} long" for name in model.columns)])
+    scanned = with_computed(texts, _Scanner(model.common, model.everyday), schema, valid_text())
+    scanned = scanned.drop("text").withColumn("row", F.monotonically_increasing_id())
+    scanned = settle(scanned, "scanned")
+    rare = scanned.select("row", F.inline("rare"))
+    if rare.isEmpty():
+        return scanned
+    gains = _back_off(rare.drop("row").distinct(), model)
+    sums = {"n_known": F.count(model.columns[0])} | {name: F.sum(name) for name in model.columns}
+    more = join_spread(rare.drop("word"), gains, ["feature"], "left").groupBy("row")
+    more = more.agg(F.struct(*(total.alias(name) for name, total in sums.items())).alias("more"))
+    totals = {name: F.col(name) + F.coalesce(F.col("more")[name], F.lit(0)) for name in sums}
+    return scanned.join(more, "row", "left").withColumns(totals)
+
+
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The gains of distinct ``words``. Only those still unknown go on to the next length."""
+    unknown = F.isnull(model.columns[0])
+    found = latest = settle(words.join(model.at_level(_WORDS), "feature", "left"), "words")
+    means = [F.floor(F.avg(name)).cast("int").alias(name) for name in model.columns]
+    for length in range(LONGEST_NGRAM, 0, -1):
+        unseen = latest.where(unknown).select("feature", "word")
+        if unseen.isEmpty():
+            break
+        ngrams = unseen.mapInArrow(partial(_spell_out, length), "owner long, feature long")
+        ngrams = join_spread(ngrams, model.at_level(length), ["feature"], "left")
+        by_word = ngrams.groupBy(F.col("owner").alias("feature")).agg(*means)
+        latest = settle(unseen.join(by_word, "feature", "left"), "words")
+        found = found.unionByName(latest)
+    return found.where(~unknown).drop("word")
+
+
+class _Scanner:
+    """Sums the gains of each text's common words, and lists its other words."""
+
+    def __init__(self, common: pa.Table, everyday: np.ndarray):
+        self.features, self.everyday = common["feature"].to_numpy(), everyday
+        # A word that is not found has the place -1, and so the added gain of 0.
+        self.gains = {
+            name: np.append(common[name].to_numpy(), np.int32(0))
+            for name in common.column_names[1:]
+        }
+
+    @cached_property
+    def index(self) -> pd.Index:
+        return pd.Index(self.features)
+
+    def __call__(self, column: pa.Array) -> Columns:
+        texts = Texts.lower_case(column)
+        kinds = texts.kinds()
+        words = texts.runs(kinds >= MARK)
+        numbers, features = pd.factorize(_key(words.hashes(), _WORDS).view(np.int64))
+        places = self.index.get_indexer(features)[numbers]
+        rare = np.flatnonzero(places < 0)
+        listed = as_structs(feature=features[numbers[rare]], word=_spelled(words, rare))
+        by_text = np.searchsorted(rare, words.bounds)
+        total = partial(reduce_groups, np.add, bounds=words.bounds, dtype=np.int64)
+        return {name: total(gains[places]) for name, gains in self.gains.items()} | {
+            "has_letter": reduce_groups(np.maximum, kinds, texts.bounds) >= LETTER,
+            "n_words": words.counts,
+            "n_everyday": total(np.isin(features, self.everyday, assume_unique=True)[numbers]),
+            "n_known": words.counts - np.diff(by_text),
+            "rare": as_lists(listed, by_text),
+        }
+
+
+def _spell_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "word", CHUNK_BYTES):
+        keys, word = _ngrams(chunk["word"], length)
+        owner = chunk["feature"].take(word)
+        yield pa.record_batch({"owner": owner, "feature": keys.view(np.int64)})
 
 
 def _key(hashes: np.ndarray, level: int) -> np.ndarray:
