@@ -1,6 +1,7 @@
 """Sampled segmentations: their distribution, their repeatability and the way back to the text."""
 
 import os
+import struct
 from collections import Counter
 from random import Random
 
@@ -31,6 +32,39 @@ def segmentations(processor, text):
             yield from ((piece, *rest) for rest in segmentations(processor, text[end:]))
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with these pieces, byte fallback and no normalisation, as protocol buffers."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    unigram_with_byte_fallback, spaces_kept = b"\x18\x01\x98\x02\x01", b"\x20\x00"
+    return b"".join([*pieces, field(2, unigram_with_byte_fallback), field(3, spaces_kept)])
+
+
+def test_a_unigram_model_gives_the_best_path_that_the_library_finds(spark, tmp_path):
+    # Made-up pieces and log probabilities.
+    random = Random(3)
+    words = sorted(set(prose(random, 200).split()))
+    pieces = [*"▁kalomitunesrp", *words, *(f"▁{word}" for word in words[::2])]
+    scores = {piece: random.uniform(-12, -2) for piece in pieces}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model(scores))
+    vocabulary, library = Vocabulary.load(path), SentencePieceProcessor(str(path))
+    assert vocabulary.scores[257:] == pytest.approx(list(scores.values()))
+    texts = [*(prose(random, 20) for _ in range(50)), "kalo  商 zmi"]
+    encoded = encode_pieces(docs_of(spark, texts), vocabulary, alpha=1e5)
+    # Paths tie if they have the same pieces in another order, as "ka kaka" and "kaka ka" do.
+    found = [(sorted(ids), lossless) for ids, lossless in by_id(encoded, "piece_ids", "lossless")]
+    assert found == [(sorted(ids), True) for ids in library.encode(texts)]
+
+
 def test_any_text_decodes_to_itself_here_and_in_the_library(spark, vocabulary, processor):
     random = Random(1)
     alphabet = [*map(chr, range(300)), *"▁ ▁  商品梦👩﻿\U0010ffff"]
