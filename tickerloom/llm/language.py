@@ -64,7 +64,8 @@ _UNSEEN_FACTOR = 10
 _GAIN_UNIT = 2**16
 # Every text is credited with this many everyday words, as a short one may have none by chance.
 _EVERYDAY_CREDIT = 2
-_COUNTING_BYTES = 8 * 2**20
+# Counting takes about twenty times this much memory; Spark adds up the chunks before the shuffle.
+_COUNTING_BYTES = 2 * 2**20
 _SCANNED = (
     "has_letter boolean, n_words long, n_everyday long, n_known long, "
     "rare array<struct<feature: long, word: binary>>"
