@@ -4,17 +4,26 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 return the columns that they were given, extra ones included, and no rows for no rows.
 """
 
+import argparse
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.filesystem import Location
 from tickerloom.functions.columns import named
 from tickerloom.llm.decontamination import drop_contaminated
-from tickerloom.llm.frames import settle
+from tickerloom.llm.frames import settle_result
 from tickerloom.llm.jaccard import drop_near_duplicates
 from tickerloom.llm.language import keep_languages, train_language_model
 from tickerloom.llm.pieces import Vocabulary, encode_pieces
 from tickerloom.llm.substrings import remove_repeated_passages
 from tickerloom.llm.tables import read_corpus_table
+from tickerloom.scratch import scratch_scope
+from tickerloom.session import build_session
+from tickerloom.sources.exports import publish, published
+
+_ORIGIN = "_origin"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +87,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = settle_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """As :func:`run`, but keep each stage's result in ``<output>/<name>``; return them by name.
+
+    A stage appears whole or not at all, and records what it was made from. A later call skips it
+    while that is unchanged, so a stopped run goes on at its first unfinished stage. The corpus is
+    known by its path alone: after changing its tables, take a new ``output``.
+    """
+    docs, origin, results = read_corpus_table(spark, sf_dir, "documents"), sf_dir, {}
+    for name, stage in STAGES:
+        folder = Location(spark, published(spark, f"{output.rstrip('/')}/{name}"))
+        if not ((folder / _ORIGIN).exists() and (folder / _ORIGIN).read_text() == origin):
+            with scratch_scope(spark):
+                publish(spark, folder.path, partial(_write, stage(spark, docs, sf_dir), origin))
+        docs = results[name] = spark.read.parquet(folder.path)
+        # Spark gives the files of every write new names, so one name stands for this result.
+        origin = min(docs.inputFiles()).rpartition("/")[2]
+    return results
+
+
+def stage_report(results: dict[str, DataFrame]) -> DataFrame:
+    """How many documents and characters are left after each stage, in the order of ``results``."""
+    n_chars = F.coalesce(F.sum(F.length("text")), F.lit(0))
+    totals = (
+        docs.agg(F.lit(step), F.lit(name), F.count("*"), n_chars)
+        for step, (name, docs) in enumerate(results.items(), 1)
+    )
+    return reduce(DataFrame.union, totals).toDF("step", "stage", "n_docs", "n_chars").sort("step")
+
+
+def _write(docs: DataFrame, origin: str, path: str) -> None:
+    docs.write.parquet(path)
+    (Location(docs.sparkSession, path) / _ORIGIN).write_text(origin)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder of the stages; repeat it to resume")
+    args = parser.parse_args()
+    stage_report(run_resumable(build_session(), args.data, args.output)).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -69,6 +69,11 @@ def test_a_small_model_stays_within_its_bound_and_is_still_right(training):
     assert predicted(small, [prose(random, 10, lang) for lang in langs]) == langs
 
 
+def test_the_counts_do_not_depend_on_how_texts_are_chunked(training, model, monkeypatch):
+    monkeypatch.setattr("tickerloom.llm.language._COUNTING_BYTES", 1)
+    assert rows_of(train_language_model(training).gains) == rows_of(model.gains)
+
+
 def test_every_word_counts_alike_in_memory_and_in_the_joins(large_spark, training, model):
     random = Random(4)
     texts = [f"{prose(random, at % 4, 'aa')} {prose(random, 2, 'bb')}" for at in range(60)]

@@ -55,3 +55,35 @@ def test_each_stage_takes_nulls_repeats_clashing_columns_and_no_rows(spark, tmp_
         result = stage(spark, docs, folder).drop("piece_ids", "n_pieces", "lossless")
         assert result.dtypes == docs.dtypes
         assert rows_of(result) == [given[doc_id] for doc_id in staying[name] if filled], name
+
+
+def test_a_stopped_run_resumes_and_another_corpus_starts_afresh(spark, tmp_path, monkeypatch):
+    called, broken = [], {"second"}
+
+    def dropping(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            called.append(name)
+            dropped = "raise_error(text)::long" if name in broken else doc_id
+            return docs.where(f"doc_id != {dropped}")
+
+        return name, stage
+
+    def corpus(name, ids):
+        (tmp_path / name).mkdir()
+        return write_corpus(tmp_path / name, documents=[(at, "kalo", "aa", "web", 4) for at in ids])
+
+    def report(folder):
+        called.clear()
+        results = corpus_pipeline.run_resumable(spark, folder, str(tmp_path / "stages"))
+        return rows_of(corpus_pipeline.stage_report(results))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping("first", 1), dropping("second", 2)])
+    folder, expected = corpus("old", [1, 2, 3]), [(1, "first", 2, 8), (2, "second", 1, 4)]
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        report(folder)
+    assert not (tmp_path / "stages" / "second").exists()
+    broken.clear()
+    assert report(folder) == expected and called == ["second"]
+    assert report(folder) == expected and called == []
+    assert report(corpus("new", [1])) == [(1, "first", 0, 0), (2, "second", 0, 0)]
+    assert called == ["first", "second"]
