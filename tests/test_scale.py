@@ -1,14 +1,16 @@
 """Hot keys are spread without changing results, and the plans have the shape that scales."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import frame, rows_of, session_for_large_data
+from tests.building import frame, rows_of, session_for_large_data, small_market
+from tickerloom import schemas
 from tickerloom.market import Market
-from tickerloom.operators import skew
+from tickerloom.operators import calendar, skew
 from tickerloom.queries import examples, feeds, history, models, panel
 
 FEED_SCAN = r"FileScan parquet \[[^\]]*market_time"
@@ -111,3 +113,15 @@ def test_a_large_universe_never_shuffles_the_raw_feed_by_ticker(large_spark, sam
         if "FileScan" in line and "market_time" in line:
             first_shuffle = next(above for above in reversed(lines[:at]) if "Exchange" in above)
             assert "date#" in first_shuffle
+
+
+def test_many_calendars_align_like_one_without_a_shuffle_by_day(large_spark, monkeypatch):
+    monkeypatch.setattr(calendar, "MAX_BROADCAST_DAYS", 10)
+    feeds = small_market()
+    for when in (date(1850, 1, 1), date(1899, 12, 30), date(1969, 12, 31), date(1970, 1, 1)):
+        feeds.action("NEW", when, 0.5)
+    market = feeds.market(large_spark)
+    panels = market.dataset_panels()
+    assert not re.search(r"hashpartitioning\(dataset#\d+, (date|day_index)", plan_of(panels))
+    alone = market.listing(market.universe.where("dataset = 'main'")).panel()
+    assert rows_of(panels.where("dataset = 'main'"), *schemas.PANEL.names) == rows_of(alone)

@@ -2,9 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerloom.operators.skew import estimated_bytes
-from tickerloom.scratch import scratch_folder, scratch_scope
+from tickerloom.scratch import freeing_shuffle_files, scratch_folder, scratch_scope
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -24,10 +21,6 @@ CHUNK_BYTES = 2**20
 
 _BYTES_PER_CORE = 4 * 2**20
 _ROW_OVERHEAD = 64
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_lock = Lock()
-_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -119,20 +112,6 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     The stored table outlives any executor, and a job of many steps needs disk for one at a time.
     """
     spark = frame.sparkSession
-    with _freeing_shuffle_files(spark):
+    with freeing_shuffle_files(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Turn the session's setting on until the last thread that needs it is done."""
-    with _lock:
-        earlier = _settings_before.setdefault(spark, [])
-        earlier.append(spark.conf.get(_FREE_SHUFFLE_FILES))
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        with _lock:
-            spark.conf.set(_FREE_SHUFFLE_FILES, earlier.pop())

@@ -7,7 +7,7 @@ from tickerloom import schemas
 from tickerloom.market import Market
 from tickerloom.operators.calendar import build_calendar, extend_panel, on_calendar
 from tickerloom.operators.feeds import TICKER_DAY
-from tickerloom.scratch import materialize
+from tickerloom.scratch import materialize, scratch_scope
 from tickerloom.sources.exports import export_parquet
 from tickerloom.sources.inputs import read_panel
 from tickerloom.sources.warehouse import StoredTable
@@ -23,7 +23,8 @@ def run_panel(market: Market, output: str) -> DataFrame:
 
 def run_wide_panels(market: Market, output: str) -> None:
     """Replace the folder ``output`` with one wide CSV per dataset, each on its own calendar."""
-    export_wide_panels(market.dataset_panels(), output)
+    with scratch_scope(market.universe.sparkSession):
+        export_wide_panels(market.dataset_panels(), output)
 
 
 def panel_table(spark: SparkSession, path: str) -> StoredTable:
