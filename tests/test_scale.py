@@ -12,6 +12,7 @@ from tickerloom import schemas
 from tickerloom.market import Market
 from tickerloom.operators import calendar, skew
 from tickerloom.queries import examples, feeds, history, models, panel
+from tickerloom.sources import wide_files
 
 FEED_SCAN = r"FileScan parquet \[[^\]]*market_time"
 
@@ -125,3 +126,12 @@ def test_many_calendars_align_like_one_without_a_shuffle_by_day(large_spark, mon
     assert not re.search(r"hashpartitioning\(dataset#\d+, (date|day_index)", plan_of(panels))
     alone = market.listing(market.universe.where("dataset = 'main'")).panel()
     assert rows_of(panels.where("dataset = 'main'"), *schemas.PANEL.names) == rows_of(alone)
+
+
+def test_wide_files_are_read_without_shuffling_their_text(large_spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "wide")
+    wide_files.export_wide_panels(small_market().market(large_spark).dataset_panels(), path)
+    in_place = wide_files.read_wide_panels(large_spark, path)
+    assert "hashpartitioning" not in plan_of(in_place)
+    monkeypatch.setattr(wide_files, "MAX_BROADCAST_COLUMNS", 0)
+    assert rows_of(wide_files.read_wide_panels(large_spark, path)) == rows_of(in_place)
