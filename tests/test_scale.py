@@ -12,7 +12,7 @@ from tickerloom import schemas
 from tickerloom.market import Market
 from tickerloom.operators import calendar, skew
 from tickerloom.queries import examples, feeds, history, models, panel
-from tickerloom.sources import wide_files
+from tickerloom.sources import csv_files, wide_files
 
 FEED_SCAN = r"FileScan parquet \[[^\]]*market_time"
 
@@ -135,3 +135,12 @@ def test_wide_files_are_read_without_shuffling_their_text(large_spark, tmp_path,
     assert "hashpartitioning" not in plan_of(in_place)
     monkeypatch.setattr(wide_files, "MAX_BROADCAST_COLUMNS", 0)
     assert rows_of(wide_files.read_wide_panels(large_spark, path)) == rows_of(in_place)
+
+
+def test_many_small_landed_files_are_read_by_few_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    for number in range(5 * cores):
+        (tmp_path / f"{number}.csv").write_text("date")
+    files = csv_files.read_landed_files(session, str(tmp_path))
+    assert (files.count(), files.rdd.getNumPartitions()) == (5 * cores, cores)
