@@ -144,3 +144,22 @@ def test_many_small_landed_files_are_read_by_few_tasks(spark, tmp_path):
         (tmp_path / f"{number}.csv").write_text("date")
     files = csv_files.read_landed_files(session, str(tmp_path))
     assert (files.count(), files.rdd.getNumPartitions()) == (5 * cores, cores)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.best_splits,
+        models.baseline_validation,
+        examples.horizon_label_sweep,
+        panel.calendar_effect,
+    ],
+)
+def test_series_get_partitions_in_proportion_to_the_feed(any_spark, sample_dir, monkeypatch, query):
+    market = Market.from_folder(any_spark, sample_dir)
+    size = skew.estimated_bytes(market.feed_bars)
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", size // 300)
+    plan = plan_of(query(any_spark, sample_dir))
+    counts = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    # A universe that is not broadcast is dealt like the series.
+    assert counts == (["300"] if skew.is_small(market.universe) else ["300", "300"])
