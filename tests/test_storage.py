@@ -85,6 +85,15 @@ def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_pa
     assert "=2/" in compacted
 
 
+def test_a_row_that_names_its_former_partition_leaves_it(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), PAIRS, key=["key"], partition="value div 10")
+    stored.merge(pairs(spark, a=11, b=12, c=13))
+    former = F.when(F.col("key") != "d", 1)
+    stored.merge(pairs(spark, a=21, b=14, d=22), former_partition=former)
+    assert rows_of(stored.read([1])) == [("b", 14), ("c", 13)]
+    assert rows_of(stored.read()) == [("a", 21), ("b", 14), ("c", 13), ("d", 22)]
+
+
 def test_appends_are_folded_without_rewriting_the_earlier_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "LOADS_BEFORE_COMPACTION", 2)
     stored = StoredTable(spark, str(tmp_path), PAIRS)
