@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import Feeds, day, frame, rows_of, small_market, table, write_data_folder
 from tests.comparing import assert_same_rows, defined_rows
 from tickerloom import schemas, scratch
-from tickerloom.filesystem import OwnFolder
+from tickerloom.filesystem import Location, OwnFolder
 from tickerloom.plans.forecast import read_models
 from tickerloom.sources import csv_files, exports, inputs, warehouse, wide_files
 from tickerloom.sources.ticker_files import stack_ticker_files
@@ -203,6 +203,21 @@ def test_lines_keep_their_order_when_all_have_one_constant_tag(spark, tmp_path):
     assert wide_parts(tmp_path / "out", "all") == [[[str(number)] for number in range(49, -1, -1)]]
 
 
+def test_tasks_write_the_same_small_files_in_place_themselves(spark, tmp_path, monkeypatch):
+    def contents(folder):
+        return {file.relative_to(folder): file.read_bytes() for file in folder.glob("*/part-*")}
+
+    session, layout = spark.newSession(), "tag string, part int, place int, line string"
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = [(tag, at % 2, -at, f"é,{at}") for tag in ("A", "_b/ %", "") for at in range(7)]
+    lines = frame(session, layout, [*rows, ("A", 0, 1, None)])
+    csv_files.export_tagged_lines(lines, str(tmp_path / "renamed"))
+    monkeypatch.delattr(Location, "glob")
+    csv_files.export_tagged_lines(lines, str(tmp_path / "in place"), small_files=True)
+    assert len(contents(tmp_path / "renamed")) == 6
+    assert contents(tmp_path / "in place") == contents(tmp_path / "renamed")
+
+
 def test_any_ticker_comes_back_from_the_name_of_its_download(spark, tmp_path):
     tickers = ["BRK.B", "^GSPC", "_A_1", ".x", "", " a+b%20 ", "é", "e\u0301"]
     tickers += ["a/b.csv", "part-1", "*"]
