@@ -13,6 +13,7 @@ from tickerloom.market import Market
 from tickerloom.operators import calendar, skew
 from tickerloom.queries import examples, feeds, history, models, panel
 from tickerloom.sources import csv_files, wide_files
+from tickerloom.sources.warehouse import StoredTable
 
 FEED_SCAN = r"FileScan parquet \[[^\]]*market_time"
 
@@ -163,3 +164,13 @@ def test_series_get_partitions_in_proportion_to_the_feed(any_spark, sample_dir,
     counts = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     # A universe that is not broadcast is dealt like the series.
     assert counts == (["300"] if skew.is_small(market.universe) else ["300", "300"])
+
+
+def test_the_last_merge_of_a_table_is_read_without_a_shuffle(large_spark, tmp_path):
+    layout = schemas.layout(key=schemas.TEXT, value=schemas.INT)
+    stored = StoredTable(large_spark, str(tmp_path), layout, key=["key"])
+    stored.merge(frame(large_spark, layout, [("a", 1), ("b", 1)]))
+    stored.merge(frame(large_spark, layout, [("b", 2), ("c", 2)]))
+    assert rows_of(stored.read()) == [("a", 1), ("b", 2), ("c", 2)]
+    after_last_shuffle = plan_of(stored.read()).rsplit("Exchange", 1)[1]
+    assert re.search(r"FileScan parquet \[key#\d+,value#", after_last_shuffle)
