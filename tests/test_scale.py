@@ -4,16 +4,18 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from tests.building import frame, rows_of, session_for_large_data, small_market
+from tests.building import frame, rows_of, session_for_large_data, small_market, write_data_folder
 from tickerloom import schemas
 from tickerloom.market import Market
 from tickerloom.operators import calendar, skew
 from tickerloom.queries import examples, feeds, history, models, panel
 from tickerloom.sources import csv_files, wide_files
 from tickerloom.sources.warehouse import StoredTable
+from tickerloom.streaming.batches import start_batches
+from tickerloom.streaming.replay import replay
 
 FEED_SCAN = r"FileScan parquet \[[^\]]*market_time"
 
@@ -174,3 +176,15 @@ def test_the_last_merge_of_a_table_is_read_without_a_shuffle(large_spark, tmp_pa
     assert rows_of(stored.read()) == [("a", 1), ("b", 2), ("c", 2)]
     after_last_shuffle = plan_of(stored.read()).rsplit("Exchange", 1)[1]
     assert re.search(r"FileScan parquet \[key#\d+,value#", after_last_shuffle)
+
+
+def test_a_replay_deals_every_row_once_without_a_sorting_write(spark, tmp_path, monkeypatch):
+    feeds, batches = small_market(), []
+
+    def job(feed, options):
+        return start_batches(feed, options, lambda rows, _: batches.append(rows_of(rows, "bar_id")))
+
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    replay(spark, write_data_folder(tmp_path, **feeds.tables()), ["feed_bars"], job)
+    assert len(batches) == 3
+    assert sorted(sum(batches, [])) == [(bar["bar_id"],) for bar in feeds.bars]
