@@ -10,8 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tickerloom.models.boosting import BinnedFeatures, TreeParams, boost, draw_samples
-from tickerloom.models.grid import DEFAULT_GRID, PARAMETER_TYPES, WIDE_GRID
+from tickerloom.models.boosting import (
+    BinnedFeatures,
+    Sample,
+    TreeParams,
+    boost,
+    boost_together,
+    draw_samples,
+)
+from tickerloom.models.grid import DEFAULT_GRID, PARAMETER_TYPES, WIDE_GRID, parameter_grid
 from tickerloom.models.settings import ForecastSettings
 from tickerloom.operators.folds import WalkForward
 
@@ -104,3 +111,19 @@ def test_the_wide_grid_pairs_all_values_of_any_two_parameters_equally_often():
 def test_senseless_options_are_rejected(kind, options):
     with pytest.raises(ValueError):
         kind(**options)
+
+
+def test_fits_that_advance_together_share_their_sums_and_keep_their_trees(monkeypatch):
+    rows, labels = noisy_step(400)
+    fits = parameter_grid(
+        n_estimators=[4, 30], max_depth=[1, 2], gamma=[0, 5], reg_alpha=[0, 10], subsample=[0.5]
+    )
+    summed, sums = [], Sample.sums
+    monkeypatch.setattr(Sample, "sums", lambda *given: summed.append(1) or sums(*given))
+    alone = [fitted(rows, labels, params)[0] for params in fits]
+    n_alone = len(summed)
+
+    samples = draw_samples(BinnedFeatures(rows.T, None), fits[0], np.random.default_rng(0))
+    steps = zip(*boost_together(samples, labels, rows.T, fits))
+    assert [[step[0] for step in own if step] for own in steps] == alone
+    assert len(summed) - n_alone < n_alone * 2 / 3

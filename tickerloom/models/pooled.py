@@ -97,10 +97,11 @@ class PooledModel:
         if not counts.any():
             return None
         base = label_sums[0].sum() / counts[0].sum()
-        added, finder = np.zeros(counts.shape), SplitFinder(counts, params.min_child_weight)
+        added = np.zeros(counts.shape)
+        finder = SplitFinder(counts.cumsum(axis=1), params.min_child_weight)
         for _ in range(params.n_estimators):
             residuals = label_sums - base * counts - (together @ added.ravel()).reshape(-1, bins)
-            split = finder.best(residuals, params)
+            split = finder.best(residuals.cumsum(axis=1), params)
             if split is None:
                 break
             added[split.feature] += np.where(np.arange(bins) <= split.cut, *split.values)
