@@ -1,7 +1,12 @@
 """What the jobs write, shuffle and hold in one task stays small, for the same results."""
 
+import gzip
+
 from tests.building import SMALL_SETTINGS, rows_of, small_market
+from tickerloom import schemas
+from tickerloom.plans import history
 from tickerloom.plans.daily import DailyRun, Workspace
+from tickerloom.sources.warehouse import StoredTable
 
 
 def endings(folder):
@@ -18,3 +23,13 @@ def test_the_daily_history_is_exported_and_stored_compressed(spark, tmp_path):
     assert endings(tmp_path / "adjusted") == endings(tmp_path / "tables") == {".zstd.parquet"}
     expected = market.history(SMALL_SETTINGS.window)
     assert rows_of(workspace.history_table().read()) == rows_of(expected)
+
+
+def test_the_warehouse_is_refreshed_from_compressed_csv_with_a_header(spark, tmp_path):
+    market, export = small_market().market(spark), tmp_path / "export"
+    table = StoredTable(spark, str(tmp_path / "table"), schemas.HISTORY)
+    expected = rows_of(market.history(10))
+    assert history.refresh_history_table(market, str(export), table, 10) == len(expected)
+    assert rows_of(table.read()) == expected
+    headers = {gzip.decompress(file.read_bytes()).split()[0] for file in export.glob("part-*")}
+    assert headers == {",".join(schemas.HISTORY.names).encode()}
