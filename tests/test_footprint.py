@@ -2,6 +2,8 @@
 
 import gzip
 
+from pyspark.sql import functions as F
+
 from tests.building import SMALL_SETTINGS, rows_of, small_market
 from tickerloom import schemas
 from tickerloom.plans import history
@@ -33,3 +35,14 @@ def test_the_warehouse_is_refreshed_from_compressed_csv_with_a_header(spark, tmp
     assert rows_of(table.read()) == expected
     headers = {gzip.decompress(file.read_bytes()).split()[0] for file in export.glob("part-*")}
     assert headers == {",".join(schemas.HISTORY.names).encode()}
+
+
+def test_bulk_downloads_are_merged_without_another_shuffle(spark, tmp_path, monkeypatch):
+    market, table = small_market().market(spark), history.maintained_history(spark, str(tmp_path))
+    hints, kind = [], type(market.universe)
+    monkeypatch.setattr(kind, "hint", lambda rows, name, *_: hints.append(name) or rows)
+    early = F.col("market_time") < "2024-03"
+    history.merge_history(market.where(early), table, "first", window=10)
+    history.merge_history(market.where(~early), table, "second", window=10)
+    assert hints == []
+    assert rows_of(table.read(), *schemas.HISTORY.names) == rows_of(market.history(10))
