@@ -4,10 +4,11 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from tests.building import SMALL_SETTINGS, rows_of, small_market
+from tests.building import SMALL_SETTINGS, rows_of, small_market, write_data_folder
 from tickerloom import schemas
 from tickerloom.plans import history
 from tickerloom.plans.daily import DailyRun, Workspace
+from tickerloom.sources import inputs
 from tickerloom.sources.warehouse import StoredTable
 
 
@@ -46,3 +47,14 @@ def test_bulk_downloads_are_merged_without_another_shuffle(spark, tmp_path, monk
     history.merge_history(market.where(~early), table, "second", window=10)
     assert hints == []
     assert rows_of(table.read(), *schemas.HISTORY.names) == rows_of(market.history(10))
+
+
+def test_feeds_are_scanned_in_small_pieces_in_any_session(spark, tmp_path, monkeypatch):
+    session, feeds = spark.newSession(), small_market()
+    folder, settings = write_data_folder(tmp_path, **feeds.tables()), session.conf.getAll
+    size = (tmp_path / "feed_bars.parquet").stat().st_size
+    monkeypatch.setattr(inputs, "DAILY_BYTES_PER_SCAN", size // 5 + 1)
+    feed = inputs.read_table(session, folder, "feed_bars")
+    assert feed.rdd.getNumPartitions() == 5
+    assert rows_of(feed) == rows_of(feeds.market(session).feed_bars)
+    assert feed.sparkSession is session and session.conf.getAll == settings
