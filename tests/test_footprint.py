@@ -2,10 +2,13 @@
 
 import gzip
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tests.building import SMALL_SETTINGS, rows_of, small_market, write_data_folder
+from tests.building import SMALL_SETTINGS, frame, rows_of, small_market, write_data_folder
 from tickerloom import schemas
+from tickerloom.models import pooled
+from tickerloom.operators import skew
 from tickerloom.plans import history
 from tickerloom.plans.daily import DailyRun, Workspace
 from tickerloom.sources import inputs
@@ -58,3 +61,20 @@ def test_feeds_are_scanned_in_small_pieces_in_any_session(spark, tmp_path, monke
     assert feed.rdd.getNumPartitions() == 5
     assert rows_of(feed) == rows_of(feeds.market(session).feed_bars)
     assert feed.sparkSession is session and session.conf.getAll == settings
+
+
+def test_exact_cuts_sort_only_the_values_near_a_cut(any_spark, monkeypatch):
+    random, ranked, bins = np.random.default_rng(3), [], 16
+    odd = [0.0, -0.0, 1e-300, -1e-300, 1e308, -1e308, 7.0] * 40
+    values = np.concatenate([random.normal(0, 5, 2_500), random.normal(1, 1e-7, 400), odd])
+
+    def recording(counts, *rest):
+        ranked.append(counts.count())
+        return skew.with_running(counts, *rest)
+
+    monkeypatch.setattr(pooled, "with_running", recording)
+    cuts = pooled.exact_cuts(frame(any_spark, "x double", values[:, None].tolist()), ["x"], bins)
+    distinct, n_before = np.unique(np.sort(values), return_index=True)
+    _, starts = np.unique(n_before * bins // len(values), return_index=True)
+    assert cuts == {"x": distinct[starts[1:]].tolist()}
+    assert sum(ranked) < len(values) / 5

@@ -9,25 +9,29 @@ gives the same trees as boosting on the rows, without another scan per tree.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import count_where
 from tickerloom.functions.dates import day_literal
 from tickerloom.models.boosting import SplitFinder, TreeParams
 from tickerloom.operators.features import FEATURES
-from tickerloom.operators.series import series_keys
+from tickerloom.operators.series import by_date, series_keys, so_far
 from tickerloom.operators.skew import running_sum, with_running
 from tickerloom.scratch import materialize
 
 POOLED_PARAMS = TreeParams(n_estimators=200, min_child_weight=250)
 BINS = 256
+# A range of values is about a thousandth of their size wide, and no narrower close to zero.
+_RANGES_PER_E_FOLD = 1024
+_RANGE_SCALE = 1e4
 
 # For each feature, the ascending values at which a new bin begins.
 Cuts = Mapping[str, Sequence[float]]
@@ -37,13 +41,32 @@ def exact_cuts(examples: DataFrame, features: Sequence[str], bins: int) -> Cuts:
     """The exact quantiles that cut each feature into at most ``bins`` equally filled bins.
 
     Unlike those of a sketch they do not depend on the order of the rows, so a fit is repeatable.
+    Values are first counted in narrow ranges; only the ranges that hold a cut are then sorted.
     """
-    values = F.array(*(F.col(name).cast("double") for name in features))
-    counts = examples.select(F.posexplode(values).alias("feature", "value"))
-    counts = counts.groupBy("feature", "value").count()
-    ranked = with_running(counts, ["feature"], ["value"], running_sum("through", F.col("count")))
-    share = F.floor((F.col("through") - F.col("count")) * bins / max(examples.count(), 1))
-    starts = ranked.where(share > 0).groupBy("feature", share).agg(F.min("value")).collect()
+    columns = F.array(*(F.col(name).cast("double") + 0.0 for name in features))
+    value, n_rows = F.col("value"), max(examples.count(), 1)
+    place = F.signum(value) * F.rint(F.log(F.abs(value) * _RANGE_SCALE + 1) * _RANGES_PER_E_FOLD)
+    values = examples.select(F.posexplode(columns).alias("feature", "value"))
+    values, keys = values.withColumn("range", place), ["feature", "range"]
+
+    def share(n_before: Column) -> Column:
+        return F.floor(n_before * bins / n_rows)
+
+    sizes = values.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.min(value).alias("value"), F.max(value).alias("last")
+    )
+    # The number of ranges is bounded by the span of a double, not by the number of examples.
+    ascending = so_far(Window.partitionBy("feature").orderBy("range"))
+    before, count = F.col("before"), F.col("count")
+    ranges = materialize(sizes.withColumn("before", F.sum(count).over(ascending) - count), "ranges")
+    cut = ranges.where((value < F.col("last")) & (share(before) < share(before + count - 1)))
+    inside = values.join(F.broadcast(cut.select(*keys, before)), keys)
+    counts = materialize(inside.groupBy("feature", before, value).count(), "values")
+    ranked = with_running(counts, ["feature", "before"], ["value"], running_sum("through", count))
+    placed = ranges.select("feature", share(before).alias("share"), value).union(
+        ranked.select("feature", share(before + F.col("through") - count), value)
+    )
+    starts = placed.where("share > 0").groupBy("feature", "share").agg(F.min(value)).collect()
     return {
         name: sorted(value for feature, _, value in starts if feature == number)
         for number, name in enumerate(features)
@@ -119,18 +142,34 @@ class PooledModel:
 
 def _bin_statistics(binned: DataFrame, n_features: int, bins: int) -> tuple[np.ndarray, np.ndarray]:
     """How many examples each two bins share, and each bin's sum of labels."""
-    size, slots = n_features * bins, [F.col("bins")[at] + at * bins for at in range(n_features)]
-    cells = [first * size + second for first, second in combinations_with_replacement(slots, 2)]
+    size, pairs = n_features * bins, list(combinations_with_replacement(range(n_features), 2))
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(pairs), bins * bins), np.int64)
+        sums = np.zeros((n_features, bins), np.int64)
+        for batch in batches:
+            *own, target = (column.to_numpy().astype(np.int64) for column in batch.columns)
+            for totals, values in zip(sums, own):
+                np.add.at(totals, values, target)
+            for shared, (first, second) in zip(counts, pairs):
+                np.add.at(shared, own[first] * bins + own[second], 1)
+        for shared, (first, second) in zip(counts, pairs):
+            found = shared.nonzero()[0]
+            one, other = np.divmod(found, bins)
+            cells = (first * bins + one) * size + second * bins + other
+            columns = [cells, shared[found], sums[first, one] * (first == second)]
+            yield pa.record_batch(columns, ["cell", "count", "target"])
+
     # Whole numbers add up to the same total in any order, which keeps the fit repeatable.
     resolution = 1e5
     target = F.rint(tamed(F.col("label")) * resolution).try_cast("bigint")
     # At most one row per two bins, however many examples there are.
     totals = (
-        binned.select("bins", target.alias("target"))
+        binned.select(*(F.col("bins")[at] for at in range(n_features)), target.alias("target"))
         .where(F.isnotnull("target"))
-        .select(F.explode(F.array(*cells)).alias("cell"), "target")
+        .mapInArrow(count_cells, "cell bigint, count bigint, target bigint")
         .groupBy("cell")
-        .agg(F.count("*"), F.sum("target"))
+        .agg(F.sum("count"), F.sum("target"))
     )
     cell, count, total = (column.to_numpy() for column in totals.toArrow().columns)
     slot, other = np.divmod(cell, size)
@@ -152,15 +191,17 @@ def evaluate_pooled(
     ``baseline_mae`` is the error of the mean fitted label.
     """
     needed = dict.fromkeys([*series_keys(labelled), "date", "adj_close", "label", *features])
-    labelled = materialize(labelled.select(*needed), "examples")
+    is_last = F.lead("date").over(by_date(labelled)).isNull()
+    labelled = materialize(labelled.select(*needed, is_last.alias("is_last")), "examples")
     day, label = F.col("date"), F.col("label")
     is_example = (F.col("adj_close") > 0) & label.isNotNull()
     fitting = labelled.where(is_example & (day < day_literal(fit_before)))
     held_out = is_example & (day >= day_literal(holdout_from))
 
     model = PooledModel.fit(fitting, POOLED_PARAMS, features, bins)
-    unknown = labelled.withColumn("prediction", F.lit(None).cast("double"))
-    scored = model.predict(labelled) if model else unknown
+    reported = labelled.where(held_out | F.col("is_last"))
+    unknown = reported.withColumn("prediction", F.lit(None).cast("double"))
+    scored = model.predict(reported) if model else unknown
     scored = scored.withColumn("mean_label", fitting.agg(F.avg(label)).scalar())
     return scored.groupBy(*series_keys(labelled)).agg(
         count_where(held_out).alias("n_holdout"),
