@@ -13,6 +13,8 @@ from tickerloom.plans import history
 from tickerloom.plans.daily import DailyRun, Workspace
 from tickerloom.sources import inputs
 from tickerloom.sources.warehouse import StoredTable
+from tickerloom.streaming import bars
+from tickerloom.streaming.batches import StreamOptions
 
 
 def endings(folder):
@@ -78,3 +80,15 @@ def test_exact_cuts_sort_only_the_values_near_a_cut(any_spark, monkeypatch):
     _, starts = np.unique(n_before * bins // len(values), return_index=True)
     assert cuts == {"x": distinct[starts[1:]].tolist()}
     assert sum(ranked) < len(values) / 5
+
+
+def test_momentum_is_computed_by_tasks_in_proportion_to_the_batch(spark, tmp_path, monkeypatch):
+    market, inbox = small_market().market(spark), str(tmp_path / "inbox")
+    market.feed_bars.write.parquet(inbox)
+    size, tasks = skew.estimated_bytes(spark.read.parquet(inbox)), []
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", size // 20)
+    table = bars.momentum_table(spark, str(tmp_path / "table"))
+    monkeypatch.setattr(table, "merge", lambda rows, _: tasks.append(rows.rdd.getNumPartitions()))
+    feed, options = inputs.stream_table(spark, inbox, "feed_bars"), StreamOptions(f"{inbox}.log")
+    bars.stream_momentum(feed, market.universe, table, options).awaitTermination()
+    assert tasks == [20]

@@ -9,6 +9,7 @@ from tickerloom import schemas
 from tickerloom.functions.numbers import growth
 from tickerloom.operators.features import LONG_VOLUME_ROWS, SHORT_VOLUME_ROWS
 from tickerloom.operators.feeds import BARS, DEFAULT_START, TICKER_DAY, current_rows, dated_rows
+from tickerloom.operators.series import partition_by_series
 from tickerloom.operators.universe import listed_only
 from tickerloom.operators.versions import latest_version
 from tickerloom.schemas import DATE, DOUBLE, LONG, TEXT, TIME
@@ -79,7 +80,7 @@ def stream_momentum(
     def publish(batch: DataFrame, load_id: str) -> None:
         incoming = _batch_bars(batch, universe, start).select("ticker", *_RECENT_BAR.names)
         touched = table.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
-        known = incoming.union(touched.select("ticker", F.inline("recent"))).repartition("ticker")
+        known = partition_by_series(incoming.union(touched.select("ticker", F.inline("recent"))))
         table.merge(latest_momentum(latest_version(known, TICKER_DAY, BARS.version)), load_id)
 
     return start_batches(feed, options, publish)
