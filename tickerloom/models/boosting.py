@@ -323,3 +323,79 @@ def boost_together(
                     going_on.append((predictions, unfinished))
         teams = going_on
         yield steps
+
+
+def boost_fits(
+    binned: BinnedFeatures,
+    random: np.random.Generator,
+    labels: np.ndarray,
+    features: np.ndarray,
+    fits: Sequence[TreeParams],
+) -> Iterator[list[tuple[list[Node], np.ndarray] | None]]:
+    """:func:`boost_together` on fresh samples, for ``fits`` of equal sampling."""
+    if all((fit.max_depth, fit.colsample_bytree, fit.reg_alpha) == (1, 1, 0) for fit in fits):
+        return _boost_stumps(binned, random, labels, features, fits)
+    return boost_together(draw_samples(binned, fits[0], random), labels, features, fits)
+
+
+def _boost_stumps(
+    binned: BinnedFeatures,
+    random: np.random.Generator,
+    labels: np.ndarray,
+    features: np.ndarray,
+    fits: Sequence[TreeParams],
+) -> Iterator[list[tuple[list[Node], np.ndarray] | None]]:
+    """The same steps to the last bit, without the bookkeeping that only deeper trees need."""
+    usable = [at for at, cuts in enumerate(binned.thresholds) if len(cuts)] or [0]
+    slots, shape, n_rows = binned.slots(usable), (len(usable), binned.width), len(labels)
+    share, fewest = fits[0].subsample, max(fits[0].min_child_weight, 1)
+    inverse = 1 / np.arange(1.0, n_rows + 2)
+    inverse[:fewest] = 0
+    left, right, scores, left_weight, right_weight = np.empty((5, *shape))
+
+    alike = defaultdict(list)
+    for at, params in sorted(enumerate(fits), key=lambda fit: fit[1].gamma):
+        if params.n_estimators:
+            alike[params.learning_rate].append(at)
+    teams = [(np.full(features.shape[1], labels.mean()), members) for members in alike.values()]
+    for size in range(1, max(params.n_estimators for params in fits) + 1):
+        if size == 1 or share < 1:
+            rows = (random.random(n_rows, np.float32) < share).nonzero()[0]
+            drawn = slots.take(rows, axis=0).ravel()
+            n_left = np.add.accumulate(np.bincount(drawn, None, left.size).reshape(shape), 1)
+            by_count = inverse[: len(rows) + 1].copy()
+            by_count[-fewest:] = 0
+            by_count.take(n_left, None, left_weight, "clip")
+            by_count[::-1].take(n_left, None, right_weight, "clip")
+        steps, going_on = [None] * len(fits), []
+        for before, members in teams:
+            params, residuals = fits[members[0]], (labels - before[:n_rows]).take(rows)
+            per_bin = np.bincount(drawn, residuals.repeat(len(usable)), left.size)
+            total = np.add.accumulate(per_bin.reshape(shape), 1, None, left).item(0, -1)
+            np.multiply(np.square(left, scores), left_weight, scores)
+            np.multiply(np.square(np.subtract(total, left, right), right), right_weight, right)
+            scores += right
+            best = scores.item(scores.argmax())
+            gain = best - params.score(total, len(rows))
+            n_splitting = sum([gain > fits[at].gamma for at in members])
+            for splits, agreeing in ((True, members[:n_splitting]), (False, members[n_splitting:])):
+                if not agreeing:
+                    continue
+                if splits:
+                    place = int((scores >= best - TIE if best > TIE else left_weight > 0).argmax())
+                    feature, on_left = usable[place // binned.width], left.item(place)
+                    threshold = binned.thresholds[feature].item(place % binned.width)
+                    tree = [
+                        Node(None, feature, threshold, gain, 1),
+                        Node(params.leaf_value(on_left, n_left.item(place))),
+                        Node(params.leaf_value(total - on_left, len(rows) - n_left.item(place))),
+                    ]
+                else:
+                    tree = [Node(params.leaf_value(total, len(rows)))]
+                predictions = before + tree_output(tree, features)
+                for at in agreeing:
+                    steps[at] = tree, predictions
+                if unfinished := [at for at in agreeing if fits[at].n_estimators > size]:
+                    going_on.append((predictions, unfinished))
+        teams = going_on
+        yield steps

@@ -9,14 +9,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tickerloom.models.boosting import (
-    BinnedFeatures,
-    Node,
-    TreeParams,
-    boost,
-    boost_together,
-    draw_samples,
-)
+from tickerloom.models.boosting import BinnedFeatures, Node, TreeParams, boost_fits
 
 Columns = dict[str, Sequence]
 
@@ -106,8 +99,8 @@ class Series:
         binned = BinnedFeatures(features[:, : len(labels)], self.recipe.max_bins)
         predictions = np.full((len(grid), held_out.stop - held_out.start), labels.mean())
         for fits in _shared_fits(grid):
-            samples = draw_samples(binned, fits[0].params, self._random(fold + 1))
-            rounds = boost_together(samples, target, features, [fit.params for fit in fits])
+            random = self._random(fold + 1)
+            rounds = boost_fits(binned, random, target, features, [fit.params for fit in fits])
             for size, steps in enumerate(rounds, start=1):
                 for fit, step in zip(fits, steps):
                     for candidate_id in fit.stages.get(size, ()):
@@ -126,9 +119,9 @@ class Series:
         """A model's trees, its predictions for all rows, and its fitting error after each tree."""
         params, labels = self.recipe.grid[candidate_id], self.labels
         binned = BinnedFeatures(self.features[:, : len(labels)], self.recipe.max_bins)
-        samples = draw_samples(binned, params, self._random(0))
+        rounds = boost_fits(binned, self._random(0), labels, self.features, [params])
         trees, predictions, rmse = [], np.full(len(self.rows), labels.mean()), []
-        for tree, predictions in boost(samples, labels, self.features, params):
+        for ((tree, predictions),) in rounds:
             trees.append(tree)
             rmse.append((np.square(labels - predictions[: len(labels)]).sum() / len(labels)) ** 0.5)
         return trees, predictions, rmse
