@@ -22,7 +22,13 @@ from tickerloom.operators.calendar import (
 )
 from tickerloom.operators.feeds import ACTIONS, BARS, DEFAULT_START, TICKER_DAY, Feed
 from tickerloom.operators.series import only_series, partition_by_series
-from tickerloom.operators.skew import is_small, join_spread, running_sum, with_running
+from tickerloom.operators.skew import (
+    is_small,
+    join_spread,
+    partitions_for,
+    running_sum,
+    with_running,
+)
 from tickerloom.operators.universe import listed_only
 from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import read_input, table_path
@@ -152,7 +158,10 @@ class Market:
         return {BARS: feeds.dated_rows(bars, self.start), ACTIONS: feeds.dated_rows(actions)}
 
     def _current(self, feed: Feed) -> DataFrame:
-        return feeds.current_rows(self._dated[feed], feed)
+        raw = {BARS: self.feed_bars, ACTIONS: self.feed_actions}
+        larger = max(raw.values(), key=partitions_for)
+        dealt = feeds.partition_by_day(self._dated[feed], raw[feed], feed, like=larger)
+        return feeds.current_rows(dealt, feed)
 
 
 def dataset_panels(history: DataFrame, universe: DataFrame) -> DataFrame:

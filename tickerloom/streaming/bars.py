@@ -8,7 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom import schemas
 from tickerloom.functions.numbers import growth
 from tickerloom.operators.features import LONG_VOLUME_ROWS, SHORT_VOLUME_ROWS
-from tickerloom.operators.feeds import BARS, DEFAULT_START, TICKER_DAY, current_rows, dated_rows
+from tickerloom.operators.feeds import (
+    BARS,
+    DEFAULT_START,
+    TICKER_DAY,
+    current_rows,
+    dated_rows,
+    partition_by_day,
+)
 from tickerloom.operators.series import partition_by_series
 from tickerloom.operators.universe import listed_only
 from tickerloom.operators.versions import latest_version
@@ -40,7 +47,8 @@ _MOMENTUM = schemas.layout(
 
 
 def _batch_bars(batch: DataFrame, universe: DataFrame, start: str) -> DataFrame:
-    return listed_only(current_rows(dated_rows(batch, start), BARS), universe)
+    dealt = partition_by_day(dated_rows(batch, start), batch, BARS)
+    return listed_only(current_rows(dealt, BARS), universe)
 
 
 def current_bars_table(spark: SparkSession, path: str) -> StoredTable:
