@@ -32,6 +32,7 @@ class Planned(Exception):
     "name",
     [
         "horizon_label_sweep",
+        "calendar_effect",
     ],
 )
 def test_feeds_are_joined_by_tasks_in_proportion_to_them(any_spark, tmp_path, monkeypatch, name):
