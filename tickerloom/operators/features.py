@@ -37,11 +37,16 @@ def feature_matrix(
     repeat an old ratio. The ``trailing`` means end at the row.
     """
     order, price = by_date(panel), F.col("adj_close")
-    if not keep_last:
-        # Only rows before a series' first value are empty, and no feature depends on them.
-        panel = panel.dropna(how="all", subset=list(FEATURE_INPUTS))
+    # Only rows before a series' first value are empty, and no feature depends on them.
+    has_input = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in FEATURE_INPUTS))
+    if keep_last:
+        rows = partition_by_series(panel).withColumn("stays", F.lead("date").over(order).isNull())
+        rows = rows.where(has_input | F.col("stays"))
+    else:
+        rows = partition_by_series(panel.dropna(how="all", subset=list(FEATURE_INPUTS)))
+        rows = rows.withColumn("stays", F.lit(False))
     volumes = with_rolling_sums(
-        partition_by_series(panel),
+        rows,
         F.col("volume"),
         {"short": SHORT_VOLUME_ROWS, "long": LONG_VOLUME_ROWS},
         order,
@@ -53,8 +58,7 @@ def feature_matrix(
     }
     for divisor in MOMENTUM_DIVISORS:
         derived[f"adj{divisor}"] = growth(price, F.lag(price, window // divisor).over(order))
-    stays = F.lead("date").over(order).isNull() if keep_last else F.lit(False)
-    filled = forward_fill(volumes.withColumns({**derived, "stays": stays}), derived)
+    filled = forward_fill(volumes.withColumns(derived), derived)
     complete = filled.where(has_all_features() | F.col("stays"))
     return complete.select(*series_keys(panel), "date", *FEATURES)
 
