@@ -1,10 +1,12 @@
 """One-split trees are grown with less work, and are the same trees."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerloom.models import boosting
-from tickerloom.models.grid import parameter_grid
+from tickerloom.models.grid import DEFAULT_GRID, parameter_grid
+from tickerloom.models.tasks import Recipe, Series
 
 
 @pytest.mark.parametrize("n_rows", [1, 7, 400])
@@ -32,3 +34,13 @@ def test_stumps_need_no_tree_search(monkeypatch, n_rows, max_bins, subsample, mi
     monkeypatch.delattr(boosting, "Search")
     rounds = boosting.boost_fits(binned, np.random.default_rng(0), labels, features, fits)
     assert listed(rounds) == expected
+
+
+def test_the_default_forecast_is_tuned_and_refitted_without_a_tree_search(monkeypatch):
+    signal = np.arange(302) % 2
+    folds = [-1] * 100 + [0] * 100 + [1] * 100 + [None] * 2
+    rows = pa.table({"ticker": ["A"] * 302, "date": range(302), "x": signal * 1.0, "fold": folds})
+    monkeypatch.delattr(boosting, "Search")
+    forecast = Series(rows, Recipe(["x"], "x", DEFAULT_GRID, 0, 256, 0, None)).forecast()
+    assert forecast["candidate_id"] == [2, 2]
+    assert forecast["prediction"] == pytest.approx([0, 1], abs=1e-3)

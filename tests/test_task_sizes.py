@@ -34,6 +34,7 @@ class Planned(Exception):
         "horizon_label_sweep",
         "calendar_effect",
         "price_forecast_without_lookahead",
+        "price_forecast",
     ],
 )
 def test_feeds_are_joined_by_tasks_in_proportion_to_them(any_spark, tmp_path, monkeypatch, name):
