@@ -36,6 +36,7 @@ class Planned(Exception):
         "price_forecast_without_lookahead",
         "price_forecast",
         "universe_results_upsert",
+        "price_target_tracking",
     ],
 )
 def test_feeds_are_joined_by_tasks_in_proportion_to_them(any_spark, tmp_path, monkeypatch, name):

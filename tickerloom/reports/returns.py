@@ -11,8 +11,15 @@ from tickerloom.functions.numbers import TOLERANCE, finite, gain_on, growth, res
 from tickerloom.market import Market
 from tickerloom.operators.adjust import dividend_factor
 from tickerloom.operators.feeds import ACTIONS, BARS, TICKER_DAY, Feed
-from tickerloom.operators.series import by_date, series_keys, throughout, with_rolling_maxima
+from tickerloom.operators.series import (
+    by_date,
+    partition_by_series,
+    series_keys,
+    throughout,
+    with_rolling_maxima,
+)
 from tickerloom.operators.sketches import estimate_quantiles
+from tickerloom.operators.skew import partitions_for
 from tickerloom.operators.universe import BENCHMARK
 
 
@@ -144,16 +151,18 @@ def track_targets(targets: DataFrame, panel: DataFrame, window: int) -> DataFram
 
     It is ``reached`` on the first day whose adjusted close gets there. Otherwise it is ``open``
     until all those rows exist, and then ``missed``. A series' prices travel as one array, which
-    the calendar bounds, so no target is paired with each row of its window.
+    the calendar bounds, so no target is paired with each row of its window. Both sides get
+    partitions in proportion to the larger input, and are joined in place.
     """
     keys, predict = series_keys(panel), F.col("predict")
+    larger = max(panel, targets, key=partitions_for)
     since = panel.where(F.col("date") >= targets.agg(F.min("date")).scalar())
     in_order = F.sort_array(F.collect_list(F.struct("date", "adj_close")))
-    paths = since.groupBy(*keys).agg(in_order.alias("path"))
+    paths = partition_by_series(since, like=larger).groupBy(*keys).agg(in_order.alias("path"))
     paths = paths.select(*keys, "path.date", "path.adj_close").toDF(*keys, "days", "prices")
     reaching = F.transform("prices", lambda price: price >= predict - TOLERANCE)
     rows = (
-        targets.select(*keys, "date", predict)
+        partition_by_series(targets.select(*keys, "date", predict), like=larger)
         .join(paths, keys)
         .withColumn("start", F.array_position("days", F.col("date")).cast("int"))
         .where(F.col("start") > 0)
