@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom import schemas
 from tickerloom.operators.feeds import with_local_day
+from tickerloom.operators.skew import outgrows_shuffle, partitions_for
 from tickerloom.schemas import DATE, LONG, TEXT
 from tickerloom.sources.warehouse import StoredTable
 from tickerloom.streaming.batches import StreamOptions, start_batches
@@ -16,6 +17,7 @@ _KINDS = ("rows", "bad_date", "late")
 _SIGHTING = schemas.layout(
     fetch_day=DATE, ticker=TEXT, block=LONG, **dict.fromkeys(_KINDS, LONG), newest_day=DATE
 )
+_SIGHTING_KEY = ("fetch_day", "ticker", "block")
 _PER_DAY = schemas.layout(
     fetch_day=DATE, n_rows=LONG, n_tickers=LONG, n_bad_date=LONG, n_late=LONG, newest_day=DATE
 )
@@ -56,29 +58,35 @@ def _sightings(bars: DataFrame) -> DataFrame:
 
     flagged = with_local_day(bars).withColumn("is_id", F.explode(F.lit([True, False])))
     is_id = F.col("is_id")
-    return _combined(
-        flagged.select(
-            "fetch_day",
-            F.when(~is_id, F.col("ticker")).alias("ticker"),
-            F.when(is_id, F.shiftright("bar_id", 6)).alias("block"),
-            bit_if(is_id).alias("rows"),
-            bit_if(is_id & F.isnull("date")).alias("bad_date"),
-            bit_if(is_id & (F.datediff("fetch_day", "date") > 1)).alias("late"),
-            F.col("date").alias("newest_day"),
-        )
+    sightings = flagged.select(
+        "fetch_day",
+        F.when(~is_id, F.col("ticker")).alias("ticker"),
+        F.when(is_id, F.shiftright("bar_id", 6)).alias("block"),
+        bit_if(is_id).alias("rows"),
+        bit_if(is_id & F.isnull("date")).alias("bad_date"),
+        bit_if(is_id & (F.datediff("fetch_day", "date") > 1)).alias("late"),
+        F.col("date").alias("newest_day"),
     )
+    if not outgrows_shuffle(bars):
+        return _combined(sightings)
+    # Each scanned piece is combined on its own, so that no task gets all copies of a bar.
+    pieces = sightings.withColumn("piece", F.spark_partition_id())
+    dealt = pieces.repartition(partitions_for(bars), *_SIGHTING_KEY, "piece")
+    return _combined(dealt, "piece").drop("piece")
 
 
-def _combined(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("fetch_day", "ticker", "block").agg(
+def _combined(sightings: DataFrame, *within: str) -> DataFrame:
+    return sightings.groupBy(*_SIGHTING_KEY, *within).agg(
         *(F.bit_or(kind).alias(kind) for kind in _KINDS), F.max("newest_day").alias("newest_day")
     )
 
 
 def _figures(sightings: DataFrame) -> DataFrame:
     counts = [F.sum(F.bit_count(kind)).alias(f"n_{kind}") for kind in _KINDS]
+    # The log packs a row into a few bytes, so one scan reads far more keys than a task can hold.
+    dealt = sightings.repartition(partitions_for(sightings), *_SIGHTING_KEY)
     return (
-        _combined(sightings)
+        _combined(dealt)
         .groupBy("fetch_day")
         .agg(*counts, F.count("ticker").alias("n_tickers"), F.max("newest_day").alias("newest_day"))
     )
