@@ -48,11 +48,12 @@ def partition_by_series(frame: DataFrame, like: DataFrame | None = None) -> Data
 def only_series(frame: DataFrame, wanted: DataFrame) -> DataFrame:
     """The series of ``frame`` that are in ``wanted``, partitioned by series on one shuffle.
 
-    Spark would move a semi join before the partitioning, and shuffle for each of the two.
+    Spark would move a semi join before the partitioning, and shuffle for each of the two. A task
+    looks its rows up in its share of ``wanted``; a merge join would sort and hold them all.
     """
     keys = series_keys(frame)
     once = partition_by_series(wanted.select(*keys).distinct(), like=frame)
-    return partition_by_series(frame).join(once, keys)
+    return partition_by_series(frame).join(once.hint("shuffle_hash"), keys)
 
 
 def whole_series(frame: DataFrame) -> WindowSpec:
