@@ -119,7 +119,9 @@ class Market:
     def dates(self) -> DataFrame:
         """Every ``date`` of :meth:`days`, once, from just two columns of each feed."""
         if self._filters_early:
-            return self._ticker_days().select("date").distinct()
+            raw = feeds.rows_since(self.feed_bars, self.start), self.feed_actions
+            bars, actions = (listed_only(rows, self.universe).select("market_time") for rows in raw)
+            return feeds.distinct_days(bars.union(actions))
         return dates_by_membership(self._ticker_days(), self.listed)
 
     def tickers(self) -> DataFrame:
